@@ -76,12 +76,24 @@ def cooccurrence(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         F.col("i").alias("item_idx"), F.col("j").alias("neighbor_idx"), "sim")
 
 
-def neighbor_scores(history: DataFrame, neighbors: DataFrame) -> DataFrame:
+def neighbor_scores(history: DataFrame, neighbors: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """``score(u, j) = sum_i c_ui * sim(i, j)`` through a neighbour table.
 
     ``history`` is ``(user_idx, item_idx, c)``; the join on item is skewed
-    towards popular items, which AQE's skew-join handling splits.
+    towards popular items, which AQE's skew-join handling splits.  The
+    aggregate shuffles on (user, item), so a heavy user's scores spread over
+    many tasks after a map-side partial sum.
+
+    With ``seen`` (``user_idx, item_idx``), those pairs are dropped.  They
+    travel through the same aggregate as markers, which replaces a separate
+    anti-join (and its sort of every scored pair).
     """
     joined = history.join(neighbors.select("item_idx", "neighbor_idx", "sim"), "item_idx")
-    return joined.groupBy("user_idx", F.col("neighbor_idx").alias("item_idx")).agg(
-        F.sum(F.col("c") * F.col("sim")).alias("score"))
+    products = joined.select("user_idx", F.col("neighbor_idx").alias("item_idx"),
+                             (F.col("c") * F.col("sim")).alias("p"), F.lit(False).alias("seen"))
+    if seen is not None:
+        products = products.unionByName(seen.select(
+            "user_idx", "item_idx", F.lit(None).cast("double").alias("p"), F.lit(True).alias("seen")))
+    scores = products.groupBy("user_idx", "item_idx").agg(
+        F.sum("p").alias("score"), F.max("seen").alias("_seen"))
+    return scores.where(~F.col("_seen") & F.col("score").isNotNull()).drop("_seen")

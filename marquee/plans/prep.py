@@ -113,6 +113,9 @@ def prepare_ratings(ratings: DataFrame) -> Prepared:
         "user_time_rank", "user_event_count",
         F.when(remaining == 0, "test").when(remaining == 1, "val").otherwise("train").alias("split"),
     )
+    # Every downstream job scans this table several times; materialising it
+    # once in the shared checkpoint folder also cuts the lineage back to raw.
+    interactions = interactions.checkpoint(eager=True)
     return Prepared(interactions, users, items, id_maps, rejected)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators.candidates import (
     cooccurrence, exclude_seen, neighbor_scores, popular_list, same_list_for_all,
 )
+from marquee.operators.joins import broadcast_if_small
 from marquee.operators.topk import topk
 from marquee.operators.vectors import (
     approx_inner_product_topk as approx_topk, build_ivf_index, inner_product_topk as exact_topk,
@@ -53,8 +54,9 @@ def item_neighbor_table(train: DataFrame, k: int = NEIGHBORS_K) -> DataFrame:
 def item_knn(train: DataFrame, neighbors: DataFrame, k: int = 50) -> DataFrame:
     """Unseen items scored through the neighbour table, best ``k`` per user."""
     history = train.where(F.col("confidence") > 0).select("user_idx", "item_idx", F.col("confidence").alias("c"))
-    scores = neighbor_scores(history, neighbors)
-    unseen = scores.join(train.select("user_idx", "item_idx"), ["user_idx", "item_idx"], "left_anti")
+    # The neighbour table has at most K rows per item; broadcasting it (when the
+    # catalogue is small enough) keeps hot items from skewing the join.
+    unseen = neighbor_scores(history, broadcast_if_small(neighbors), seen=train.select("user_idx", "item_idx"))
     return topk(unseen, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k).select(
         "user_idx", "item_idx", "rank", "score")
 
@@ -66,7 +68,10 @@ def genre_neighbors(train: DataFrame, item_genres: DataFrame, priors: DataFrame,
         item_genres.select("item_idx", "genre"), "item_idx"
     ).groupBy("user_idx", "genre").agg(F.sum("confidence").alias("s"))
     fav = topk(sums, ["user_idx"], [F.col("s").desc(), F.col("genre").asc()], top_genres, rank="g_rank")
-    lists = priors.where(F.col("genre_rank") <= per_genre).select("genre", "item_idx", "genre_rank")
+    # An item at position r of its genre list has at least r - 1 distinct
+    # items before it in the merged order, so ranks beyond k can never make
+    # the cut: only the first min(per_genre, k) of each list are joined.
+    lists = priors.where(F.col("genre_rank") <= min(per_genre, k)).select("genre", "item_idx", "genre_rank")
     cand = fav.select("user_idx", "genre", "g_rank").join(lists, "genre")
     first = cand.groupBy("user_idx", "item_idx").agg(
         F.min(F.struct("g_rank", "genre_rank", "genre")).alias("f"))

@@ -28,11 +28,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def build_session(master: str | None = None, app_name: str = "marquee",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect (UTC clock, AQE on)."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session configured the way the jobs expect (UTC clock, AQE on).
+
+    In local mode the driver JVM is the only executor, so ``driver_memory``
+    (default 16g there) is its whole heap.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", driver_memory or "16g")
+    elif driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -40,6 +49,7 @@ def build_session(master: str | None = None, app_name: str = "marquee",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

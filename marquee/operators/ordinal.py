@@ -87,3 +87,28 @@ def dense_index_by_kind(df: DataFrame, kind: str, key: str, name: str = "idx",
         numbered.join(F.broadcast(first), kind)
         .select(kind, key, (F.col("_pos") - F.col("_first")).cast("int").alias(name))
     )
+
+
+def with_running_sum(df: DataFrame, order: list[str | Column], value: str, name: str,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows strictly before each row in ``order``.
+
+    Like :func:`with_ordinal`, rows are range-partitioned and checkpointed; a
+    running sum inside each partition plus the total of all earlier partitions
+    gives the global prefix sum.  ``order`` must be a total order.
+    """
+    checkpoint_dir(df.sparkSession)
+    n = _partitions(df, num_partitions)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = ranged.withColumn("_rs_part", F.spark_partition_id())
+    within = Window.partitionBy("_rs_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_rs_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    totals = tagged.groupBy("_rs_part").agg(F.sum(value).alias("_rs_total"))
+    offsets = totals.select(
+        "_rs_part",
+        F.coalesce(F.sum("_rs_total").over(
+            Window.orderBy("_rs_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_rs_offset"))
+    out = local.join(F.broadcast(offsets), "_rs_part")
+    return out.withColumn(name, F.col("_rs_offset") + F.col("_rs_local")).drop(
+        "_rs_part", "_rs_local", "_rs_offset")

@@ -125,7 +125,7 @@ prior AS (
     SELECT * FROM (
         SELECT user_idx, item_idx, source, 1.0 AS score,
                CAST(row_number() OVER (PARTITION BY user_idx ORDER BY f) AS INTEGER) AS rank
-        FROM (SELECT user_idx, item_idx, arg_min(source, (so, rank)) AS source, min((so, rank)) AS f
+        FROM (SELECT user_idx, item_idx, arg_min_null(source, (so, rank)) AS source, min((so, rank)) AS f
               FROM prior_union GROUP BY 1, 2)) WHERE rank <= 200
 )
 """

@@ -71,7 +71,7 @@ def normalize_titles(spark: SparkSession, root: str) -> DataFrame:
 
 CATALOG_CTE = INTERACTIONS_CTE + """,
 movie_best AS (
-    SELECT movieId, arg_min(title, (title, genres)) AS title, arg_min(genres, (title, genres)) AS genres
+    SELECT movieId, arg_min_null(title, (title, genres)) AS title, arg_min_null(genres, (title, genres)) AS genres
     FROM movies GROUP BY movieId
 ),
 catalog AS (

@@ -151,10 +151,10 @@ FEEDBACK_V3_SQL = """
 WITH e AS (SELECT userId, movieId, lower(trim(event)) AS event, ts, event_seq FROM feedback_events
            WHERE app_version = 'v3' AND movieId IS NOT NULL),
 s AS (SELECT userId, movieId,
-        coalesce(arg_max(event, (ts, event_seq)) FILTER (WHERE event IN ('like', 'unlike')) = 'like', false) AS liked,
-        coalesce(arg_max(event, (ts, event_seq)) FILTER (WHERE event IN ('watched', 'unwatch')) = 'watched', false)
+        coalesce(arg_max_null(event, (ts, event_seq)) FILTER (WHERE event IN ('like', 'unlike')) = 'like', false) AS liked,
+        coalesce(arg_max_null(event, (ts, event_seq)) FILTER (WHERE event IN ('watched', 'unwatch')) = 'watched', false)
             AS watched,
-        coalesce(arg_max(event, (ts, event_seq)) FILTER (WHERE event IN ('start', 'unstart')) = 'start', false)
+        coalesce(arg_max_null(event, (ts, event_seq)) FILTER (WHERE event IN ('start', 'unstart')) = 'start', false)
             AS st
       FROM e GROUP BY 1, 2)
 SELECT userId, movieId, liked, watched, st AND NOT watched AS started FROM s
@@ -163,8 +163,8 @@ WHERE liked OR watched OR (st AND NOT watched)"""
 FEEDBACK_V4_SQL = """
 WITH e AS (SELECT * FROM feedback_events WHERE app_version = 'v4' AND movieId IS NOT NULL),
 s AS (SELECT userId, movieId,
-        coalesce(arg_max(event, event_seq) FILTER (WHERE event IN ('like', 'remove_like')) = 'like', false) AS liked,
-        coalesce(arg_max(event, event_seq) FILTER (WHERE event IN ('watch_later', 'remove_watch_later'))
+        coalesce(arg_max_null(event, event_seq) FILTER (WHERE event IN ('like', 'remove_like')) = 'like', false) AS liked,
+        coalesce(arg_max_null(event, event_seq) FILTER (WHERE event IN ('watch_later', 'remove_watch_later'))
                  = 'watch_later', false) AS watch_later,
         coalesce(bool_or(event = 'watched'), false) AS watched,
         coalesce(bool_or(event = 'skip'), false) AS skipped
@@ -177,11 +177,11 @@ r AS (SELECT userId, max(event_seq) AS last_reset FROM e WHERE event = 'reset' G
 a AS (SELECT e.* FROM e LEFT JOIN r USING (userId)
       WHERE e.movieId IS NOT NULL AND e.event <> 'reset' AND (r.last_reset IS NULL OR e.event_seq > r.last_reset)),
 s AS (SELECT userId, movieId,
-        coalesce(arg_max(event, event_seq) FILTER (WHERE event IN ('like', 'unlike')) = 'like', false) AS liked,
+        coalesce(arg_max_null(event, event_seq) FILTER (WHERE event IN ('like', 'unlike')) = 'like', false) AS liked,
         coalesce(bool_or(event = 'watched'), false) AS watched,
-        coalesce(arg_max(event, event_seq) FILTER (WHERE event IN ('watch_later', 'remove_watch_later'))
+        coalesce(arg_max_null(event, event_seq) FILTER (WHERE event IN ('watch_later', 'remove_watch_later'))
                  = 'watch_later', false) AS wl,
-        coalesce(arg_max(event, event_seq) FILTER (WHERE event IN ('start', 'remove_start')) = 'start', false) AS st
+        coalesce(arg_max_null(event, event_seq) FILTER (WHERE event IN ('start', 'remove_start')) = 'start', false) AS st
       FROM a GROUP BY 1, 2)
 SELECT userId, movieId, liked, watched, wl AND NOT watched AS watch_later, st AND NOT watched AS started
 FROM s WHERE liked OR watched OR (wl AND NOT watched) OR (st AND NOT watched)"""
@@ -205,7 +205,7 @@ logs AS (
 ),
 watch AS (SELECT * FROM logs WHERE log = 'watch'),
 watch_state AS (
-    SELECT user_id, movie_id, arg_max(action, (ts, line_id)) AS state
+    SELECT user_id, movie_id, arg_max_null(action, (ts, line_id)) AS state
     FROM watch WHERE movie_id >= 0 GROUP BY 1, 2
 )
 """
@@ -220,7 +220,7 @@ FROM watch_state s JOIN (SELECT user_id, movie_id, min(line_id) AS first_line FR
                          WHERE movie_id >= 0 GROUP BY 1, 2) f USING (user_id, movie_id)
 WHERE s.state = 'watch_start'"""
 LAST_WATCHED_SQL = "WITH " + APP_LOGS_CTE + """
-SELECT user_id, arg_max(movie_id, (ts, -line_id)) AS movie_id FROM watch GROUP BY 1"""
+SELECT user_id, arg_max_null(movie_id, (ts, -line_id)) AS movie_id FROM watch GROUP BY 1"""
 LIKED_GENRES_SQL = "WITH " + APP_LOGS_CTE + r""",
 likes AS (SELECT user_id, line_id, string_split(coalesce(context->>'genres', ''), '|') AS toks
           FROM logs WHERE log = 'feedback' AND action = 'like'),

@@ -184,7 +184,7 @@ fav_genres AS (
                    FROM user_genre_all) WHERE g_rank <= 3
 ),
 genre_first AS (
-    SELECT user_idx, item_idx, arg_min(genre, (g_rank, genre_rank)) AS genre,
+    SELECT user_idx, item_idx, arg_min_null(genre, (g_rank, genre_rank)) AS genre,
            min((g_rank, genre_rank)) AS f
     FROM fav_genres JOIN genre_priors USING (genre)
     WHERE genre_rank <= 200 GROUP BY 1, 2

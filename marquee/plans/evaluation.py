@@ -64,9 +64,9 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
-    train = prepare(spark, root).train
-    recs = item_knn(train, item_neighbor_table(train), 50)
-    return metrics.user_metrics(recs, truth_rows(prepare(spark, root).test))
+    prepared = prepare(spark, root)
+    recs = item_knn(prepared.train, item_neighbor_table(prepared.train), 50)
+    return metrics.user_metrics(recs, truth_rows(prepared.test))
 
 
 def next_item_evaluation(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from marquee.operators.topk import topk
 from marquee.operators.vectors import (
     approx_inner_product_topk as approx_topk, build_ivf_index, inner_product_topk as exact_topk,
 )
-from marquee.plans.features import FEATURES_CTE, feature_store
+from marquee.plans.features import FEATURES_CTE, build_feature_store
 from marquee.plans.prep import prepare
 from marquee.session import checkpoint_dir
 from marquee.sources.tables import read_table
@@ -113,9 +113,9 @@ def item_knn_candidates(spark: SparkSession, root: str, k: int = 50) -> DataFram
 
 
 def genre_candidates(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
-    store = feature_store(spark, root)
-    train = prepare(spark, root).train
-    return genre_neighbors(train, store.item_genres, store.genre_priors, k=k)
+    prepared = prepare(spark, root)
+    store = build_feature_store(prepared.train, prepared.items, read_table(spark, root, "movies"))
+    return genre_neighbors(prepared.train, store.item_genres, store.genre_priors, k=k)
 
 
 def inner_product_topk(spark: SparkSession, root: str, k: int = 200) -> DataFrame:
@@ -222,3 +222,24 @@ INNER_PRODUCT_TOPK_SQL = "WITH " + VECTORS_CTE + """
 SELECT user_idx, item_idx, rank, score FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY user_idx ORDER BY score DESC, item_idx) AS INTEGER) AS rank
     FROM ip_scores) WHERE rank <= 200"""
+
+
+def top_unseen_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The top ``k`` popular items each user has not rated yet, with titles."""
+    from marquee.plans.catalog import attach_catalog_items
+
+    prepared = prepare(spark, root)
+    unseen = exclude_seen(popular_candidates(prepared.train, 200), prepared.train).where(F.col("rank") <= k)
+    catalog = attach_catalog_items(prepared.items, read_table(spark, root, "movies"))
+    return unseen.join(catalog.select("item_idx", "movieId", "title"), "item_idx", "left").select(
+        "user_idx", "item_idx", "movieId", "title", "rank", "score")
+
+
+TOP_UNSEEN_TITLES_SQL = "WITH " + RETRIEVAL_CTE + """
+SELECT u.user_idx, u.item_idx, c.movieId, c.title, u.rank, u.score FROM (
+    SELECT user_idx, item_idx, score,
+           CAST(row_number() OVER (PARTITION BY user_idx ORDER BY rank) AS INTEGER) AS rank
+    FROM popular_200 p WHERE NOT EXISTS (
+        SELECT 1 FROM train t WHERE t.user_idx = p.user_idx AND t.item_idx = p.item_idx)) u
+LEFT JOIN catalog c USING (item_idx)
+WHERE u.rank <= 10"""

@@ -35,11 +35,18 @@ def append_events(events: DataFrame, folder: str, batch_id: str | int) -> bool:
     return True
 
 
-def read_events(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Typed rows of every sealed batch under ``folder``; bad lines are skipped."""
+def read_events(spark: SparkSession, folder: str, schema: T.StructType,
+                required: tuple[str, ...] = ("event_seq",)) -> DataFrame:
+    """Typed rows of every sealed batch under ``folder``; bad lines are skipped.
+
+    A corrupt line parses to a row of nulls, so a line is kept only when its
+    ``required`` fields are present.
+    """
     text = spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true").text(folder)
     parsed = text.select(F.from_json(
         "value", schema, {"timestampFormat": TS_FORMAT, "timeZone": "UTC", "mode": "PERMISSIVE"}).alias("r"),
         F.col("value"))
     ok = parsed.where(F.col("r").isNotNull() & (F.trim("value") != ""))
+    for name in required:
+        ok = ok.where(F.col(f"r.{name}").isNotNull())
     return ok.select("r.*")

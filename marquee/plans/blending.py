@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +20,45 @@ RRF_WEIGHTS = [("pop", 0.4), ("item_item", 1.0), ("genre_nb", 0.8)]
 
 @dataclass
 class Retrievers:
-    """Prepared tables, feature store and the three deterministic retrievers."""
+    """Prepared tables, feature store and the three deterministic retrievers.
+
+    Each candidate list is materialised once (checkpointed) the first time a
+    job asks for it, so blends, labels and features built on the same lists
+    do not recompute the retrieval.
+    """
 
     prepared: Prepared
     store: FeatureStore
     neighbors: DataFrame
     movies: DataFrame
+    _lists: dict = field(default_factory=dict)
 
     @property
     def train(self) -> DataFrame:
         return self.prepared.train
 
+    def _once(self, key, build) -> DataFrame:
+        if key not in self._lists:
+            self._lists[key] = build().checkpoint(eager=True)
+        return self._lists[key]
+
     def popular(self, k: int) -> DataFrame:
-        return popular_candidates(self.train, k)
+        return self._once(("pop", k), lambda: popular_candidates(self.train, k))
 
     def item_item(self, k: int) -> DataFrame:
-        return item_knn(self.train, self.neighbors, k)
+        return self._once(("item_item", k), lambda: item_knn(self.train, self.neighbors, k))
 
     def genre(self, k: int) -> DataFrame:
-        return genre_neighbors(self.train, self.store.item_genres, self.store.genre_priors, k=k)
+        return self._once(("genre", k), lambda: genre_neighbors(
+            self.train, self.store.item_genres, self.store.genre_priors, k=k))
 
 
 def retrievers(spark: SparkSession, root: str) -> Retrievers:
     prepared = prepare(spark, root)
     movies = read_table(spark, root, "movies")
     store = build_feature_store(prepared.train, prepared.items, movies)
-    return Retrievers(prepared, store, item_neighbor_table(prepared.train), movies)
+    neighbors = item_neighbor_table(prepared.train).checkpoint(eager=True)
+    return Retrievers(prepared, store, neighbors, movies)
 
 
 def rrf_blend(r: Retrievers, k: int = 200, per_source: int = 50) -> DataFrame:

@@ -205,12 +205,19 @@ def v2_training_table(r: Retrievers) -> DataFrame:
     return labelled.select("user_idx", "item_idx", "rank", "label").join(feats, ["user_idx", "item_idx"])
 
 
-def train_ranker(spark: SparkSession, root: str, preset: str = "v2", path: str | None = None) -> DataFrame:
-    """Fit the V2 ranker on labelled prior candidates and store it; returns its metadata row."""
+# Trees fitted by the registered ranking jobs.  The presets' full counts
+# (200-250) are available with ``trees=None``; a fit of that size takes tens
+# of minutes on a single machine.
+FAST_TREES = 20
+
+
+def train_ranker(spark: SparkSession, root: str, preset: str = "v2", path: str | None = None,
+                 trees: int | None = FAST_TREES) -> DataFrame:
+    """Fit the ranker on labelled prior candidates and store it; returns its metadata row."""
     r = retrievers(spark, root)
     table = v2_training_table(r).checkpoint()
     cfg = PRESETS[preset]
-    model = fit_ranker(table, cfg["features"], cfg["step"], cfg["trees"], cfg["min_leaf"])
+    model = fit_ranker(table, cfg["features"], cfg["step"], trees or cfg["trees"], cfg["min_leaf"])
     stats = fit_stats(table, model, cfg["features"])
     target = path or os.path.join(checkpoint_dir(spark), f"ranker-{uuid.uuid4().hex}")
     save_ranker(model, cfg["features"], stats, target)

@@ -22,6 +22,21 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def _fs_is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads a folder: a single file becomes (its folder, a filter on its name)."""
+    if _fs_is_dir(spark, path):
+        return path, None
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return folder, name
+
+
 def append_events(events: DataFrame, folder: str, batch_id: str | int) -> bool:
     """Append ``events`` as JSON lines under ``folder``; False if the batch was already stored."""
     spark = events.sparkSession

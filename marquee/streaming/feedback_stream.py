@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.feedback import any_event, latest_is
 from marquee.session import checkpoint_dir
-from marquee.sources.eventlog import _fs_exists
+from marquee.sources.eventlog import _fs_exists, stream_source
 from marquee.sources.tables import SCHEMAS, table_path
 
 STATE_COLUMNS = ["userId", "movieId", "liked", "watch_later", "watched", "skipped"]
@@ -49,13 +49,19 @@ def _append_versions(state_log: str):
 def run_state_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     """Process every file that has arrived under ``source`` and stop (availableNow).
 
+    ``source`` is a folder that Parquet files of the feedback log arrive in, or
+    one such file.
+
     ``work`` holds the query checkpoint and the state log; running again with
     the same ``work`` resumes from the last committed batch.
     """
     reader = spark.readStream.schema(SCHEMAS["feedback_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(source)
+    folder, only = stream_source(spark, source)
+    if only:
+        reader = reader.option("pathGlobFilter", only)
+    events = reader.parquet(folder)
     query = (
         v4_state_aggregate(events).writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))

@@ -24,7 +24,7 @@ from marquee.session import checkpoint_dir
 
 # Two-tower defaults: embedding width, negatives per positive, epochs, Adam
 # rate and steps per epoch (few large steps suit a distributed fit).
-TT_DIM, TT_NEGATIVES, TT_EPOCHS, TT_LR, TT_STEPS = 64, 10, 2, 0.05, 8
+TT_DIM, TT_NEGATIVES, TT_EPOCHS, TT_LR, TT_STEPS = 64, 10, 2, 0.05, 4
 # Newest train rows per user fed to the two-tower fit.
 TT_RECENT = 50
 # Recurrent model defaults: embedding width, hidden width, epochs, Adam

@@ -2,7 +2,10 @@
 
 import pytest
 
-from marquee.plans import blending, catalog, evaluation, features, feedback, posters, prep, retrieval, sequences, slates
+from marquee.plans import (
+    blending, catalog, evaluation, features, feedback, ingest, posters, prep, ranking, retrieval, sequences, slates,
+)
+from marquee.streaming import feedback_stream
 
 from helpers import assert_same, duck
 
@@ -33,6 +36,9 @@ CASES = [
     (posters.poster_backlog, posters.POSTER_BACKLOG_SQL),
     (slates.positional_rerank, slates.POSITIONAL_RERANK_SQL),
     (slates.reason_tags, slates.REASON_TAGS_SQL),
+    (ingest.ingest_raw_tables, ingest.ENRICHED_RATINGS_SQL),
+    (ranking.pair_features_v2, ranking.PAIR_FEATURES_V2_SQL),
+    (feedback_stream.stream_feedback_state, feedback.FEEDBACK_V4_SQL),
 ]
 
 
@@ -49,6 +55,8 @@ ODD = [
     (feedback.feedback_state_v4, feedback.FEEDBACK_V4_SQL),
     (feedback.watch_state, feedback.WATCH_STATE_SQL),
     (posters.resolve_poster_urls, posters.RESOLVE_POSTER_URLS_SQL),
+    (ingest.ingest_raw_tables, ingest.ENRICHED_RATINGS_SQL),
+    (feedback_stream.stream_feedback_state, feedback.FEEDBACK_V4_SQL),
 ]
 
 
@@ -71,3 +79,35 @@ def test_event_log_round_trip_and_retry(spark, tiny_root, tmp_path):
     assert back.count() == events.count()
     assert sorted(map(tuple, back.drop("meta").collect()), key=str) == sorted(
         map(tuple, events.drop("meta").collect()), key=str)
+
+
+def test_ingest_writes_typed_links_and_reuses_tables(spark, odd_root, tmp_path):
+    from marquee.plans.ingest import ingest_raw_tables
+
+    out = str(tmp_path / "typed")
+    ingest_raw_tables(spark, odd_root, out=out).count()
+    links = spark.read.parquet(f"{out}/links")
+    assert dict(links.dtypes)["imdbId"] == "bigint" and dict(links.dtypes)["tmdbId"] == "bigint"
+    raw = duck(odd_root, "SELECT movieId, tmdbId FROM links")
+    bad = raw[~raw["tmdbId"].fillna("").str.strip().str.fullmatch(r"[0-9]+")]["movieId"].tolist()
+    got = {r.movieId: r.tmdbId for r in links.collect()}
+    assert all(got[m] is None for m in bad)
+    before = sorted(p.name for p in (tmp_path / "typed" / "ratings").iterdir())
+    ingest_raw_tables(spark, odd_root, out=out).count()  # an existing table is reused, not rewritten
+    assert sorted(p.name for p in (tmp_path / "typed" / "ratings").iterdir()) == before
+
+
+def test_ingest_fails_on_missing_column(spark, tmp_path):
+    from marquee.plans.ingest import ingest_raw_tables
+    from marquee.sources.tables import MissingColumnError
+
+    root = tmp_path / "raw"
+    # Made-up tables: ratings lack the rating column.
+    spark.createDataFrame([(1, 2, 3)], "userId long, movieId long, timestamp long").write.parquet(
+        str(root / "ratings.parquet"))
+    for name, schema in [("movies", "movieId long, title string, genres string"),
+                         ("tags", "userId long, movieId long, tag string, timestamp long"),
+                         ("links", "movieId long, imdbId string, tmdbId string")]:
+        spark.createDataFrame([], schema).write.parquet(str(root / f"{name}.parquet"))
+    with pytest.raises(MissingColumnError, match="rating"):
+        ingest_raw_tables(spark, str(root))

@@ -36,7 +36,8 @@ from marquee.plans.ranking import (
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
 from marquee.plans.slates import to_index
 from marquee.session import checkpoint_dir
-from marquee.sources.tables import read_optional
+from marquee.sources.tables import read_optional, table_path
+from marquee.streaming.slate_refresh import run_slate_refresh, served_slates
 
 # Blend weights of the learned sources, in tag order.
 BLEND_WEIGHTS = [("two_tower_ann", 0.65), ("sequence_gru", 0.25), ("v2_prior", 0.10)]
@@ -322,3 +323,14 @@ def train_and_evaluate_strict(spark: SparkSession, root: str, ks=(10, 20, 50, 10
     blend_users = metrics.user_metrics(L.normalized(), truth.join(cand_users, "user_idx", "left_semi"), ks)
     return metrics.mean_metrics(per_user.withColumn("model", F.lit("ranked_blend")), ("model", "k")).unionByName(
         metrics.mean_metrics(blend_users.withColumn("model", F.lit("blend")), ("model", "k")))
+
+
+def stream_slate_refresh(spark: SparkSession, root: str, k: int = 20, work: str | None = None) -> DataFrame:
+    """Stream the feedback log, refreshing the slates of the users each micro-batch touches."""
+    L = learned(spark, root)
+    p = L.r.prepared
+    slate = explained(L, ranked_session_slate(L, 200)).select(
+        "user_idx", "item_idx", "rank", "score", "bucket", "reason").checkpoint(eager=True)
+    work = work or os.path.join(checkpoint_dir(spark), f"slate-refresh-{uuid.uuid4().hex}")
+    run_slate_refresh(spark, table_path(root, "feedback_events"), slate, p.users, p.items, work, k)
+    return served_slates(spark, work, slate, k)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.blend import minmax_normalize, pack_lists, priority_union, reciprocal_rank, unpack_lists
+from marquee.operators.candidates import popular_list
 from marquee.plans.features import FeatureStore, build_feature_store
 from marquee.plans.prep import Prepared, prepare
 from marquee.plans.retrieval import RETRIEVAL_CTE, genre_neighbors, item_knn, item_neighbor_table, popular_candidates
@@ -70,6 +71,16 @@ def rrf_blend(r: Retrievers, k: int = 200, per_source: int = 50) -> DataFrame:
 
 
 def prior_candidates(r: Retrievers, k: int = 200) -> DataFrame:
+    """Popular, item-neighbour and genre lists merged in that priority order, best ``k``.
+
+    The popular list is the same for every train user (seen items stay in),
+    and every user of the other lists is a train user.  When it already holds
+    ``k`` items, the merge is exactly that list, so the other sources are not
+    computed; the check counts a global top-k of at most ``k`` rows.
+    """
+    if popular_list(r.train, k).count() >= k:
+        return r.popular(k).select("user_idx", "item_idx", "rank", F.lit("pop").alias("source"),
+                                   F.lit(1.0).alias("score"))
     return priority_union([("pop", r.popular(k)), ("item_item", r.item_item(k)), ("genre_nb", r.genre(k))], k)
 
 

@@ -84,3 +84,18 @@ def test_sum_of_partial_gradients_is_exact(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (1, [0.5, 0.5]), (2, [3.0, 4.0])], "id int, g array<double>")
     out = {r.id: r.s for r in df.groupBy("id").agg(_sum_arrays(F.collect_list("g")).alias("s")).collect()}
     assert out == {1: [1.5, 2.5], 2: [3.0, 4.0]}
+
+
+def test_als_candidates_laws(spark, tiny_root):
+    from marquee.plans.models import als_confidence_candidates
+    from marquee.plans.prep import prepare
+
+    cands = als_confidence_candidates(spark, tiny_root).toPandas()
+    train = prepare(spark, tiny_root).train.select("user_idx", "item_idx").toPandas()
+    seen = set(map(tuple, train.to_numpy()))
+    assert not any((u, i) in seen for u, i in zip(cands.user_idx, cands.item_idx))
+    assert not cands.duplicated(["user_idx", "item_idx"]).any()
+    for _, g in cands.groupby("user_idx"):
+        g = g.sort_values("rank")
+        assert list(g["rank"]) == list(range(1, len(g) + 1)) and len(g) <= 50
+        assert (g["score"].diff().dropna() <= 1e-12).all()

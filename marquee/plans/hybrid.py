@@ -109,15 +109,14 @@ def with_features(L: Learned, rows: DataFrame) -> DataFrame:
 
 
 def with_session(L: Learned, rows: DataFrame) -> DataFrame:
-    """Attach the four session features; users without a session count as cold."""
+    """Attach the four session features; a user without a session row has boost 0 and all three flags 0."""
     s = L.session().select("user_idx", "short_term_boost", "session_recency_bucket")
     out = rows.join(s, "user_idx", "left")
-    bucket = F.coalesce(F.col("session_recency_bucket"), F.lit("cold"))
-    return (out.withColumn("short_term_boost", F.coalesce("short_term_boost", F.lit(0.0)))
-            .withColumn("session_recency_bucket", bucket)
-            .withColumn("sess_hot", (bucket == "hot").cast("double"))
-            .withColumn("sess_warm", (bucket == "warm").cast("double"))
-            .withColumn("sess_cold", (bucket == "cold").cast("double")))
+    bucket = F.col("session_recency_bucket")
+    out = out.withColumn("short_term_boost", F.coalesce("short_term_boost", F.lit(0.0)))
+    for name in ("hot", "warm", "cold"):
+        out = out.withColumn(f"sess_{name}", bucket.eqNullSafe(F.lit(name)).cast("double"))
+    return out
 
 
 def pointwise_rows(L: Learned, truth: DataFrame, session: bool) -> DataFrame:

@@ -13,10 +13,9 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.functions.columns import parse_decimal_long
-from marquee.sources.tables import read_table
+from marquee.sources.tables import SCHEMAS, MissingColumnError, read_table
 
 RAW_TABLES = ("ratings", "movies", "tags", "links")
 
@@ -33,6 +32,63 @@ def typed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
+# Tables that must be present in a CSV export; the others are read when found.
+REQUIRED_CSV = ("ratings", "movies")
+
+
+def _list_dirs(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [root] + [st.getPath().toString() for st in fs.listStatus(path) if st.isDirectory()]
+
+
+def _csv_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def find_csv_folder(spark: SparkSession, root: str) -> str:
+    """``root`` or the first folder directly under it that holds ``ratings.csv``."""
+    for folder in _list_dirs(spark, root):
+        if _csv_exists(spark, os.path.join(folder, "ratings.csv")):
+            return folder
+    raise FileNotFoundError(f"no ratings.csv in {root} or the folders directly under it")
+
+
+def read_csv_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Typed CSV read (header, quoted fields, fail fast on a bad value) of an export folder.
+
+    Links' ids are read as text and parsed to longs afterwards, so a junk id
+    becomes null instead of failing the read.
+    """
+    folder = find_csv_folder(spark, root)
+    tables = {}
+    for name in RAW_TABLES:
+        path = os.path.join(folder, f"{name}.csv")
+        if not _csv_exists(spark, path):
+            if name in REQUIRED_CSV:
+                raise FileNotFoundError(path)
+            tables[name] = spark.createDataFrame([], SCHEMAS[name])
+            continue
+        header = spark.read.option("header", True).csv(path).columns
+        missing = [c for c in SCHEMAS[name].fieldNames() if c not in header]
+        if missing:
+            raise MissingColumnError(f"{name} is missing required column(s): {', '.join(missing)}")
+        tables[name] = (spark.read.schema(SCHEMAS[name]).option("header", True).option("escape", '"')
+                        .option("mode", "FAILFAST").csv(path))
+    tables["links"] = typed_links(tables["links"])
+    return tables
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose the raw tables to SQL under their names, plus ``v_ratings_enriched``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    enrich_ratings(tables["ratings"], tables["movies"]).createOrReplaceTempView("v_ratings_enriched")
+
+
 def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings inner-joined to movies on movieId; a movie listed twice yields two rows."""
     return ratings.join(movies.select("movieId", "title", "genres"), "movieId").select(
@@ -67,6 +123,15 @@ def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None, re
     return enrich_ratings(tables["ratings"], tables["movies"])
 
 
+def ingest_csv(spark: SparkSession, root: str, out: str | None = None, reuse: bool = True) -> DataFrame:
+    """As :func:`ingest_raw_tables`, for a folder of CSV exports (ratings.csv, movies.csv, ...)."""
+    tables = read_csv_tables(spark, root)
+    if out:
+        paths = write_tables(spark, tables, out, reuse)
+        tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return enrich_ratings(tables["ratings"], tables["movies"])
+
+
 ENRICHED_RATINGS_SQL = """
 SELECT r.userId, r.movieId, r.rating, r."timestamp", m.title, m.genres
 FROM ratings r JOIN movies m ON r.movieId = m.movieId"""

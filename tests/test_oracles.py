@@ -111,3 +111,21 @@ def test_ingest_fails_on_missing_column(spark, tmp_path):
         spark.createDataFrame([], schema).write.parquet(str(root / f"{name}.parquet"))
     with pytest.raises(MissingColumnError, match="rating"):
         ingest_raw_tables(spark, str(root))
+
+
+def test_csv_ingest_and_views(spark, tmp_path):
+    from marquee.plans.ingest import ingest_csv, read_csv_tables, register_views
+
+    # Made-up CSV export one folder below the given root; links carry junk ids.
+    folder = tmp_path / "export" / "ml"
+    folder.mkdir(parents=True)
+    (folder / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,10,4.0,100\n1,11,2.5,101\n2,12,5.0,102\n")
+    (folder / "movies.csv").write_text('movieId,title,genres\n10,"Heat, The (1995)",Action|Crime\n11,Up (2009),Animation\n')
+    (folder / "links.csv").write_text("movieId,imdbId,tmdbId\n10,0113277, 949 \n11,tt1049413,n/a\n")
+    got = ingest_csv(spark, str(tmp_path / "export")).orderBy("movieId").collect()
+    assert [(r.movieId, r.title) for r in got] == [(10, "Heat, The (1995)"), (11, "Up (2009)")]
+    tables = read_csv_tables(spark, str(tmp_path / "export"))
+    assert {r.movieId: (r.imdbId, r.tmdbId) for r in tables["links"].collect()} == {10: (113277, 949), 11: (None, None)}
+    assert tables["tags"].count() == 0
+    register_views(spark, tables)
+    assert spark.sql("SELECT count(*) AS n FROM v_ratings_enriched").first().n == 2

@@ -115,3 +115,51 @@ def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], SCHEMAS[name])
     return conform(raw, SCHEMAS[name], name)
+
+
+# Accepted spellings of interaction columns, canonical name first.
+INTERACTION_ALIASES = {
+    "user_idx": ["user_idx", "user", "user_id"],
+    "item_idx": ["item_idx", "item", "item_id"],
+    "confidence": ["confidence", "conf", "weight"],
+    "timestamp": ["timestamp", "ts"],
+}
+# Values used when an optional column is absent.
+INTERACTION_DEFAULTS = {"confidence": 1.0, "timestamp": 0}
+CANDIDATE_LIST_ALIASES = {
+    "items": ["items", "candidates", "item_ids"],
+    "scores": ["scores", "v2_scores", "candidate_scores"],
+    "sources": ["sources", "v2_sources", "candidate_sources"],
+}
+
+
+def resolve_aliases(df: DataFrame, aliases: dict[str, list[str]], defaults: dict | None = None,
+                    table: str = "table") -> DataFrame:
+    """Rename the first present spelling of each column to its canonical name.
+
+    A column without any present spelling takes its default when one is given
+    and otherwise fails with MissingColumnError.
+    """
+    defaults = defaults or {}
+    present = set(df.columns)
+    renames, missing = {}, []
+    out = df
+    for name, spellings in aliases.items():
+        found = next((s for s in spellings if s in present), None)
+        if found is None:
+            if name in defaults:
+                out = out.withColumn(name, F.lit(defaults[name]))
+            else:
+                missing.append(name)
+        elif found != name:
+            renames[found] = name
+    if missing:
+        raise MissingColumnError(f"{table} is missing required column(s): {', '.join(missing)}")
+    return out.withColumnsRenamed(renames) if renames else out
+
+
+def conform_interactions(df: DataFrame, table: str = "interactions") -> DataFrame:
+    """User-supplied interactions as ``user_idx, item_idx, confidence, timestamp`` (weight 1.0, time 0 by default)."""
+    out = resolve_aliases(df, INTERACTION_ALIASES, INTERACTION_DEFAULTS, table)
+    return out.select(F.col("user_idx").cast("int"), F.col("item_idx").cast("int"),
+                      F.col("confidence").cast("double"), F.col("timestamp").cast("long"))

@@ -59,3 +59,23 @@ def test_mmr_order_matches_brute_force(items, k):
     sets = [set(g) for _, g in items]
     import numpy as np
     assert mmr_order(np.array(scores), sets, k, 0.75) == brute_mmr(scores, sets, k, 0.75)
+
+
+def test_interaction_aliases_and_defaults(spark):
+    import pytest
+
+    from marquee.sources.tables import (
+        CANDIDATE_LIST_ALIASES, MissingColumnError, conform_interactions, resolve_aliases,
+    )
+
+    df = spark.createDataFrame([(1, 2, 0.5, 9)], "user long, item_id long, conf double, ts long")
+    assert conform_interactions(df).first().asDict() == {"user_idx": 1, "item_idx": 2, "confidence": 0.5,
+                                                         "timestamp": 9}
+    bare = spark.createDataFrame([(1, 2)], "user_idx int, item_idx int")
+    assert conform_interactions(bare).first().asDict() == {"user_idx": 1, "item_idx": 2, "confidence": 1.0,
+                                                           "timestamp": 0}
+    with pytest.raises(MissingColumnError, match="item_idx"):
+        conform_interactions(spark.createDataFrame([(1,)], "user_idx int"))
+    lists = spark.createDataFrame([([1], [0.5], ["pop"])], "candidates array<int>, v2_scores array<double>, "
+                                  "v2_sources array<string>")
+    assert resolve_aliases(lists, CANDIDATE_LIST_ALIASES).columns == ["items", "scores", "sources"]

@@ -79,3 +79,17 @@ def test_interaction_aliases_and_defaults(spark):
     lists = spark.createDataFrame([([1], [0.5], ["pop"])], "candidates array<int>, v2_scores array<double>, "
                                   "v2_sources array<string>")
     assert resolve_aliases(lists, CANDIDATE_LIST_ALIASES).columns == ["items", "scores", "sources"]
+
+
+def test_session_flags_are_zero_without_a_session(spark):
+    from marquee.plans.hybrid import with_session
+
+    class Sessions:
+        def session(self):
+            return spark.createDataFrame([(1, 0.6, "warm")],
+                                         "user_idx int, short_term_boost double, session_recency_bucket string")
+
+    rows = spark.createDataFrame([(1, 10), (2, 10)], "user_idx int, item_idx int")
+    got = {r.user_idx: r for r in with_session(Sessions(), rows).collect()}
+    assert (got[1].sess_hot, got[1].sess_warm, got[1].sess_cold, got[1].short_term_boost) == (0.0, 1.0, 0.0, 0.6)
+    assert (got[2].sess_hot, got[2].sess_warm, got[2].sess_cold, got[2].short_term_boost) == (0.0, 0.0, 0.0, 0.0)

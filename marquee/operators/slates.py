@@ -174,14 +174,20 @@ def reason_tags(rows: DataFrame, item_genres: DataFrame, affinity: DataFrame, ke
                             F.slice(F.concat(source_reasons, genre_reason), 1, keep).alias("reasons"))
 
 
-def explain(slate: DataFrame, last_title: Column | None = None, fallback: bool = True) -> DataFrame:
-    """``reason`` and ``bucket`` from the has_seq / has_tt / has_v2 flags, in precedence order."""
+def explain(slate: DataFrame, last_title: Column | None = None, fallback: bool = True,
+            untitled_sequence: bool = True) -> DataFrame:
+    """``reason`` and ``bucket`` from the has_seq / has_tt / has_v2 flags, in precedence order.
+
+    ``untitled_sequence=False`` and ``fallback=False`` give the v3 rules: the
+    sequence reason needs the last watched title, and a row with no source
+    gets no reason.
+    """
     seq, tt, v2 = (F.col(c) == 1 for c in ("has_seq", "has_tt", "has_v2"))
     title = last_title if last_title is not None else F.lit(None).cast("string")
-    reason = (
-        F.when(seq & title.isNotNull(), F.concat(F.lit("Because you watched "), title, F.lit(" recently")))
-        .when(seq, F.lit(REASON_SEQ)).when(tt, F.lit(REASON_TT)).when(v2, F.lit(REASON_V2))
-    )
+    reason = F.when(seq & title.isNotNull(), F.concat(F.lit("Because you watched "), title, F.lit(" recently")))
+    if untitled_sequence:
+        reason = reason.when(seq, F.lit(REASON_SEQ))
+    reason = reason.when(tt, F.lit(REASON_TT)).when(v2, F.lit(REASON_V2))
     bucket = F.when(seq, F.lit(BUCKET_SEQ)).when(tt, F.lit(BUCKET_TT)).when(v2, F.lit(BUCKET_V2))
     if fallback:
         reason = reason.otherwise(F.lit(REASON_FALLBACK))

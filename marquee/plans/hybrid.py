@@ -144,9 +144,10 @@ def ranked_session_slate(L: Learned, k: int = 20, trees: int | None = FAST_TREES
     return topk(boosted.drop("rank"), ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k)
 
 
-def explained(L: Learned, slate: DataFrame) -> DataFrame:
+def explained(L: Learned, slate: DataFrame, v3: bool = False) -> DataFrame:
     last = L.session().select("user_idx", "last_title")
-    return sl.explain(slate.join(last, "user_idx", "left"), F.col("last_title"))
+    return sl.explain(slate.join(last, "user_idx", "left"), F.col("last_title"), fallback=not v3,
+                      untitled_sequence=not v3)
 
 
 # Jobs over a root folder.
@@ -303,7 +304,7 @@ def serve_feedback_slates(spark: SparkSession, root: str, k: int = 20) -> DataFr
     flags = blend.select("user_idx", "item_idx", "has_tt", "has_seq", "has_v2")
     catalog = attach_catalog_items(p.items, L.r.movies).select("item_idx", "movieId", "title")
     rows = reranked.join(flags, ["user_idx", "item_idx"], "left").join(catalog, "item_idx", "left")
-    out = explained(L, rows)
+    out = explained(L, rows, v3=True)
     return out.select("user_idx", "rank", "item_idx", "movieId", "title", "score", "reason", "bucket")
 
 

@@ -93,3 +93,15 @@ def test_session_flags_are_zero_without_a_session(spark):
     got = {r.user_idx: r for r in with_session(Sessions(), rows).collect()}
     assert (got[1].sess_hot, got[1].sess_warm, got[1].sess_cold, got[1].short_term_boost) == (0.0, 1.0, 0.0, 0.6)
     assert (got[2].sess_hot, got[2].sess_warm, got[2].sess_cold, got[2].short_term_boost) == (0.0, 0.0, 0.0, 0.0)
+
+
+def test_v3_reasons_need_a_title_and_have_no_fallback(spark):
+    from marquee.operators.slates import explain
+
+    rows = spark.createDataFrame([(1, 1, 0, 0, "Heat"), (2, 1, 1, 0, None), (3, 0, 0, 0, None)],
+                                 "user_idx int, has_seq int, has_tt int, has_v2 int, t string")
+    v4 = {r.user_idx: r.reason for r in explain(rows, rows["t"]).collect()}
+    v3 = {r.user_idx: r.reason for r in explain(rows, rows["t"], fallback=False, untitled_sequence=False).collect()}
+    assert v4 == {1: "Because you watched Heat recently", 2: "Because you watched something similar recently",
+                  3: "Recommended for you"}
+    assert v3 == {1: "Because you watched Heat recently", 2: "Similar to your taste", 3: None}

@@ -22,7 +22,7 @@ def test_steps_reach_the_least_squares_optimum(frame):
     rng = np.random.default_rng(4)
     shares, tokens = rng.dirichlet([0.4] * 3, 40), rng.integers(0, 200, 40)
     members = frame([(int(t), s.tolist()) for t, s in zip(tokens, shares)], "tokens long, shares array<double>")
-    targets = np.array([0.8, 0.15, 0.05])
+    targets = np.array([0.65, 0.2, 0.15])
     rates = np.ones(40)
     for step in fit_steps(members, targets, passes=60, tolerance=1e-6):
         rates = np.maximum(0, rates - shares @ step)

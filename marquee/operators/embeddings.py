@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import broadcast_if_small
 from marquee.operators.ordinal import dense_index
 
 USER_SIDE = 0
@@ -153,9 +154,8 @@ def fit_embeddings(pairs: DataFrame, dim: int = 64, negatives: int = 10, epochs:
     users = pairs.select("user_idx").distinct()
     items = pairs.select("item_idx").distinct()
     n_users, n_items = users.count(), items.count()
-    # Negatives are drawn from the item universe, which the caller bounds
-    # (the active-universe item limit), so its slot table is broadcast.
-    slots = dense_index(items, "item_idx", name="slot").checkpoint(eager=True)
+    # Negatives are drawn uniformly from all items of the pairs.
+    slots = broadcast_if_small(dense_index(items, "item_idx", name="slot").checkpoint(eager=True))
     params = init_params(users, items, n_users, n_items, dim, seed).checkpoint(eager=True)
     losses, t = [], 0
     for epoch in range(epochs):
@@ -172,7 +172,7 @@ def fit_embeddings(pairs: DataFrame, dim: int = 64, negatives: int = 10, epochs:
             neg = pos.select("user_idx", "item_idx", F.explode(F.sequence(F.lit(0), F.lit(negatives - 1))).alias("n"))
             neg = neg.select("user_idx", F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "user_idx", "item_idx", "n"),
                                                 F.lit(n_items)).cast("int").alias("slot"))
-            neg = neg.join(F.broadcast(slots), "slot").select("user_idx", "item_idx")
+            neg = neg.join(slots, "slot").select("user_idx", "item_idx")
             rows = pos.select("user_idx", "item_idx", F.lit(1).alias("label"),
                               F.lit(1.0 / n_pos).alias("weight")).unionByName(
                 neg.select("user_idx", "item_idx", F.lit(0).alias("label"),

@@ -26,7 +26,6 @@ SOURCE_REASONS = [
 GENRE_REASON_MIN_AFFINITY = 0.10
 
 # Session explanations: reason texts and buckets, in precedence order.
-REASON_SEQ_TITLE = "Because you watched {title} recently"
 REASON_SEQ = "Because you watched something similar recently"
 REASON_TT = "Similar to your taste"
 REASON_V2 = "Popular among similar users"
@@ -113,7 +112,8 @@ def mmr_order(scores: np.ndarray, genre_sets: list, k: int, lam: float) -> list[
     max_sim = np.zeros(n)
     for step in range(take):
         value = scores if step == 0 else lam * scores - (1.0 - lam) * max_sim
-        value = np.where(avail, value, -np.inf)
+        # Rounded, so that float noise doesn't decide between equal values.
+        value = np.where(avail, np.round(value, 9), -np.inf)
         best = int(np.argmax(value))
         picked.append(best)
         avail[best] = False

@@ -30,7 +30,6 @@ class Retrievers:
 
     prepared: Prepared
     store: FeatureStore
-    neighbors: DataFrame
     movies: DataFrame
     _lists: dict = field(default_factory=dict)
 
@@ -43,6 +42,11 @@ class Retrievers:
             self._lists[key] = build().checkpoint(eager=True)
         return self._lists[key]
 
+    @property
+    def neighbors(self) -> DataFrame:
+        """The item-neighbour table, computed only when a list needs it."""
+        return self._once("neighbors", lambda: item_neighbor_table(self.train))
+
     def popular(self, k: int) -> DataFrame:
         return self._once(("pop", k), lambda: popular_candidates(self.train, k))
 
@@ -58,8 +62,7 @@ def retrievers(spark: SparkSession, root: str) -> Retrievers:
     prepared = prepare(spark, root)
     movies = read_table(spark, root, "movies")
     store = build_feature_store(prepared.train, prepared.items, movies)
-    neighbors = item_neighbor_table(prepared.train).checkpoint(eager=True)
-    return Retrievers(prepared, store, neighbors, movies)
+    return Retrievers(prepared, store, movies)
 
 
 def rrf_blend(r: Retrievers, k: int = 200, per_source: int = 50) -> DataFrame:

@@ -65,13 +65,13 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def user_ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
     prepared = prepare(spark, root)
-    recs = item_knn(prepared.train, item_neighbor_table(prepared.train), 50)
+    recs = item_knn(prepared.train, item_neighbor_table(prepared.train).checkpoint(), 50)
     return metrics.user_metrics(recs, truth_rows(prepared.test))
 
 
 def next_item_evaluation(spark: SparkSession, root: str) -> DataFrame:
     prepared = prepare(spark, root)
-    recs = item_knn(prepared.train, item_neighbor_table(prepared.train), 50)
+    recs = item_knn(prepared.train, item_neighbor_table(prepared.train).checkpoint(), 50)
     return metrics.next_item_metrics(recs, holdout_sequence_rows(prepared.train, prepared.val))
 
 
@@ -87,7 +87,7 @@ def compare_baselines(spark: SparkSession, root: str) -> DataFrame:
     train = prepared.train
     return compare_models([
         ("popular", popular_candidates(train, 50)),
-        ("item_knn", item_knn(train, item_neighbor_table(train), 50)),
+        ("item_knn", item_knn(train, item_neighbor_table(train).checkpoint(), 50)),
     ], truth_rows(prepared.test))
 
 

@@ -21,17 +21,19 @@ from marquee.operators import feedback as fb
 from marquee.operators import metrics
 from marquee.operators import slates as sl
 from marquee.operators.blend import pack_lists, reciprocal_rank, source_flags, weighted_normalized, weighted_raw
+from marquee.operators.splits import user_hash_split
 from marquee.operators.topk import topk
 from marquee.plans import neural
 from marquee.plans.blending import Retrievers, prior_candidates, retrievers
 from marquee.plans.catalog import attach_catalog_items
 from marquee.plans.evaluation import label_rows, truth_rows
+from marquee.plans.features import popularity_bucket_table
 from marquee.plans.feedback import feedback_events, v3_events, v4_events
 from marquee.plans.models import implicit_als
 from marquee.plans.posters import merge_fetches, resolve_rows
 from marquee.plans.ranking import (
     FAST_TREES, ITEM4, PRESETS, USER4, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
-    positive_probability, save_ranker,
+    positive_probability, sample_pairs, save_ranker,
 )
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
 from marquee.plans.slates import to_index
@@ -129,6 +131,12 @@ def pointwise_rows(L: Learned, truth: DataFrame, session: bool) -> DataFrame:
     return with_session(L, rows) if session else rows
 
 
+def split_by_user(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows to fit the ranker on, and those of a fifth of the users to measure it on."""
+    parts = user_hash_split(table)
+    return parts.where("part = 'train'").drop("part"), parts.where("part = 'valid'").drop("part")
+
+
 def fit_preset(table: DataFrame, preset: str, trees: int | None = FAST_TREES):
     cfg = PRESETS[preset]
     model = fit_ranker(table, cfg["features"], cfg["step"], trees or cfg["trees"], cfg["min_leaf"])
@@ -194,8 +202,9 @@ def train_pointwise_ranker(spark: SparkSession, root: str, preset: str = "v4_val
     """Fit the ranker on the labelled pointwise table and store it; returns its metadata row."""
     L = learned(spark, root)
     table = pointwise_rows(L, val_truth(L), session=True).checkpoint(eager=True)
-    model, features = fit_preset(table, preset, trees)
-    stats = fit_stats(table, model, features)
+    fitted, held_out = split_by_user(table)
+    model, features = fit_preset(fitted, preset, trees)
+    stats = fit_stats(fitted, held_out, model, features)
     target = path or os.path.join(checkpoint_dir(spark), f"ranker-{uuid.uuid4().hex}")
     save_ranker(model, features, stats, target)
     return spark.createDataFrame([(preset, target, ",".join(features), stats["auc"], stats["rows"],
@@ -218,8 +227,9 @@ def save_ranker_round_trip(spark: SparkSession, root: str, path: str | None = No
     """Store a fitted ranker with its metadata, load it back and compare its scores."""
     L = learned(spark, root)
     table = pointwise_rows(L, val_truth(L), session=True).checkpoint(eager=True)
-    model, features = fit_preset(table, "v4_val")
-    stats = fit_stats(table, model, features)
+    fitted, held_out = split_by_user(table)
+    model, features = fit_preset(fitted, "v4_val")
+    stats = fit_stats(fitted, held_out, model, features)
     target = path or os.path.join(checkpoint_dir(spark), f"ranker-{uuid.uuid4().hex}")
     save_ranker(model, features, stats, target)
     loaded, meta = load_ranker(spark, target)
@@ -280,9 +290,9 @@ def serve_hybrid_slates(spark: SparkSession, root: str, k: int = 10, max_k: int
     als = implicit_als(r.train, "confidence", alpha=20.0, k=max_k).checkpoint(eager=True)
     lists = {"pop": r.popular(max_k), "item_item": r.item_item(max_k), "als": als, "genre_nb": r.genre(max_k)}
     blend = reciprocal_rank([(name, w, lists[name]) for name, w in HYBRID_RRF_WEIGHTS], max_k).checkpoint(eager=True)
-    train_rows = label_rows(prior_candidates(r), truth_rows(r.prepared.test))
-    train_table = train_rows.select("user_idx", "item_idx", "label").join(
-        pair_features_v2_rows(r, train_rows), ["user_idx", "item_idx"]).checkpoint(eager=True)
+    # Fitted on pairs sampled from the train split, so that val and test stay unseen.
+    pairs = sample_pairs(r.train, popularity_bucket_table(r.train)).select("user_idx", "item_idx", "label").checkpoint()
+    train_table = pairs.join(pair_features_v2_rows(r, pairs), ["user_idx", "item_idx"]).checkpoint(eager=True)
     model, _ = fit_preset(train_table, "v2", trees)
     feats = pair_features_v2_rows(r, blend)
     scored = positive_probability(model, blend.withColumnRenamed("score", "blend_score").join(

@@ -24,9 +24,9 @@ from marquee.session import checkpoint_dir
 
 # Two-tower defaults: embedding width, negatives per positive, epochs, Adam
 # rate and steps per epoch (few large steps suit a distributed fit).
-TT_DIM, TT_NEGATIVES, TT_EPOCHS, TT_LR, TT_STEPS = 64, 10, 2, 0.05, 4
-# Newest train rows per user fed to the two-tower fit.
-TT_RECENT = 50
+TT_DIM, TT_NEGATIVES, TT_EPOCHS, TT_LR, TT_STEPS = 64, 10, 2, 0.05, 8
+# Users and items of the bounded training set whose vectors are exported.
+TT_USERS, TT_ITEMS = 50000, 30000
 # Recurrent model defaults: embedding width, hidden width, epochs, Adam
 # rate, mini-batch rows and synchronisation rounds per epoch.
 SEQ_DIM, SEQ_HIDDEN, SEQ_EPOCHS, SEQ_LR, SEQ_BATCH, SEQ_SYNCS = 64, 128, 2, 0.005, 512, 2
@@ -39,9 +39,8 @@ class TwoTower:
     losses: list
 
 
-def two_tower_pairs(prepared: Prepared, users: int = 50000, items: int = 30000,
-                    recent: int = TT_RECENT) -> DataFrame:
-    """Train rows of the active universe, each user's newest ``recent`` of them."""
+def two_tower_pairs(prepared: Prepared, users: int = TT_USERS, items: int = TT_ITEMS, recent: int = 0) -> DataFrame:
+    """Train rows of the active universe; with ``recent`` only each user's newest so many."""
     universe = active_universe_rows(prepared.interactions, users, items).where(F.col("split") == "train")
     keyed = prepared.train.select("user_idx", "item_idx", "user_time_rank").join(
         universe.select("user_idx", "item_idx"), ["user_idx", "item_idx"], "left_semi")
@@ -49,10 +48,13 @@ def two_tower_pairs(prepared: Prepared, users: int = 50000, items: int = 30000,
     return newest.select("user_idx", "item_idx")
 
 
-def fit_two_tower_model(prepared: Prepared, dim: int = TT_DIM, negatives: int = TT_NEGATIVES,
+def fit_two_tower_model(prepared: Prepared, pairs: DataFrame | None = None, dim: int = TT_DIM, negatives: int = TT_NEGATIVES,
                         epochs: int = TT_EPOCHS, lr: float = TT_LR, steps: int = TT_STEPS,
                         seed: int = 42) -> TwoTower:
-    users, items, losses = fit_embeddings(two_tower_pairs(prepared), dim, negatives, epochs, lr, steps, seed)
+    """Vectors of all ids in ``pairs``; by default in the whole train split, so that every train user has one."""
+    if pairs is None:
+        pairs = prepared.train.select("user_idx", "item_idx").distinct()
+    users, items, losses = fit_embeddings(pairs, dim, negatives, epochs, lr, steps, seed)
     return TwoTower(users, items, losses)
 
 
@@ -128,14 +130,15 @@ def save_sequence_model(spark: SparkSession, model: SequenceModel, path: str) ->
 
 def fit_two_tower(spark: SparkSession, root: str) -> DataFrame:
     """Learned vectors of the active universe: ``(kind, idx, vec)`` for users and items."""
-    return embedding_table(fit_two_tower_model(prepare(spark, root)))
+    prepared = prepare(spark, root)
+    return embedding_table(fit_two_tower_model(prepared, two_tower_pairs(prepared)))
 
 
 def export_embeddings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Vectors for every user and item of the two-tower training set; fails naming ids without one."""
     prepared = prepare(spark, root)
-    model = fit_two_tower_model(prepared)
     pairs = two_tower_pairs(prepared)
+    model = fit_two_tower_model(prepared, pairs)
     users = export_vectors(model.users, pairs, "user_idx", "user")
     items = export_vectors(model.items, pairs, "item_idx", "item")
     table = users.select(F.lit("user").alias("kind"), F.col("user_idx").alias("idx"), "vec").unionByName(

@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.topk import topk
 from marquee.plans.blending import Retrievers, prior_candidates, retrievers
-from marquee.plans.evaluation import EVAL_CTE, label_rows, truth_rows
+from marquee.plans.evaluation import EVAL_CTE
 from marquee.plans.features import genre_affinity_v1_table, popularity_bucket_table
-from marquee.session import checkpoint_dir
 
 USER4 = ["user_interactions", "user_conf_sum", "user_conf_decay_sum", "user_days_since_last"]
 ITEM4 = ["item_interactions", "item_conf_sum", "item_conf_decay_sum", "item_days_since_last"]
@@ -140,11 +138,6 @@ def positive_probability(model, df: DataFrame, name: str = "ranker_score") -> Da
                                                                            "probability", "prediction")
 
 
-def rank_with_model(model, df: DataFrame, k: int) -> DataFrame:
-    scored = positive_probability(model, df)
-    return topk(scored, ["user_idx"], [F.col("ranker_score").desc(), F.col("item_idx").asc()], k)
-
-
 def save_ranker(model, features: list[str], stats: dict, path: str) -> None:
     """Store the pipeline and a JSON metadata file with the locked feature order."""
     model.write().overwrite().save(os.path.join(path, "model"))
@@ -162,15 +155,14 @@ def load_ranker(spark: SparkSession, path: str):
     return model, meta
 
 
-def fit_stats(df: DataFrame, model, features: list[str], seed: int = 42) -> dict:
-    """AUC on the rows given, row count, positive rate and seed."""
+def fit_stats(fitted: DataFrame, held_out: DataFrame, model, features: list[str], seed: int = 42) -> dict:
+    """AUC on held-out rows (NaN unless they have both labels), and size and positive rate of the fitted rows."""
     from marquee.operators.metrics import roc_auc
 
-    scored = positive_probability(model, df)
-    auc = roc_auc(scored, "ranker_score").first()
-    counts = df.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("rate")).first()
-    return {"auc": float(auc.auc), "rows": int(counts.n), "positive_rate": float(counts.rate or 0.0), "seed": seed,
-            "feature_count": len(features)}
+    auc = roc_auc(positive_probability(model, held_out), "ranker_score").first()
+    counts = fitted.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("rate")).first()
+    return {"auc": float("nan") if auc is None or auc.auc is None else float(auc.auc), "rows": int(counts.n),
+            "positive_rate": float(counts.rate or 0.0), "seed": seed, "feature_count": len(features)}
 
 
 # Jobs over a root folder.
@@ -198,35 +190,12 @@ def sample_training_pairs(spark: SparkSession, root: str, out: str | None = None
     return pairs
 
 
-def v2_training_table(r: Retrievers) -> DataFrame:
-    """Labelled prior candidates with the V2 features."""
-    labelled = label_rows(prior_candidates(r), truth_rows(r.prepared.test))
-    feats = pair_features_v2_rows(r, labelled)
-    return labelled.select("user_idx", "item_idx", "rank", "label").join(feats, ["user_idx", "item_idx"])
-
-
 # Trees fitted by the registered ranking jobs.  The presets' full counts
 # (200-250) are available with ``trees=None``; a fit of that size takes tens
 # of minutes on a single machine.
 FAST_TREES = 20
 
 
-def train_ranker(spark: SparkSession, root: str, preset: str = "v2", path: str | None = None,
-                 trees: int | None = FAST_TREES) -> DataFrame:
-    """Fit the ranker on labelled prior candidates and store it; returns its metadata row."""
-    r = retrievers(spark, root)
-    table = v2_training_table(r).checkpoint()
-    cfg = PRESETS[preset]
-    model = fit_ranker(table, cfg["features"], cfg["step"], trees or cfg["trees"], cfg["min_leaf"])
-    stats = fit_stats(table, model, cfg["features"])
-    target = path or os.path.join(checkpoint_dir(spark), f"ranker-{uuid.uuid4().hex}")
-    save_ranker(model, cfg["features"], stats, target)
-    return spark.createDataFrame([(preset, target, ",".join(cfg["features"]), stats["auc"], stats["rows"],
-                                   stats["positive_rate"], stats["seed"])],
-                                 "preset string, path string, features string, auc double, rows long, "
-                                 "positive_rate double, seed int")
-
-
 PAIRS_CTE = EVAL_CTE + """,
 pairs AS (SELECT user_idx, item_idx FROM prior),
 pair_genre_aff AS (

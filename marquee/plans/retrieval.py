@@ -19,7 +19,7 @@ from marquee.operators.vectors import (
 from marquee.plans.features import FEATURES_CTE, build_feature_store
 from marquee.plans.prep import prepare
 from marquee.session import checkpoint_dir
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_stored, read_table
 
 NEIGHBORS_K = 100
 
@@ -54,8 +54,8 @@ def item_neighbor_table(train: DataFrame, k: int = NEIGHBORS_K) -> DataFrame:
 def item_knn(train: DataFrame, neighbors: DataFrame, k: int = 50) -> DataFrame:
     """Unseen items scored through the neighbour table, best ``k`` per user."""
     history = train.where(F.col("confidence") > 0).select("user_idx", "item_idx", F.col("confidence").alias("c"))
-    # The neighbour table has at most K rows per item; broadcasting it (when the
-    # catalogue is small enough) keeps hot items from skewing the join.
+    # The neighbour table (materialised by the caller, as its rows are counted
+    # here) has at most K rows per item; broadcasting it (when the catalogue is small enough) keeps hot items from skewing the join.
     unseen = neighbor_scores(history, broadcast_if_small(neighbors), seen=train.select("user_idx", "item_idx"))
     return topk(unseen, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k).select(
         "user_idx", "item_idx", "rank", "score")
@@ -109,7 +109,7 @@ def item_neighbors(spark: SparkSession, root: str, k: int = NEIGHBORS_K, out: st
 
 def item_knn_candidates(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     train = prepare(spark, root).train
-    return item_knn(train, item_neighbor_table(train), k)
+    return item_knn(train, item_neighbor_table(train).checkpoint(), k)
 
 
 def genre_candidates(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
@@ -129,10 +129,8 @@ def approx_inner_product_topk(spark: SparkSession, root: str, k: int = 200,
     users, items = embedding_vectors(spark, root)
     path = index_path or os.path.join(checkpoint_dir(spark), f"ivf-index-{uuid.uuid4().hex}")
     centroids_path, cells_path = os.path.join(path, "centroids"), os.path.join(path, "cells")
-    try:
-        centroids = spark.read.parquet(centroids_path)
-        cells = spark.read.parquet(cells_path)
-    except Exception:
+    centroids, cells = read_stored(spark, centroids_path), read_stored(spark, cells_path)
+    if centroids is None or cells is None:
         centroids, cells = build_ivf_index(items)
         centroids.write.mode("overwrite").parquet(centroids_path)
         cells.write.mode("overwrite").parquet(cells_path)

@@ -108,6 +108,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name], name)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None when there is nothing at ``path``; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Like read_table, but an absent table yields an empty typed frame."""
     try:

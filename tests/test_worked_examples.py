@@ -10,7 +10,6 @@ from marquee.operators.blend import priority_union, reciprocal_rank, weighted_no
 from marquee.operators.candidates import cooccurrence, neighbor_scores
 from marquee.operators.vectors import inner_product_topk
 from marquee.plans.prep import prepare_ratings
-from marquee.plans.retrieval import item_knn, item_neighbor_table
 from marquee.plans.sequences import next_item_example_rows, pad_sequences, session_feature_rows
 
 

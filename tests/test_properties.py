@@ -3,7 +3,6 @@
 import random
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as 
 
 from marquee.operators.ordinal import dense_index, with_ordinal, with_running_sum
 from marquee.operators.slates import mmr_order

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as 
 
 from marquee.operators import feedback as fb
 from marquee.operators import slates as sl

@@ -12,7 +12,7 @@ seeds, since a tile is never shorter.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import repeat
 
 import numpy as np
@@ -125,19 +125,23 @@ class SeedIndex:
                 places[item].append(start)
         found = []
         for item, begins in sorted(places.items()):
-            tiles = greedy_tiles(self.items[item], self._around(tokens, begins), self.min_match)
-            covered = sum(n for *_, n in tiles) / len(self.items[item])
+            pattern = self.items[item]
+            tiles = greedy_tiles(pattern, self._around(tokens, begins, len(pattern) // self.min_match), self.min_match)
+            covered = sum(n for *_, n in tiles) / len(pattern)
             if covered >= least:
                 found.append((item, covered, len(tiles)))
         return found
 
-    def _around(self, tokens: np.ndarray, begins: list[int]) -> np.ndarray:
-        """The words under the seeds, with a 0 wherever the text was left out; repeats of one stretch come once."""
+    def _around(self, tokens: np.ndarray, begins: list[int], most_tiles: int) -> np.ndarray:
+        """The words under the seeds, with a 0 wherever the text was left out.
+
+        An item has room for ``most_tiles`` tiles, so of one stretch no more repeats than that can matter.
+        """
         inside = (np.array(begins)[:, None] + np.arange(self.min_match)).ravel()
         inside = np.unique(inside)
         stretches = np.split(inside, np.flatnonzero(np.diff(inside) > 1) + 1)
-        distinct = dict.fromkeys(tuple(tokens[s].tolist()) for s in stretches)
-        return np.array([w for stretch in distinct for w in (*stretch, 0)], np.int64)
+        repeats = Counter(tuple(tokens[s].tolist()) for s in stretches)
+        return np.array([w for stretch, n in repeats.items() for w in (*stretch, 0) * min(n, most_tiles)], np.int64)
 
 
 def benchmark_blocks(benchmark: DataFrame, min_match: int, block_words: int = BLOCK_WORDS):

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from marquee.llm.decontaminate import find_leaks, greedy_tiles, without_leaks, words_of
+from marquee.llm.decontaminate import SeedIndex, find_leaks, greedy_tiles, without_leaks, words_of
 
 
 def slow_tiles(p, t, least):
@@ -64,3 +64,10 @@ def test_empty_tables(frame):
     none = frame([], "item_id long, text string")
     assert find_leaks(some, none).collect() == [] and without_leaks(some, none).count() == 1
     assert find_leaks(some.where("false"), some.withColumnRenamed("doc_id", "item_id")).collect() == []
+
+
+def test_item_that_repeats_itself_is_covered_by_repeats_alone():
+    refrain = "row row row your boat"
+    index = SeedIndex([(1, f"{refrain} {refrain} gently down the stream")], 5)
+    assert index.coverage(f"{refrain} and {refrain}", 0.5) == [(1, 10 / 14, 2)]
+    assert index.coverage(refrain, 0.5) == []

@@ -8,7 +8,8 @@ materialised as rows.  A final per-user top k merges the blocks.
 
 Approximate top-k uses an inverted-file index: k-means cells over the item
 vectors, stored as a table.  A user probes the cells whose centroids score
-best until enough items are covered; only those items are rescored exactly.
+best, and only their items are scored.  How many cells that takes depends on
+the vectors, so it is measured against exact lists when the index is built.
 """
 
 from __future__ import annotations
@@ -17,22 +18,19 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.operators.topk import topk
 
 BLOCK_ROWS = 2048
+# Users whose exact lists set how many cells are probed, and the share of those lists to find.
+RECALL_SAMPLE = 200
+INDEX_RECALL = 0.95
 
 _LOCAL_SCHEMA = "user_idx int, item_idx int, score double"
 
 
-def dot(a: str, b: str):
-    """Dot product of two array<double> columns."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def _local_topk(k: int):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -99,32 +97,63 @@ def build_ivf_index(items: DataFrame, cells: int | None = None, seed: int = 42,
     model = KMeans(k=cells, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cell").fit(feats)
     assigned = model.transform(feats).select("item_idx", F.col("cell").cast("int"))
-    spark = items.sparkSession
-    centers = [(int(c), [float(x) for x in v]) for c, v in enumerate(model.clusterCenters())]
-    centroids = spark.createDataFrame(
-        centers, T.StructType([T.StructField("cell", T.IntegerType()),
-                               T.StructField("centroid", T.ArrayType(T.DoubleType()))]))
-    return centroids, assigned
+    centers = [(c, [float(x) for x in v]) for c, v in enumerate(model.clusterCenters())]
+    return items.sparkSession.createDataFrame(centers, "cell int, centroid array<double>"), assigned
+
 
+def centroid_matrix(centroids: DataFrame) -> np.ndarray:
+    """Centroids by cell number; there are about as many as the square root of the catalogue."""
+    return np.array([r.centroid for r in centroids.orderBy("cell").collect()])
 
-def approx_inner_product_topk(users: DataFrame, items: DataFrame, centroids: DataFrame,
-                              assignments: DataFrame, k: int = 200,
-                              candidates_per_user: int | None = None) -> DataFrame:
-    """Probe the best-scoring cells until ``candidates_per_user`` items are covered, rescore exactly.
 
-    The centroid table has one row per cell (about the square root of the
-    catalogue), so it is broadcast.
+def cells_to_probe(users: DataFrame, items: DataFrame, centroids: DataFrame, assignments: DataFrame, k: int,
+                   sample: int = RECALL_SAMPLE, recall: float = INDEX_RECALL) -> int:
+    """How many cells a user has to probe to find the share ``recall`` of the exact top ``k``.
+
+    Measured on ``sample`` users, chosen by a hash of their ids, against the whole catalogue.
+    """
+    asked = users.orderBy(F.xxhash64("user_idx"), "user_idx").limit(sample).select("user_idx", "vec").checkpoint()
+    true = inner_product_topk(asked, items, k).join(assignments, "item_idx").groupBy("user_idx", "cell").count().toPandas()
+    if true.empty:
+        return 1
+    vectors = {r.user_idx: r.vec for r in asked.collect()}
+    scores = np.array([vectors[u] for u in true["user_idx"]]) @ centroid_matrix(centroids).T
+    places = (scores >= np.take_along_axis(scores, true[["cell"]].to_numpy(), 1)).sum(axis=1)
+    return int(np.quantile(np.repeat(places, true["count"]), recall, method="higher"))
+
+
+def approx_inner_product_topk(users: DataFrame, items: DataFrame, centroids: DataFrame, assignments: DataFrame,
+                              probes: int, k: int = 200, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Top ``k`` items per user among those of the ``probes`` cells whose centroids score best, with exact scores.
+
+    Users meet the items of a cell in blocks of about ``block_rows`` vectors on
+    either side, so neither a crowded nor a popular cell ends up in one task.
     """
-    budget = candidates_per_user or 6 * k
-    sizes = assignments.groupBy("cell").agg(F.count(F.lit(1)).alias("cell_size"))
-    cells = centroids.join(sizes, "cell")
-    probe = users.select("user_idx", "vec").crossJoin(F.broadcast(cells)).select(
-        "user_idx", "cell", "cell_size", dot("vec", "centroid").alias("cscore"))
-    w = Window.partitionBy("user_idx").orderBy(F.col("cscore").desc(), F.col("cell").asc())
-    covered = probe.withColumn("_before", F.coalesce(
-        F.sum("cell_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    chosen = covered.where(F.col("_before") < budget).select("user_idx", "cell")
-    cand = chosen.join(assignments, "cell").join(items.select("item_idx", F.col("vec").alias("ivec")), "item_idx")
-    scored = cand.join(users.select("user_idx", "vec"), "user_idx").select(
-        "user_idx", "item_idx", dot("vec", "ivec").alias("score"))
-    return topk(scored, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k)
+    matrix = centroid_matrix(centroids)
+    probes = min(probes, len(matrix))
+
+    def choose(batches):
+        for batch in batches:
+            scores = np.vstack(batch["vec"].to_numpy()) @ matrix.T if len(batch) else np.zeros((0, len(matrix)))
+            best = np.argpartition(-scores, probes - 1, axis=1)[:, :probes]
+            yield batch.assign(cells=list(best.astype(np.int32)))
+
+    def blocks(n: Column) -> Column:
+        return F.ceil(n / block_rows).cast("int")
+
+    asked = users.select("user_idx", "vec").mapInPandas(choose, "user_idx int, vec array<double>, cells array<int>")
+    asked = asked.select("user_idx", "vec", F.explode("cells").alias("cell")).checkpoint()
+    # One row per cell, like the centroids.
+    sizes = F.broadcast(asked.groupBy("cell").agg(blocks(F.count(F.lit(1))).alias("user_blocks")).join(
+        assignments.groupBy("cell").agg(blocks(F.count(F.lit(1))).alias("item_blocks")), "cell"))
+
+    def dealt(rows: DataFrame, own: str, other: str, key: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(key), F.col(f"{own}_blocks")).cast("int")
+        return rows.join(sizes, "cell").select(key, "vec", "cell", block.alias(f"{own}_block"), F.explode(
+            F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"))
+
+    key = ["cell", "user_block", "item_block"]
+    left = dealt(asked, "user", "item", "user_idx")
+    right = dealt(items.join(assignments, "item_idx"), "item", "user", "item_idx")
+    local = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_local_topk(k), _LOCAL_SCHEMA)
+    return topk(local, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k)

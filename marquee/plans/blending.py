@@ -96,8 +96,8 @@ def reciprocal_rank_blend(spark: SparkSession, root: str, k: int = 200) -> DataF
 def generate_prior_candidates(spark: SparkSession, root: str, k: int = 200, out: str | None = None) -> DataFrame:
     cands = prior_candidates(retrievers(spark, root), k)
     if out:
-        pack_lists(cands, {"candidates": "item_idx", "v2_scores": "score", "v2_sources": "source"}).write.mode(
-            "overwrite").parquet(os.path.join(out, "prior_candidates"))
+        pack_lists(cands, {"candidates": "item_idx", "v2_scores": "score", "v2_sources": "source"}).write.parquet(
+            os.path.join(out, "prior_candidates"))
     return cands
 
 
@@ -112,7 +112,7 @@ def pack_candidate_lists(spark: SparkSession, root: str, out: str | None = None)
     lists = pack_lists(reciprocal_rank_blend(spark, root),
                        {"items": "item_idx", "scores": "score", "sources": "sources"})
     if out:
-        lists.write.mode("overwrite").parquet(os.path.join(out, "candidate_lists"))
+        lists.write.parquet(os.path.join(out, "candidate_lists"))
     return lists
 
 

@@ -49,7 +49,7 @@ def attach_catalog(spark: SparkSession, root: str, out: str | None = None) -> Da
     prepared = prepare(spark, root)
     dim = attach_catalog_items(prepared.items, read_table(spark, root, "movies"))
     if out:
-        dim.write.mode("overwrite").parquet(os.path.join(out, "dim_items"))
+        dim.write.parquet(os.path.join(out, "dim_items"))
     return dim
 
 

@@ -149,7 +149,7 @@ def feature_store(spark: SparkSession, root: str) -> FeatureStore:
 
 def write_feature_store(store: FeatureStore, out: str) -> None:
     for name in ("item_features", "user_features", "item_genres", "genre_priors", "genre_affinity"):
-        getattr(store, name).write.mode("overwrite").parquet(os.path.join(out, name))
+        getattr(store, name).write.parquet(os.path.join(out, name))
 
 
 # Jobs over a root folder.
@@ -170,7 +170,7 @@ def time_decay_weights(spark: SparkSession, root: str) -> DataFrame:
 def item_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = item_feature_table(time_decay(prepare(spark, root).train))
     if out:
-        table.write.mode("overwrite").parquet(os.path.join(out, "item_features"))
+        table.write.parquet(os.path.join(out, "item_features"))
     return table
 
 
@@ -181,21 +181,21 @@ def undecayed_features(spark: SparkSession, root: str) -> DataFrame:
 def item_genres(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = item_genre_rows(prepare(spark, root).items, read_table(spark, root, "movies"))
     if out:
-        table.write.mode("overwrite").parquet(os.path.join(out, "item_genres"))
+        table.write.parquet(os.path.join(out, "item_genres"))
     return table
 
 
 def genre_priors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = feature_store(spark, root).genre_priors
     if out:
-        table.write.mode("overwrite").parquet(os.path.join(out, "genre_priors"))
+        table.write.parquet(os.path.join(out, "genre_priors"))
     return table
 
 
 def genre_affinity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = feature_store(spark, root).genre_affinity
     if out:
-        table.write.mode("overwrite").parquet(os.path.join(out, "genre_affinity"))
+        table.write.parquet(os.path.join(out, "genre_affinity"))
     return table
 
 

@@ -132,9 +132,9 @@ def validate_app_events(spark: SparkSession, root: str, out: str | None = None)
     quarantined rejects are written as two tables."""
     checked = validate_events(read_table(spark, root, "app_events"))
     if out:
-        checked.where("accepted").drop("accepted", "reason").write.mode("overwrite").parquet(
+        checked.where("accepted").drop("accepted", "reason").write.parquet(
             os.path.join(out, "accepted_events"))
-        checked.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(
+        checked.where(~F.col("accepted")).drop("accepted").write.parquet(
             os.path.join(out, "rejected_events"))
     return checked.select("event_id", "accepted", "reason")
 

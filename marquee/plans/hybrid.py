@@ -178,8 +178,7 @@ def blend_retrieval_candidates(spark: SparkSession, root: str, out: str | None =
     """Blend the learned and prior lists; with ``out`` the per-user ordered lists are written there."""
     blend = learned(spark, root).normalized()
     if out:
-        pack_lists(blend, {"candidates": "item_idx", "scores": "score", "sources": "sources"}).write.mode(
-            "overwrite").parquet(out)
+        pack_lists(blend, {"candidates": "item_idx", "scores": "score", "sources": "sources"}).write.parquet(out)
     return blend
 
 
@@ -193,7 +192,7 @@ def build_pointwise_table(spark: SparkSession, root: str, out: str | None = None
     L = learned(spark, root)
     table = pointwise_rows(L, val_truth(L), session=True)
     if out:
-        table.write.mode("overwrite").parquet(out)
+        table.write.parquet(out)
     return table
 
 

@@ -109,7 +109,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str, re
     for name, df in tables.items():
         path = os.path.join(out, name)
         if not (reuse and _exists(spark, path)):
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
         paths[name] = path
     return paths
 

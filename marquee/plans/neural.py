@@ -123,7 +123,7 @@ def sequence_topk(model: SequenceModel, prepared: Prepared, k: int = 200) -> Dat
 
 
 def save_sequence_model(spark: SparkSession, model: SequenceModel, path: str) -> None:
-    recurrent.weights_frame(spark, model.weights).write.mode("overwrite").parquet(path)
+    recurrent.weights_frame(spark, model.weights).write.parquet(path)
 
 
 # Jobs over a root folder.
@@ -144,7 +144,7 @@ def export_embeddings(spark: SparkSession, root: str, out: str | None = None) ->
     table = users.select(F.lit("user").alias("kind"), F.col("user_idx").alias("idx"), "vec").unionByName(
         items.select(F.lit("item").alias("kind"), F.col("item_idx").alias("idx"), "vec"))
     if out:
-        table.write.mode("overwrite").parquet(out)
+        table.write.parquet(out)
     return table
 
 

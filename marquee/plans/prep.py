@@ -124,13 +124,13 @@ def prepare(spark: SparkSession, root: str) -> Prepared:
     return prepare_ratings(read_table(spark, root, "ratings"))
 
 
-def write_prepared(prepared: Prepared, out: str, mode: str = "overwrite") -> None:
+def write_prepared(prepared: Prepared, out: str) -> None:
     """Store the id maps, the three splits and the quarantined rows under ``out``."""
-    prepared.users.write.mode(mode).parquet(os.path.join(out, "users"))
-    prepared.items.write.mode(mode).parquet(os.path.join(out, "items"))
+    prepared.users.write.parquet(os.path.join(out, "users"))
+    prepared.items.write.parquet(os.path.join(out, "items"))
     for split in ("train", "val", "test"):
-        getattr(prepared, split).write.mode(mode).parquet(os.path.join(out, split))
-    prepared.rejected.write.mode(mode).parquet(os.path.join(out, "rejected_ratings"))
+        getattr(prepared, split).write.parquet(os.path.join(out, split))
+    prepared.rejected.write.parquet(os.path.join(out, "rejected_ratings"))
 
 
 def prepare_interactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -148,8 +148,8 @@ def dense_id_maps(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """``(kind, raw_id, idx)`` for users and items of the kept ratings."""
     prepared = prepare(spark, root)
     if out:
-        prepared.users.write.mode("overwrite").parquet(os.path.join(out, "users"))
-        prepared.items.write.mode("overwrite").parquet(os.path.join(out, "items"))
+        prepared.users.write.parquet(os.path.join(out, "users"))
+        prepared.items.write.parquet(os.path.join(out, "items"))
     return prepared.id_maps
 
 

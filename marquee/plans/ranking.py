@@ -140,11 +140,11 @@ def positive_probability(model, df: DataFrame, name: str = "ranker_score") -> Da
 
 def save_ranker(model, features: list[str], stats: dict, path: str) -> None:
     """Store the pipeline and a JSON metadata file with the locked feature order."""
-    model.write().overwrite().save(os.path.join(path, "model"))
+    model.write().save(os.path.join(path, "model"))
     meta = {"features": features, **stats}
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(path, "meta"))
+    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1).write.text(
+        os.path.join(path, "meta"))
 
 
 def load_ranker(spark: SparkSession, path: str):
@@ -186,7 +186,7 @@ def sample_training_pairs(spark: SparkSession, root: str, out: str | None = None
     r = retrievers(spark, root)
     pairs = sample_pairs(r.train, popularity_bucket_table(r.train))
     if out:
-        pairs.write.mode("overwrite").parquet(os.path.join(out, "training_pairs"))
+        pairs.write.parquet(os.path.join(out, "training_pairs"))
     return pairs
 
 

@@ -14,11 +14,12 @@ from marquee.operators.candidates import (
 from marquee.operators.joins import broadcast_if_small
 from marquee.operators.topk import topk
 from marquee.operators.vectors import (
-    approx_inner_product_topk as approx_topk, build_ivf_index, inner_product_topk as exact_topk,
+    approx_inner_product_topk as approx_topk, build_ivf_index, cells_to_probe, inner_product_topk as exact_topk,
 )
 from marquee.plans.features import FEATURES_CTE, build_feature_store
 from marquee.plans.prep import prepare
 from marquee.session import checkpoint_dir
+from marquee.sources.eventlog import write_once
 from marquee.sources.tables import read_stored, read_table
 
 NEIGHBORS_K = 100
@@ -103,7 +104,7 @@ def exclude_seen_items(spark: SparkSession, root: str, k: int = 200) -> DataFram
 def item_neighbors(spark: SparkSession, root: str, k: int = NEIGHBORS_K, out: str | None = None) -> DataFrame:
     table = item_neighbor_table(prepare(spark, root).train, k)
     if out:
-        table.write.mode("overwrite").parquet(os.path.join(out, "item_neighbors"))
+        table.write.parquet(os.path.join(out, "item_neighbors"))
     return table
 
 
@@ -127,16 +128,25 @@ def approx_inner_product_topk(spark: SparkSession, root: str, k: int = 200,
                               index_path: str | None = None) -> DataFrame:
     """Retrieval through a stored item index; the index is built once per ``index_path``."""
     users, items = embedding_vectors(spark, root)
-    path = index_path or os.path.join(checkpoint_dir(spark), f"ivf-index-{uuid.uuid4().hex}")
-    centroids_path, cells_path = os.path.join(path, "centroids"), os.path.join(path, "cells")
-    centroids, cells = read_stored(spark, centroids_path), read_stored(spark, cells_path)
-    if centroids is None or cells is None:
+    return indexed_topk(users, items, k, index_path or os.path.join(checkpoint_dir(spark), f"ivf-index-{uuid.uuid4().hex}"))
+
+
+def indexed_topk(users: DataFrame, items: DataFrame, k: int, index_path: str) -> DataFrame:
+    """Top ``k`` items per user through the index at ``index_path``, which is built if there is none.
+
+    The index has a row per cell (``cell, centroid, probes``) and a row per item (``cell, item_idx``).
+    """
+    spark = users.sparkSession
+    if read_stored(spark, index_path) is None:
         centroids, cells = build_ivf_index(items)
-        centroids.write.mode("overwrite").parquet(centroids_path)
-        cells.write.mode("overwrite").parquet(cells_path)
-        centroids = spark.read.parquet(centroids_path)
-        cells = spark.read.parquet(cells_path)
-    return approx_topk(users, items, centroids, cells, k)
+        cells = cells.checkpoint()
+        probes = cells_to_probe(users, items, centroids, cells, k)
+        write_once(centroids.withColumn("probes", F.lit(probes)).unionByName(cells, allowMissingColumns=True).write,
+                   index_path)
+    index = spark.read.parquet(index_path)
+    centroids = index.where("item_idx is null")
+    probes = centroids.agg(F.max("probes")).first()[0]
+    return approx_topk(users, items, centroids, index.where("item_idx is not null").select("item_idx", "cell"), probes, k)
 
 
 RETRIEVAL_CTE = FEATURES_CTE + """,

@@ -144,7 +144,7 @@ def active_universe(spark: SparkSession, root: str, users: int = 50000, items: i
 def session_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = session_table(spark, root)[3]
     if out:
-        table.write.mode("overwrite").parquet(os.path.join(out, "session_features"))
+        table.write.parquet(os.path.join(out, "session_features"))
     return table
 
 

@@ -4,7 +4,7 @@ The per-(user, movie) v4 state is a streaming aggregate in update mode: the
 state store holds each key's running aggregate, so repeated deliveries and
 events that are late in ``ts`` change nothing (order is by arrival,
 ``event_seq``) and no watermark ever drops feedback.  Each micro-batch
-appends the keys it changed to a state log, one sealed folder per batch id,
+appends the keys it changed to a state log, one folder per batch id,
 so a batch replayed after a restart is not stored twice.  The current state
 is the newest version of each key.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.feedback import any_event, latest_is
 from marquee.session import checkpoint_dir
-from marquee.sources.eventlog import _fs_exists, stream_source
+from marquee.sources.eventlog import stream_source, write_once
 from marquee.sources.tables import SCHEMAS, table_path
 
 STATE_COLUMNS = ["userId", "movieId", "liked", "watch_later", "watched", "skipped"]
@@ -39,10 +39,7 @@ def v4_state_aggregate(events: DataFrame) -> DataFrame:
 
 def _append_versions(state_log: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{state_log.rstrip('/')}/batch={batch_id}"
-        if _fs_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(target)
+        write_once(batch.select(*STATE_COLUMNS).write, f"{state_log.rstrip('/')}/batch={batch_id}")
     return write
 
 

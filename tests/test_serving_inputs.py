@@ -4,6 +4,7 @@ from marquee.operators import slates as sl
 from marquee.plans.neural import two_tower_candidates
 from marquee.plans.posters import refresh_poster_cache
 from marquee.plans.prep import prepare
+from marquee.sources.eventlog import write_once
 
 
 def test_a_second_poster_run_keeps_older_entries(spark, tmp_path):
@@ -17,7 +18,16 @@ def test_a_second_poster_run_keeps_older_entries(spark, tmp_path):
         cache = refresh_poster_cache(spark, root, "i:", out=str(tmp_path / "out"))
     assert {r.cache_key: r.url for r in cache.collect()} == {"1": "i:/new", "2": "i:/two", "3": None}
     stored = spark.read.parquet(str(tmp_path / "out" / "poster_cache"))
-    assert sorted(stored.collect(), key=str) == sorted(cache.collect(), key=str)
+    assert sorted(stored.where("version = 2").drop("version").collect(), key=str) == sorted(cache.collect(), key=str)
+    assert {r.cache_key: r.url for r in stored.where("version = 1").collect()} == {"1": "i:/old", "2": "i:/two"}
+
+
+def test_a_folder_is_written_once_and_never_replaced(spark, tmp_path):
+    target = str(tmp_path / "batch=1")
+    assert write_once(spark.range(3).write, target)
+    assert not write_once(spark.range(5).write, target)
+    spark.range(7).write.parquet(str(tmp_path / ".batch=2.stopped"))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 def test_equal_mmr_values_go_to_the_earlier_rank(spark):

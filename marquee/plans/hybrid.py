@@ -4,8 +4,8 @@ The learned sources are the two-tower list (``two_tower_ann``), the
 recurrent model's list (``sequence_gru``) and the priority-merged prior list
 (``v2_prior``).  They are blended per user, labelled against holdout truth,
 joined to the feature tables and session features, scored by the boosted-tree
-ranker and shaped into slates.  Each model and list is computed once per job
-and checkpointed, so the stages built on it never refit or recompute it.
+ranker and shaped into slates.  Each model and list is made once and
+stored; jobs that are given the same ``models`` folder share them.
 """
 
 from __future__ import annotations
@@ -33,12 +33,13 @@ from marquee.plans.models import implicit_als
 from marquee.plans.posters import merge_fetches, resolve_rows
 from marquee.plans.ranking import (
     FAST_TREES, ITEM4, PRESETS, USER4, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
-    positive_probability, sample_pairs, save_ranker,
+    positive_probability, ranker_exists, sample_pairs, save_ranker,
 )
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
 from marquee.plans.slates import to_index
 from marquee.session import checkpoint_dir
-from marquee.sources.tables import read_optional, table_path
+from marquee.sources.eventlog import write_once
+from marquee.sources.tables import read_optional, read_stored, table_path
 from marquee.streaming.slate_refresh import run_slate_refresh, served_slates
 
 # Blend weights of the learned sources, in tag order.
@@ -50,27 +51,42 @@ SESSION_FEATURES = ["short_term_boost", "sess_hot", "sess_warm", "sess_cold"]
 
 @dataclass
 class Learned:
-    """Deterministic retrievers plus the two learned ones, each fitted once."""
+    """The learned candidate lists, their blend and the fitted ranker, each made once and stored in ``folder``.
 
-    r: Retrievers
-    _cache: dict = field(default_factory=dict)
+    What ``folder`` holds already is read from there, so slates can be served
+    day by day without a fit.  A folder belongs to one state of the tables:
+    take a new one to learn from new ratings.
+    """
 
-    def _once(self, key, build):
-        if key not in self._cache:
-            self._cache[key] = build()
-        return self._cache[key]
+    r: Retrievers
+    folder: str
+    _models: dict = field(default_factory=dict)
+
+    def _stored(self, name: str, build) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        spark = self.r.train.sparkSession
+        found = read_stored(spark, path)
+        if found is None:
+            write_once(build().write, path)
+            found = spark.read.parquet(path)
+        return found
+
+    def _model(self, name: str, fit):
+        if name not in self._models:
+            self._models[name] = fit(self.r.prepared)
+        return self._models[name]
 
     def two_tower(self, k: int = 200) -> DataFrame:
-        model = self._once("tt_model", lambda: neural.fit_two_tower_model(self.r.prepared))
         seen = self.r.train.select("user_idx", "item_idx")
-        return self._once(("tt", k), lambda: neural.two_tower_topk(model, seen, k).checkpoint(eager=True))
+        return self._stored(f"two_tower_{k}", lambda: neural.two_tower_topk(
+            self._model("two_tower", neural.fit_two_tower_model), seen, k))
 
     def sequence(self, k: int = 200) -> DataFrame:
-        model = self._once("seq_model", lambda: neural.fit_sequence(self.r.prepared))
-        return self._once(("seq", k), lambda: neural.sequence_topk(model, self.r.prepared, k).checkpoint(eager=True))
+        return self._stored(f"sequence_{k}", lambda: neural.sequence_topk(
+            self._model("sequence", neural.fit_sequence), self.r.prepared, k))
 
     def prior(self, k: int = 200) -> DataFrame:
-        return self._once(("prior", k), lambda: prior_candidates(self.r, k).checkpoint(eager=True))
+        return self._stored(f"prior_{k}", lambda: prior_candidates(self.r, k))
 
     def sources(self, k: int = 200, scored_prior: bool = False):
         prior = self.prior(k)
@@ -80,19 +96,33 @@ class Learned:
         return [(name, w, lists[name]) for name, w in BLEND_WEIGHTS]
 
     def normalized(self, k: int = 200) -> DataFrame:
-        return self._once(("norm", k), lambda: weighted_normalized(
-            self.sources(k), k, users=self.two_tower(k)).checkpoint(eager=True))
+        return self._stored(f"blend_{k}", lambda: weighted_normalized(self.sources(k), k, users=self.two_tower(k)))
 
     def session(self) -> DataFrame:
         def build():
             p = self.r.prepared
             catalog = attach_catalog_items(p.items, self.r.movies)
-            return session_feature_rows(holdout_sequence_rows(p.train, p.val), catalog).checkpoint(eager=True)
-        return self._once("session", build)
+            return session_feature_rows(holdout_sequence_rows(p.train, p.val), catalog)
+        return self._stored("session", build)
+
+    def pointwise(self) -> DataFrame:
+        """The session-aware ranking table, labelled with the validation split."""
+        return self._stored("pointwise", lambda: pointwise_rows(self, val_truth(self), session=True))
 
+    def ranker(self, trees: int | None = FAST_TREES, preset: str = "v4_val"):
+        """The ranker fitted on :meth:`pointwise` without a fifth of the users, its metadata, and where it is stored."""
+        spark = self.r.train.sparkSession
+        path = f"{self.folder}/ranker_{preset}_{trees or PRESETS[preset]['trees']}"
+        if not ranker_exists(spark, path):
+            fitted, held_out = split_by_user(self.pointwise())
+            model, features = fit_preset(fitted, preset, trees)
+            save_ranker(model, features, fit_stats(fitted, held_out, model, features), path)
+        return *load_ranker(spark, path), path
 
-def learned(spark: SparkSession, root: str) -> Learned:
-    return Learned(retrievers(spark, root))
+
+def learned(spark: SparkSession, root: str, models: str | None = None) -> Learned:
+    """Learned lists for the tables under ``root``, stored in the folder ``models`` or else beside the checkpoints."""
+    return Learned(retrievers(spark, root), models or f"{checkpoint_dir(spark)}/learned-{uuid.uuid4().hex}")
 
 
 def val_truth(L: Learned) -> DataFrame:
@@ -145,9 +175,7 @@ def fit_preset(table: DataFrame, preset: str, trees: int | None = FAST_TREES):
 
 def ranked_session_slate(L: Learned, k: int = 20, trees: int | None = FAST_TREES) -> DataFrame:
     """Ranker scores over the val-labelled table, session boost, best ``k`` per user."""
-    table = pointwise_rows(L, val_truth(L), session=True).checkpoint(eager=True)
-    model, _ = fit_preset(table, "v4_val", trees)
-    scored = positive_probability(model, table).withColumn("score", F.col("ranker_score"))
+    scored = positive_probability(L.ranker(trees)[0], L.pointwise()).withColumn("score", F.col("ranker_score"))
     boosted = sl.session_boost(scored)
     return topk(boosted.drop("rank"), ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k)
 
@@ -190,42 +218,33 @@ def pointwise_v3(spark: SparkSession, root: str) -> DataFrame:
 def build_pointwise_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The sixteen session-aware features per labelled blended candidate (val truth)."""
     L = learned(spark, root)
-    table = pointwise_rows(L, val_truth(L), session=True)
+    table = L.pointwise()
     if out:
         table.write.parquet(out)
     return table
 
 
-def train_pointwise_ranker(spark: SparkSession, root: str, preset: str = "v4_val", path: str | None = None,
-                           trees: int | None = FAST_TREES) -> DataFrame:
+def train_pointwise_ranker(spark: SparkSession, root: str, preset: str = "v4_val", trees: int | None = FAST_TREES,
+                           models: str | None = None) -> DataFrame:
     """Fit the ranker on the labelled pointwise table and store it; returns its metadata row."""
-    L = learned(spark, root)
-    table = pointwise_rows(L, val_truth(L), session=True).checkpoint(eager=True)
-    fitted, held_out = split_by_user(table)
-    model, features = fit_preset(fitted, preset, trees)
-    stats = fit_stats(fitted, held_out, model, features)
-    target = path or os.path.join(checkpoint_dir(spark), f"ranker-{uuid.uuid4().hex}")
-    save_ranker(model, features, stats, target)
-    return spark.createDataFrame([(preset, target, ",".join(features), stats["auc"], stats["rows"],
-                                   stats["positive_rate"], stats["seed"])],
+    _, meta, path = learned(spark, root, models).ranker(trees, preset)
+    return spark.createDataFrame([(preset, path, ",".join(meta["features"]), meta["auc"], meta["rows"],
+                                   meta["positive_rate"], meta["seed"])],
                                  "preset string, path string, features string, auc double, rows long, "
                                  "positive_rate double, seed int")
 
 
-def rank_candidates(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def rank_candidates(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
     """Positive-class probability in the locked V4 feature order; best ``k`` per user."""
-    L = learned(spark, root)
-    table = pointwise_rows(L, val_truth(L), session=True).checkpoint(eager=True)
-    model, _ = fit_preset(table, "v4_val")
-    scored = positive_probability(model, table)
+    L = learned(spark, root, models)
+    scored = positive_probability(L.ranker()[0], L.pointwise())
     return topk(scored.drop("rank"), ["user_idx"], [F.col("ranker_score").desc(), F.col("item_idx").asc()], k).select(
         "user_idx", "item_idx", "rank", "ranker_score")
 
 
 def save_ranker_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Store a fitted ranker with its metadata, load it back and compare its scores."""
-    L = learned(spark, root)
-    table = pointwise_rows(L, val_truth(L), session=True).checkpoint(eager=True)
+    table = learned(spark, root).pointwise()
     fitted, held_out = split_by_user(table)
     model, features = fit_preset(fitted, "v4_val")
     stats = fit_stats(fitted, held_out, model, features)
@@ -242,33 +261,34 @@ def save_ranker_round_trip(spark: SparkSession, root: str, path: str | None = No
         "same_feature_order boolean, max_score_diff double")
 
 
-def session_boost(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    L = learned(spark, root)
+def session_boost(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
+    L = learned(spark, root, models)
     return ranked_session_slate(L, k).select("user_idx", "item_idx", "rank", "ranker_score", "score", "has_seq",
                                               "session_recency_bucket")
 
 
-def explain_slate(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    L = learned(spark, root)
+def explain_slate(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
+    L = learned(spark, root, models)
     return explained(L, ranked_session_slate(L, k)).select(
         "user_idx", "item_idx", "rank", "score", "has_tt", "has_seq", "has_v2", "reason", "bucket")
 
 
-def round_robin_buckets(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    L = learned(spark, root)
+def round_robin_buckets(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
+    L = learned(spark, root, models)
     slate = explained(L, ranked_session_slate(L, k))
     return sl.round_robin(slate, k).select("user_idx", "item_idx", "rank", "score", "bucket", "reason")
 
 
-def slate_sections(spark: SparkSession, root: str, k: int = 20, by: str = "bucket") -> DataFrame:
-    L = learned(spark, root)
+def slate_sections(spark: SparkSession, root: str, k: int = 20, by: str = "bucket",
+                   models: str | None = None) -> DataFrame:
+    L = learned(spark, root, models)
     slate = sl.round_robin(explained(L, ranked_session_slate(L, k)), k)
     return sl.sections(slate, by).select("user_idx", "section", "section_rank", "item_idx", "rank", "reason")
 
 
-def serve_session_slates(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def serve_session_slates(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
     """Ranker scores, session boost, reasons, posters, feedback filter, bucket interleaving and sections."""
-    L = learned(spark, root)
+    L = learned(spark, root, models)
     p = L.r.prepared
     slate = explained(L, ranked_session_slate(L, 200))
     state = to_index(fb.state_v4(v4_events(feedback_events(spark, root))), p)
@@ -303,9 +323,9 @@ def serve_hybrid_slates(spark: SparkSession, root: str, k: int = 10, max_k: int
         "user_idx", "rank", "item_idx", "movieId", "title", "ranker_score", "blend_score", "sources", "reasons")
 
 
-def serve_feedback_slates(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def serve_feedback_slates(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
     """Blended candidates reranked by position and the latest v3 feedback, with titles and reasons."""
-    L = learned(spark, root)
+    L = learned(spark, root, models)
     p = L.r.prepared
     blend = source_flags(L.normalized())
     state = to_index(fb.state_v3(v3_events(feedback_events(spark, root))), p)
@@ -334,9 +354,10 @@ def train_and_evaluate_strict(spark: SparkSession, root: str, ks=(10, 20, 50, 10
         metrics.mean_metrics(blend_users.withColumn("model", F.lit("blend")), ("model", "k")))
 
 
-def stream_slate_refresh(spark: SparkSession, root: str, k: int = 20, work: str | None = None) -> DataFrame:
+def stream_slate_refresh(spark: SparkSession, root: str, k: int = 20, work: str | None = None,
+                         models: str | None = None) -> DataFrame:
     """Stream the feedback log, refreshing the slates of the users each micro-batch touches."""
-    L = learned(spark, root)
+    L = learned(spark, root, models)
     p = L.r.prepared
     slate = explained(L, ranked_session_slate(L, 200)).select(
         "user_idx", "item_idx", "rank", "score", "bucket", "reason").checkpoint(eager=True)

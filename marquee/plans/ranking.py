@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from marquee.operators.topk import topk
 from marquee.plans.blending import Retrievers, prior_candidates, retrievers
 from marquee.plans.evaluation import EVAL_CTE
 from marquee.plans.features import genre_affinity_v1_table, popularity_bucket_table
+from marquee.sources.eventlog import write_once
+from marquee.sources.tables import read_stored
 
 USER4 = ["user_interactions", "user_conf_sum", "user_conf_decay_sum", "user_days_since_last"]
 ITEM4 = ["item_interactions", "item_conf_sum", "item_conf_decay_sum", "item_days_since_last"]
@@ -140,19 +143,24 @@ def positive_probability(model, df: DataFrame, name: str = "ranker_score") -> Da
 
 def save_ranker(model, features: list[str], stats: dict, path: str) -> None:
     """Store the pipeline and a JSON metadata file with the locked feature order."""
-    model.write().save(os.path.join(path, "model"))
-    meta = {"features": features, **stats}
+    folder = f"model-{uuid.uuid4().hex}"
+    model.write().save(os.path.join(path, folder))
+    meta = {"features": features, "folder": folder, **stats}
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1).write.text(
-        os.path.join(path, "meta"))
+    meta_row = spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1)
+    write_once(meta_row.write, os.path.join(path, "meta"), "text")
+
+
+def ranker_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a ranker was stored completely at ``path``; its metadata is written last."""
+    return read_stored(spark, os.path.join(path, "meta"), "text") is not None
 
 
 def load_ranker(spark: SparkSession, path: str):
     from pyspark.ml import PipelineModel
 
-    model = PipelineModel.load(os.path.join(path, "model"))
     meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
-    return model, meta
+    return PipelineModel.load(os.path.join(path, meta["folder"])), meta
 
 
 def fit_stats(fitted: DataFrame, held_out: DataFrame, model, features: list[str], seed: int = 42) -> dict:

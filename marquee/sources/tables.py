@@ -108,10 +108,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name], name)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored Parquet table, or None when there is nothing at ``path``; any other failure is raised."""
+def read_stored(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """A stored table, or None when there is nothing at ``path``; any other failure is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(kind).load(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.topk import global_topk, topk
@@ -41,6 +41,15 @@ def exclude_seen(cands: DataFrame, seen: DataFrame, order: list | None = None) -
     return topk(kept, ["user_idx"], order or [F.col("_old_rank").asc()], None).drop("_old_rank")
 
 
+def exclude_seen_or_all(cands: DataFrame, seen: DataFrame) -> DataFrame:
+    """Like :func:`exclude_seen`, but a user who saw every candidate keeps them all, with ``fallback`` true."""
+    marked = cands.join(seen.select("user_idx", "item_idx").distinct().withColumn("_seen", F.lit(True)),
+                        ["user_idx", "item_idx"], "left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
+    marked = marked.withColumn("fallback", F.min("_seen").over(Window.partitionBy("user_idx")))
+    kept = marked.where(F.col("fallback") | ~F.col("_seen")).withColumnRenamed("rank", "_old_rank")
+    return topk(kept, ["user_idx"], [F.col("_old_rank").asc()], None).drop("_old_rank", "_seen")
+
+
 def exclude_seen_backfill(cands: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Unseen candidates first, then seen ones, each in old rank order, first ``k``."""
     flagged = cands.join(

@@ -58,8 +58,8 @@ class Retrievers:
             self.train, self.store.item_genres, self.store.genre_priors, k=k))
 
 
-def retrievers(spark: SparkSession, root: str) -> Retrievers:
-    prepared = prepare(spark, root)
+def retrievers(spark: SparkSession, root: str, ratings: str = "ratings") -> Retrievers:
+    prepared = prepare(spark, root, ratings)
     movies = read_table(spark, root, "movies")
     store = build_feature_store(prepared.train, prepared.items, movies)
     return Retrievers(prepared, store, movies)

@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import parse_decimal_long
 from marquee.operators import feedback as fb
 from marquee.operators.topk import topk
+from marquee.plans.prep import rating_rejection
 from marquee.session import checkpoint_dir
 from marquee.sources.applogs import parse_log_lines
 from marquee.sources.eventlog import append_events, read_events
@@ -139,6 +141,35 @@ def validate_app_events(spark: SparkSession, root: str, out: str | None = None)
     return checked.select("event_id", "accepted", "reason")
 
 
+def merge_event_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The rating history with ratings given in the app: the latest of a user and movie wins, then the higher one.
+
+    Stores ``merged_ratings`` and, with a reason each, ``rejected_event_ratings``
+    in ``out`` or a new folder beside the checkpoints, and returns the stored table.
+    """
+    events = validate_events(read_table(spark, root, "app_events")).where(
+        F.col("accepted") & (F.col("interaction_type") == "rating"))
+    given = events.select(
+        parse_decimal_long("user_id").alias("userId"), parse_decimal_long("item_id").alias("movieId"),
+        F.col("rating_value").alias("rating"), F.col("ts_unix").alias("timestamp"), F.lit("app_events").alias("source"),
+        "event_id", "user_id", "item_id")
+    reason = F.when(F.col("userId").isNull(), "bad_user_id").when(F.col("movieId").isNull(), "bad_item_id").otherwise(
+        rating_rejection())
+    given = given.withColumn("reason", reason)
+    history = read_table(spark, root, "ratings").where(
+        F.col("userId").isNotNull() & F.col("movieId").isNotNull() & rating_rejection().isNull())
+    columns = ["userId", "movieId", "rating", "timestamp", "source"]
+    rows = history.withColumn("source", F.lit("ratings")).select(columns).union(given.where("reason is null").select(columns))
+    # On a full tie the history wins, as its name is the greater one.
+    best = rows.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating", "source")).alias("best"))
+    folder = out or os.path.join(checkpoint_dir(spark), f"ratings-{uuid.uuid4().hex}")
+    given.where("reason is not null").select("event_id", "user_id", "item_id", "rating", "timestamp", "reason").write.parquet(
+        os.path.join(folder, "rejected_event_ratings"))
+    merged = os.path.join(folder, "merged_ratings")
+    best.select("userId", "movieId", "best.rating", "best.timestamp", "best.source").write.parquet(merged)
+    return spark.read.parquet(merged)
+
+
 def append_feedback_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Append the feedback table to a JSON-lines event folder and read the folder back."""
     target = folder or os.path.join(checkpoint_dir(spark), f"feedback-log-{uuid.uuid4().hex}")
@@ -146,6 +177,22 @@ def append_feedback_events(spark: SparkSession, root: str, folder: str | None =
     return read_events(spark, target, SCHEMAS["feedback_events"])
 
 
+MERGE_EVENT_RATINGS_SQL = """
+WITH given AS (
+    SELECT trim(user_id, ' ') AS u, trim(item_id, ' ') AS i, rating_value AS rating, ts_unix AS "timestamp" FROM app_events
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts_unix IS NOT NULL AND interaction_type = 'rating'
+      AND coalesce(device, 'tv') IN ('tv', 'mobile', 'web', 'tablet', 'other')
+),
+rows AS (
+    SELECT userId, movieId, rating, "timestamp", 'ratings' AS source FROM ratings
+    UNION ALL
+    SELECT TRY_CAST(u AS BIGINT), TRY_CAST(i AS BIGINT), rating, "timestamp", 'app_events' FROM given
+    WHERE regexp_full_match(u, '[0-9]+') AND regexp_full_match(i, '[0-9]+')
+)
+SELECT userId, movieId, rating, "timestamp", source FROM rows
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)
+QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY "timestamp" DESC NULLS LAST, rating DESC, source DESC) = 1"""
+
 FEEDBACK_V3_SQL = """
 WITH e AS (SELECT userId, movieId, lower(trim(event)) AS event, ts, event_seq FROM feedback_events
            WHERE app_version = 'v3' AND movieId IS NOT NULL),

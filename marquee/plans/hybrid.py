@@ -120,9 +120,9 @@ class Learned:
         return *load_ranker(spark, path), path
 
 
-def learned(spark: SparkSession, root: str, models: str | None = None) -> Learned:
+def learned(spark: SparkSession, root: str, models: str | None = None, ratings: str = "ratings") -> Learned:
     """Learned lists for the tables under ``root``, stored in the folder ``models`` or else beside the checkpoints."""
-    return Learned(retrievers(spark, root), models or f"{checkpoint_dir(spark)}/learned-{uuid.uuid4().hex}")
+    return Learned(retrievers(spark, root, ratings), models or f"{checkpoint_dir(spark)}/learned-{uuid.uuid4().hex}")
 
 
 def val_truth(L: Learned) -> DataFrame:

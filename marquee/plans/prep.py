@@ -119,9 +119,9 @@ def prepare_ratings(ratings: DataFrame) -> Prepared:
     return Prepared(interactions, users, items, id_maps, rejected)
 
 
-def prepare(spark: SparkSession, root: str) -> Prepared:
-    """Prepare the ``ratings`` table stored under ``root``."""
-    return prepare_ratings(read_table(spark, root, "ratings"))
+def prepare(spark: SparkSession, root: str, ratings: str = "ratings") -> Prepared:
+    """Prepare the rating table of that name stored under ``root``."""
+    return prepare_ratings(read_table(spark, root, ratings))
 
 
 def write_prepared(prepared: Prepared, out: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.candidates import (
-    cooccurrence, exclude_seen, neighbor_scores, popular_list, same_list_for_all,
+    cooccurrence, exclude_seen, exclude_seen_or_all, neighbor_scores, popular_list, same_list_for_all,
 )
 from marquee.operators.joins import broadcast_if_small
 from marquee.operators.topk import topk
@@ -101,6 +101,13 @@ def exclude_seen_items(spark: SparkSession, root: str, k: int = 200) -> DataFram
     return exclude_seen(popular_candidates(train, k), train).select("user_idx", "item_idx", "rank", "score")
 
 
+def seen_filter_with_fallback(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Unseen items of the popular shortlist; users who saw all of it get it whole."""
+    train = prepare(spark, root).train
+    return exclude_seen_or_all(popular_candidates(train, k), train).select(
+        "user_idx", "item_idx", "rank", "score", "fallback")
+
+
 def item_neighbors(spark: SparkSession, root: str, k: int = NEIGHBORS_K, out: str | None = None) -> DataFrame:
     table = item_neighbor_table(prepare(spark, root).train, k)
     if out:
@@ -212,6 +219,14 @@ SELECT user_idx, item_idx,
        CAST(row_number() OVER (PARTITION BY user_idx ORDER BY rank) AS INTEGER) AS rank, score
 FROM popular_200 p WHERE NOT EXISTS (
     SELECT 1 FROM train t WHERE t.user_idx = p.user_idx AND t.item_idx = p.item_idx)"""
+SEEN_FILTER_WITH_FALLBACK_SQL = "WITH " + RETRIEVAL_CTE + """,
+short AS (
+    SELECT p.*, EXISTS (SELECT 1 FROM train t WHERE t.user_idx = p.user_idx AND t.item_idx = p.item_idx) AS seen
+    FROM popular_200 p WHERE p.rank <= 10
+),
+marked AS (SELECT *, bool_and(seen) OVER (PARTITION BY user_idx) AS fallback FROM short)
+SELECT user_idx, item_idx, CAST(row_number() OVER (PARTITION BY user_idx ORDER BY rank) AS INTEGER) AS rank, score, fallback
+FROM marked WHERE fallback OR NOT seen"""
 ITEM_NEIGHBORS_SQL = "WITH " + RETRIEVAL_CTE + "SELECT * FROM item_neighbors"
 ITEM_KNN_CANDIDATES_SQL = "WITH " + RETRIEVAL_CTE + "SELECT * FROM item_knn"
 GENRE_CANDIDATES_SQL = "WITH " + RETRIEVAL_CTE + "SELECT * FROM genre_candidates"

@@ -80,6 +80,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# A second rating history with its own feedback, kept for measuring retrieval quality.
+SCHEMAS |= {"taste_ratings": SCHEMAS["ratings"], "taste_feedback_events": SCHEMAS["feedback_events"],
+            "taste_log_lines": SCHEMAS["app_log_lines"]}
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that a job requires."""

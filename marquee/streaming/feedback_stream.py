@@ -12,16 +12,20 @@ is the newest version of each key.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import feedback as fb
 from marquee.operators.feedback import any_event, latest_is
 from marquee.session import checkpoint_dir
 from marquee.sources.eventlog import stream_source, write_once
 from marquee.sources.tables import SCHEMAS, table_path
 
 STATE_COLUMNS = ["userId", "movieId", "liked", "watch_later", "watched", "skipped"]
+NEWEST_COLUMNS = ["app_version", "userId", "movieId", "event", "event_seq", "newest"]
+PROFILE_EVENTS = sorted({*fb.V3_EVENTS, *fb.V4_EVENTS, "remove_start"})
 
 
 def v4_state_aggregate(events: DataFrame) -> DataFrame:
@@ -37,13 +41,26 @@ def v4_state_aggregate(events: DataFrame) -> DataFrame:
     )
 
 
-def _append_versions(state_log: str):
+def _append_versions(state_log: str, columns: list[str] = STATE_COLUMNS):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.select(*STATE_COLUMNS).write, f"{state_log.rstrip('/')}/batch={batch_id}")
+        write_once(batch.select(*columns).write, f"{state_log.rstrip('/')}/batch={batch_id}")
     return write
 
 
-def run_state_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
+def newest_events(events: DataFrame) -> DataFrame:
+    """The newest event of each name per key, by arrival and by time.
+
+    All feedback rules look only at the newest event of each name, so folding
+    these rows gives the state of the whole log.  Being maxima, they don't
+    depend on the order in which events arrive.
+    """
+    named = events.withColumn("event", fb.normalise_event()).where(F.col("event").isin(PROFILE_EVENTS))
+    return named.groupBy("app_version", "userId", "movieId", "event").agg(
+        F.max("event_seq").alias("event_seq"), F.max(F.struct("ts", "event_seq")).alias("newest"))
+
+
+def run_state_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                     aggregate=v4_state_aggregate, columns: list[str] = STATE_COLUMNS):
     """Process every file that has arrived under ``source`` and stop (availableNow).
 
     ``source`` is a folder that Parquet files of the feedback log arrive in, or
@@ -60,9 +77,9 @@ def run_state_stream(spark: SparkSession, source: str, work: str, max_files_per_
         reader = reader.option("pathGlobFilter", only)
     events = reader.parquet(folder)
     query = (
-        v4_state_aggregate(events).writeStream.outputMode("update")
+        aggregate(events).writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .foreachBatch(_append_versions(os.path.join(work, "state_log")))
+        .foreachBatch(_append_versions(os.path.join(work, "state_log"), columns))
         .trigger(availableNow=True)
         .start()
     )
@@ -81,8 +98,24 @@ def current_state(spark: SparkSession, work: str) -> DataFrame:
 
 def stream_feedback_state(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Run the state stream over the stored feedback log and return the resulting state."""
-    import uuid
-
     work = work or os.path.join(checkpoint_dir(spark), f"feedback-stream-{uuid.uuid4().hex}")
     run_state_stream(spark, table_path(root, "feedback_events"), work)
     return current_state(spark, work)
+
+
+def current_profiles(spark: SparkSession, work: str) -> DataFrame:
+    """State under the v3 and the resettable rules, with ``rules`` naming them; keys with a true flag only."""
+    log = spark.read.parquet(os.path.join(work, "state_log")).groupBy("app_version", "userId", "movieId", "event").agg(
+        F.max("event_seq").alias("event_seq"), F.max("newest").alias("newest"))
+    v3 = log.where((F.col("app_version") == "v3") & F.col("movieId").isNotNull()).select(
+        "userId", "movieId", "event", "newest.*")
+    flags = ["userId", "movieId", "liked", "watched", "watch_later", "started"]
+    return fb.state_v3(v3).withColumn("watch_later", F.lit(False)).select(F.lit("v3").alias("rules"), *flags).union(
+        fb.state_resettable(log).select(F.lit("resettable").alias("rules"), *flags))
+
+
+def stream_feedback_profiles(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the stored feedback log and return the state under both sets of rules; ``work`` resumes a stopped run."""
+    work = work or os.path.join(checkpoint_dir(spark), f"feedback-profiles-{uuid.uuid4().hex}")
+    run_state_stream(spark, table_path(root, "feedback_events"), work, aggregate=newest_events, columns=NEWEST_COLUMNS)
+    return current_profiles(spark, work)

@@ -37,6 +37,8 @@ CASES = [
     (slates.positional_rerank, slates.POSITIONAL_RERANK_SQL),
     (slates.reason_tags, slates.REASON_TAGS_SQL),
     (ingest.ingest_raw_tables, ingest.ENRICHED_RATINGS_SQL),
+    (retrieval.seen_filter_with_fallback, retrieval.SEEN_FILTER_WITH_FALLBACK_SQL),
+    (feedback.merge_event_ratings, feedback.MERGE_EVENT_RATINGS_SQL),
     (ranking.pair_features_v2, ranking.PAIR_FEATURES_V2_SQL),
     (feedback_stream.stream_feedback_state, feedback.FEEDBACK_V4_SQL),
 ]
@@ -56,6 +58,8 @@ ODD = [
     (feedback.watch_state, feedback.WATCH_STATE_SQL),
     (posters.resolve_poster_urls, posters.RESOLVE_POSTER_URLS_SQL),
     (ingest.ingest_raw_tables, ingest.ENRICHED_RATINGS_SQL),
+    (retrieval.seen_filter_with_fallback, retrieval.SEEN_FILTER_WITH_FALLBACK_SQL),
+    (feedback.merge_event_ratings, feedback.MERGE_EVENT_RATINGS_SQL),
     (feedback_stream.stream_feedback_state, feedback.FEEDBACK_V4_SQL),
 ]
 

@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 
 from marquee.operators import feedback as fb
 from marquee.operators import slates as sl
 from marquee.sources.tables import SCHEMAS
+from marquee.streaming.feedback_stream import NEWEST_COLUMNS, current_profiles, newest_events, run_state_stream
 from marquee.streaming.slate_refresh import SLATE_COLUMNS, run_slate_refresh, served_slates
 
 
@@ -41,3 +44,17 @@ def test_slate_refresh_matches_batch_after_restart(spark, tmp_path):
     key = ["user_idx", "rank"]
     assert got.sort_values(key).reset_index(drop=True).equals(expected.sort_values(key).reset_index(drop=True))
     assert set(got[got.user_idx == 0].item_idx) == {0, 2, 3, 4}  # the like was removed, the watched item dropped
+
+
+def test_profiles_do_not_depend_on_arrival_order_or_restarts(spark, tmp_path):
+    # Made-up events; the reset of user 10 arrives after an event that follows it.
+    rows = [(1, 0, 10, 100, "watched"), (3, 2, 10, 100, "start"), (2, 1, 10, -1, "reset"), (4, 3, 11, 100, " Like "),
+            (4, 3, 11, 100, " Like "), (6, -9, 11, 100, "unlike"), (5, 4, 12, 101, "watch_later")]
+    events = _events(spark, rows).withColumn("app_version", F.lit("v3"))
+    src, work = str(tmp_path / "events"), str(tmp_path / "work")
+    for part in (events.where("event_seq in (3, 6)"), events.where("event_seq not in (3, 6)")):
+        part.coalesce(1).write.mode("append").parquet(src)
+        run_state_stream(spark, src, work, aggregate=newest_events, columns=NEWEST_COLUMNS)
+    got = {tuple(r) for r in current_profiles(spark, work).collect()}
+    assert got == {("v3", 10, 100, False, True, False, False), ("v3", 11, 100, True, False, False, False),
+                   ("resettable", 10, 100, False, False, False, True), ("resettable", 12, 101, False, False, True, False)}

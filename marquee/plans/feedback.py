@@ -25,8 +25,8 @@ INTERACTION_TYPES = [
 DEVICES = ["tv", "mobile", "web", "tablet", "other"]
 
 
-def feedback_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feedback_events")
+def feedback_events(spark: SparkSession, root: str, name: str = "feedback_events") -> DataFrame:
+    return read_table(spark, root, name)
 
 
 def v3_events(events: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def v4_events(events: DataFrame) -> DataFrame:
     return events.where((F.col("app_version") == "v4") & F.col("movieId").isNotNull())
 
 
-def app_log_events(spark: SparkSession, root: str) -> DataFrame:
-    return parse_log_lines(read_table(spark, root, "app_log_lines"))
+def app_log_events(spark: SparkSession, root: str, name: str = "app_log_lines") -> DataFrame:
+    return parse_log_lines(read_table(spark, root, name))
 
 
 def watch_lines(spark: SparkSession, root: str) -> DataFrame:

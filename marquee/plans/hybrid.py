@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from marquee.operators import feedback as fb
 from marquee.operators import metrics
 from marquee.operators import slates as sl
 from marquee.operators.blend import pack_lists, reciprocal_rank, source_flags, weighted_normalized, weighted_raw
-from marquee.operators.splits import user_hash_split
+from marquee.operators.splits import stratified_split, user_hash_split
 from marquee.operators.topk import topk
 from marquee.plans import neural
 from marquee.plans.blending import Retrievers, prior_candidates, retrievers
@@ -186,6 +187,40 @@ def explained(L: Learned, slate: DataFrame, v3: bool = False) -> DataFrame:
                       untitled_sequence=not v3)
 
 
+def hybrid_sources(r: Retrievers, k: int) -> list[tuple[str, float, DataFrame]]:
+    """Name, blend weight and list of each of the hybrid slate's retrievers."""
+    als = implicit_als(r.train, "confidence", alpha=20.0, k=k).checkpoint()
+    lists = {"pop": r.popular(k), "item_item": r.item_item(k), "als": als, "genre_nb": r.genre(k)}
+    return [(name, w, lists[name]) for name, w in HYBRID_RRF_WEIGHTS]
+
+
+def labelled_pairs(r: Retrievers) -> DataFrame:
+    """Pairs sampled from the train split, so that val and test stay unseen."""
+    return sample_pairs(r.train, popularity_bucket_table(r.train)).select("user_idx", "item_idx", "label").checkpoint()
+
+
+def pair_table(r: Retrievers, pairs: DataFrame, feature_rows) -> DataFrame:
+    """``pairs`` with their features; a repeated pair stays repeated."""
+    return pairs.join(feature_rows(r, pairs.select("user_idx", "item_idx").distinct()), ["user_idx", "item_idx"])
+
+
+def fit_held_out(parts: DataFrame, preset: str, trees: int | None, path: str):
+    """Fit on the rows whose ``part`` is 'train', measure on the others, store the ranker at ``path`` and return it."""
+    fitted, held_out = (parts.where(F.col("part") == part) for part in ("train", "valid"))
+    model, features = fit_preset(fitted, preset, trees)
+    save_ranker(model, features, fit_stats(fitted, held_out, model, features), path)
+    return model
+
+
+def rank_hybrid(r: Retrievers, blend: DataFrame, trees: int | None = FAST_TREES) -> DataFrame:
+    """``blend`` ordered by the V2 ranker, with its features, ``ranker_score``, ``blend_rank`` and ``blend_score``."""
+    parts = stratified_split(pair_table(r, labelled_pairs(r), pair_features_v2_rows)).checkpoint()
+    model = fit_held_out(parts, "v2", trees, f"{checkpoint_dir(r.train.sparkSession)}/ranker-{uuid.uuid4().hex}")
+    rows = blend.withColumnsRenamed({"rank": "blend_rank", "score": "blend_score"})
+    scored = positive_probability(model, pair_table(r, rows, pair_features_v2_rows))
+    return topk(scored, ["user_idx"], [F.col("ranker_score").desc(), F.col("blend_rank").asc()], None)
+
+
 # Jobs over a root folder.
 
 def normalized_blend(spark: SparkSession, root: str, k: int = 200) -> DataFrame:
@@ -302,27 +337,42 @@ def serve_session_slates(spark: SparkSession, root: str, k: int = 20, models: st
                                                 "bucket", "section", "section_rank", "poster_url")
 
 
+def serve_stored_slates(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
+    """Session-aware slates from the lists, features and ranker in ``models``; only feedback is read anew."""
+    return serve_session_slates(spark, root, k, models).select(
+        "user_idx", "rank", "item_idx", "movieId", "title", "poster_url", "score", "reason", "bucket")
+
+
 def serve_hybrid_slates(spark: SparkSession, root: str, k: int = 10, max_k: int = 50,
                         trees: int | None = FAST_TREES) -> DataFrame:
     """Four retrievers blended by reciprocal rank, reordered by the V2 ranker, with titles and reasons."""
     r = retrievers(spark, root)
-    als = implicit_als(r.train, "confidence", alpha=20.0, k=max_k).checkpoint(eager=True)
-    lists = {"pop": r.popular(max_k), "item_item": r.item_item(max_k), "als": als, "genre_nb": r.genre(max_k)}
-    blend = reciprocal_rank([(name, w, lists[name]) for name, w in HYBRID_RRF_WEIGHTS], max_k).checkpoint(eager=True)
-    # Fitted on pairs sampled from the train split, so that val and test stay unseen.
-    pairs = sample_pairs(r.train, popularity_bucket_table(r.train)).select("user_idx", "item_idx", "label").checkpoint()
-    train_table = pairs.join(pair_features_v2_rows(r, pairs), ["user_idx", "item_idx"]).checkpoint(eager=True)
-    model, _ = fit_preset(train_table, "v2", trees)
-    feats = pair_features_v2_rows(r, blend)
-    scored = positive_probability(model, blend.withColumnRenamed("score", "blend_score").join(
-        feats, ["user_idx", "item_idx"]))
-    top = topk(scored.drop("rank"), ["user_idx"], [F.col("ranker_score").desc(), F.col("item_idx").asc()], k)
+    scored = rank_hybrid(r, reciprocal_rank(hybrid_sources(r, max_k), max_k).checkpoint(), trees)
+    top = scored.where(F.col("rank") <= k)
     reasons = sl.reason_tags(top.select("user_idx", "item_idx", "sources"), r.store.item_genres, r.store.genre_affinity)
     catalog = attach_catalog_items(r.prepared.items, r.movies).select("item_idx", "movieId", "title")
     return top.join(reasons, ["user_idx", "item_idx"], "left").join(catalog, "item_idx", "left").select(
         "user_idx", "rank", "item_idx", "movieId", "title", "ranker_score", "blend_score", "sources", "reasons")
 
 
+def hybrid_debug_trace(spark: SparkSession, root: str, k: int = 50, trees: int | None = FAST_TREES) -> DataFrame:
+    """Per candidate of the hybrid slate: its rank in each source, blend score, features, ranker score and reasons."""
+    r = retrievers(spark, root)
+    sources = hybrid_sources(r, k)
+    scored = rank_hybrid(r, reciprocal_rank(sources, k * len(sources)).checkpoint(), trees).checkpoint()
+    places = reduce(DataFrame.union, [rows.select("user_idx", "item_idx", F.lit(name).alias("source"), "rank")
+                                      for name, _, rows in sources])
+    places = places.groupBy("user_idx", "item_idx").agg(
+        *[F.max(F.when(F.col("source") == name, F.col("rank"))).alias(f"{name}_rank") for name, *_ in sources])
+    reasons = sl.reason_tags(scored.select("user_idx", "item_idx", "sources"), r.store.item_genres, r.store.genre_affinity)
+    catalog = attach_catalog_items(r.prepared.items, r.movies).select("item_idx", "title", "genres")
+    features = F.create_map(*[x for name in PRESETS["v2"]["features"] for x in (F.lit(name), F.col(name))])
+    pair = ["user_idx", "item_idx"]
+    return scored.join(places, pair).join(reasons, pair, "left").join(catalog, "item_idx", "left").select(
+        *pair, "rank", F.col("ranker_score").alias("score"), "blend_rank", "blend_score",
+        *[f"{name}_rank" for name, *_ in sources], features.alias("features"), "title", "genres", "reasons")
+
+
 def serve_feedback_slates(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
     """Blended candidates reranked by position and the latest v3 feedback, with titles and reasons."""
     L = learned(spark, root, models)

@@ -38,12 +38,33 @@ def catalog_genre_lists(prepared: Prepared, movies: DataFrame) -> DataFrame:
     return attach_catalog_items(prepared.items, movies).select("item_idx", genre_tokens("genres").alias("genres"))
 
 
+def suppressed_slate(r, events: DataFrame) -> DataFrame:
+    """The blend without items that the user watched, skipped or liked."""
+    state = to_index(fb.state_v4(v4_events(events)), r.prepared)
+    return sl.drop_flagged(rrf_blend(r), state, ["watched", "skipped", "liked"])
+
+
+def liked_by_index(log: DataFrame, prepared: Prepared) -> DataFrame:
+    liked = liked_genre_rows(log.where(F.col("log") == "feedback"))
+    mapped = liked.join(prepared.users.withColumnRenamed("userId", "user_id"), "user_id")
+    return mapped.groupBy("user_idx").agg(F.collect_set("genre").alias("liked"))
+
+
+def boosted_slate(r, log: DataFrame, boost: float = 0.08) -> DataFrame:
+    """The blend's first 20 items, reordered in favour of the genres that the user's likes name."""
+    slate = rrf_blend(r).where(F.col("rank") <= 20)
+    return sl.boost_genres(slate, catalog_genre_lists(r.prepared, r.movies), liked_by_index(log, r.prepared), boost)
+
+
+def diversified_slate(r, k: int = 20, lam: float = 0.75) -> DataFrame:
+    """Genre cap (3 per first genre, overflow kept at the end), then MMR to ``k`` items."""
+    return sl.mmr(capped_slate(r), item_genre_sets(r), k, lam)
+
+
 # Jobs over a root folder.
 
 def suppress_feedback(spark: SparkSession, root: str) -> DataFrame:
-    r = retrievers(spark, root)
-    state = to_index(fb.state_v4(v4_events(feedback_events(spark, root))), r.prepared)
-    return sl.drop_flagged(rrf_blend(r), state, ["watched", "skipped", "liked"]).select(
+    return suppressed_slate(retrievers(spark, root), feedback_events(spark, root)).select(
         "user_idx", "item_idx", "rank", "score")
 
 
@@ -53,17 +74,8 @@ def positional_rerank(spark: SparkSession, root: str, boost: float = 0.25, k: in
     return sl.positional_rerank(prior_candidates(r), state, boost, k)
 
 
-def liked_by_index(spark: SparkSession, root: str, prepared: Prepared) -> DataFrame:
-    liked = liked_genre_rows(app_log_events(spark, root).where(F.col("log") == "feedback"))
-    mapped = liked.join(prepared.users.withColumnRenamed("userId", "user_id"), "user_id")
-    return mapped.groupBy("user_idx").agg(F.collect_set("genre").alias("liked"))
-
-
 def boost_liked_genres(spark: SparkSession, root: str, boost: float = 0.08) -> DataFrame:
-    r = retrievers(spark, root)
-    slate = rrf_blend(r).where(F.col("rank") <= 20)
-    genres = catalog_genre_lists(r.prepared, r.movies)
-    return sl.boost_genres(slate, genres, liked_by_index(spark, root, r.prepared), boost)
+    return boosted_slate(retrievers(spark, root), app_log_events(spark, root), boost)
 
 
 def capped_slate(r, max_per_genre: int = 3) -> DataFrame:
@@ -83,10 +95,7 @@ def mmr_rerank(spark: SparkSession, root: str, k: int = 20, lam: float = 0.75) -
 
 
 def diversify_slate(spark: SparkSession, root: str, k: int = 20, lam: float = 0.75) -> DataFrame:
-    """Genre cap (3 per first genre, overflow kept at the end), then MMR to ``k`` items."""
-    r = retrievers(spark, root)
-    capped = capped_slate(r)
-    return sl.mmr(capped, item_genre_sets(r), k, lam)
+    return diversified_slate(retrievers(spark, root), k, lam)
 
 
 def reason_tags(spark: SparkSession, root: str) -> DataFrame:

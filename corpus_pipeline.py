@@ -17,7 +17,7 @@ from marquee.llm.decontaminate import without_leaks
 from marquee.llm.mixing import LANGUAGE_TARGETS, draw_mix
 from marquee.llm.pii import replace_pii
 from marquee.llm.quality import keep_good, network_for
-from marquee.llm.simhash import near_duplicates
+from marquee.llm.simhash import first_of_groups
 from marquee.session import checkpoint_dir
 
 # Secret from which surrogates for personal data are drawn; set your own for a corpus that leaves the house.
@@ -32,12 +32,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates.
 
-    Rows without an id can't be told apart by it and stay.  Of rows that share
-    an id only those with equal texts count as copies.
+    Rows without an id can't be told apart by it and stay.  Different texts
+    under one id are different documents, each in the group of its own text.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
-    return first.union(docs.where("doc_id is null"))
+    return first_of_groups(docs).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -55,13 +55,17 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, fp)``; ``fp`` holds the 64 bits as a signed long.  Null and blank texts have fingerprint zero."""
+    """``(doc_id, digest, fp)``; ``fp`` holds the 64 bits as a signed long, ``digest`` tells texts under one id apart.
+
+    Null and blank texts have fingerprint zero.
+    """
     def hash_texts(batch: pa.RecordBatch) -> list:
         values = np.array([fingerprint(t, shingle_words) for t in texts(batch, "text")], np.uint64)
-        return [batch.column("doc_id"), pa.array(values.view(np.int64))]
+        return [batch.column("doc_id"), batch.column("digest"), pa.array(values.view(np.int64))]
 
-    keyed = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    return map_batches(keyed, "doc_id long, fp long", hash_texts)
+    keyed = docs.select(docs[id_col].cast("long").alias("doc_id"), F.xxhash64(docs[text_col]).alias("digest"),
+                        docs[text_col].alias("text"))
+    return map_batches(keyed, "doc_id long, digest long, fp long", hash_texts)
 
 
 def block_pairs(blocks: int) -> list[int]:
@@ -99,6 +103,22 @@ def close_links(distinct: DataFrame, max_bits: int, crowded: int = CROWDED) -> D
     return pairs.union(named.select(chain.alias("a"), F.col("id").alias("b")).where("a is not null")).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str, crowded: int) -> DataFrame:
+    """``(fp, doc_id, digest, group, component_id)`` per document.
+
+    Fingerprints are the nodes, not ids, so different texts under one id don't
+    join their groups.  ``group`` is the smallest fingerprint of a group.
+    """
+    checkpoint_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    members = connected_components(close_links(distinct.select(F.col("fp").alias("id"), "fp"), max_bits, crowded))
+    labels = distinct.join(members.withColumnRenamed("id", "fp"), "fp", "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("group")).checkpoint()
+    smallest = labels.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return prints.join(labels.join(smallest, "group").select("fp", "group", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                     text_col: str = "text", crowded: int = CROWDED) -> DataFrame:
     """Groups of documents whose fingerprints are linked at ``max_bits`` or fewer differing bits.
@@ -106,19 +126,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     Returns ``doc_id, fingerprint, component_id`` per document: 16 hex digits,
     and the smallest id that is reachable over links.  Documents without words
     (null, empty or blank) have fingerprint zero and are linked like any
-    other; repeated ids stay repeated; further columns are ignored.  Equal
+    other; repeated ids stay repeated, and each of their texts has the
+    component of its own group; further columns are ignored.  Equal
     fingerprints count as one from the start, so a group of copies of any size
     adds one row to the joins.
     """
-    checkpoint_dir(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("id"))
-    members = connected_components(close_links(distinct, max_bits, crowded))
-    labels = distinct.join(members, "id", "left").select("fp", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(labels, "fp").select(
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col, crowded).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def first_of_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
+                    text_col: str = "text", crowded: int = CROWDED) -> DataFrame:
+    """One row of ``docs``, with all its columns, per group of near-duplicates: that with the smallest id.
+
+    Where texts of one group share that id, one of them stays.  Rows without
+    an id are left out.
+    """
+    grouped = _grouped(docs, shingle_words, max_bits, id_col, text_col, crowded)
+    first = grouped.where("doc_id = component_id").groupBy("group", "doc_id").agg(F.min("digest").alias("digest"))
+    chosen = (docs[id_col].cast("long") == first["doc_id"]) & (F.xxhash64(docs[text_col]) == first["digest"])
+    return docs.join(first, chosen, "left_semi").dropDuplicates([id_col, text_col])
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))

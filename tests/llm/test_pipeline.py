@@ -2,6 +2,7 @@ import re
 
 import corpus_pipeline
 from corpus_pipeline import STAGES, drop_near_duplicates
+from marquee.llm.simhash import near_duplicates
 
 
 def test_stages_on_odd_documents(spark, odd_root, tmp_path):
@@ -29,6 +30,15 @@ def test_one_document_of_each_group_stays(frame, spark):
     assert sorted(r.component_id for r in kept.collect()) == ["b", "c", "d", "e", "f"]
 
 
+def test_texts_that_share_an_id_are_grouped_apart(frame, spark):
+    own, copied, other = (" ".join(f"{c}{i}" for i in range(200)) for c in "pqr")
+    rows = [(5, own, "a"), (9, own, "b"), (5, copied, "c"), (2, copied, "d"), (5, other, "e"), (6, other.upper(), "f")]
+    docs = frame(rows, "doc_id long, text string, digest string")
+    assert sorted(r.digest for r in drop_near_duplicates(spark, docs, "").collect()) == ["a", "d", "e"]
+    groups = sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert groups == [(2, 2), (5, 2), (5, 5), (5, 5), (6, 5), (9, 5)]
+
+
 def test_run_stores_every_stage(monkeypatch, spark, tiny_root):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", lambda s, d, r: d.where("doc_id < 50")),
                                                     ("two", lambda s, d, r: d.where("doc_id >= 10"))])

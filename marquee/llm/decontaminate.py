@@ -90,22 +90,26 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
 
 
 class SeedIndex:
-    """Benchmark items as word ids, and where their seeds are."""
+    """Benchmark items as word ids, and where their seeds are.
 
-    def __init__(self, items: list[tuple[int, str | None]], min_match: int) -> None:
+    Items are told apart by their position, so several texts may share an
+    item id or have none.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str | None]], min_match: int) -> None:
         self.min_match = min_match
         self.ids: dict[bytes, int] = {}
-        self.items: dict[int, np.ndarray] = {}
+        self.items: list[tuple[int | None, np.ndarray]] = []
         self.seeds: dict[int, set[int]] = defaultdict(set)
-        for item_id, text in items:
+        for place, (item_id, text) in enumerate(items):
             tokens = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text)], np.int64)
-            self.items[item_id] = tokens
+            self.items.append((item_id, tokens))
             for h in window_hashes(tokens, min_match).tolist():
-                self.seeds[h].add(item_id)
+                self.seeds[h].add(place)
         self.hashes = np.sort(np.fromiter(self.seeds, np.uint64, len(self.seeds)))
 
-    def coverage(self, text: str | None, least: float) -> list[tuple[int, float, int]]:
-        """``(item, covered share, tiles)`` of the items that ``text`` covers to at least ``least``."""
+    def coverage(self, text: str | None, least: float) -> list[tuple[int | None, float, int]]:
+        """``(item id, covered share, tiles)`` of the items that ``text`` covers to at least ``least``."""
         words = words_of(text)
         tokens = np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
         known = np.flatnonzero(tokens)
@@ -121,15 +125,15 @@ class SeedIndex:
         hit = self.hashes[at] == values
         places = defaultdict(list)
         for start, value in zip(starts[hit].tolist(), values[hit].tolist()):
-            for item in self.seeds[value]:
-                places[item].append(start)
+            for place in self.seeds[value]:
+                places[place].append(start)
         found = []
-        for item, begins in sorted(places.items()):
-            pattern = self.items[item]
+        for place, begins in sorted(places.items()):
+            item_id, pattern = self.items[place]
             tiles = greedy_tiles(pattern, self._around(tokens, begins, len(pattern) // self.min_match), self.min_match)
             covered = sum(n for *_, n in tiles) / len(pattern)
             if covered >= least:
-                found.append((item, covered, len(tiles)))
+                found.append((item_id, covered, len(tiles)))
         return found
 
     def _around(self, tokens: np.ndarray, begins: list[int], most_tiles: int) -> np.ndarray:
@@ -146,7 +150,7 @@ class SeedIndex:
 
 def benchmark_blocks(benchmark: DataFrame, min_match: int, block_words: int = BLOCK_WORDS):
     """Seed indexes that hold the whole benchmark, each of about ``block_words`` words at most."""
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     block, size = [], 0
     for item_id, text in rows.orderBy("item_id", "text").toLocalIterator():
         if block and size + len(text) // 5 > block_words:
@@ -162,7 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
                id_col: str = "doc_id", text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """Benchmark items in documents: ``doc_id, item_id, coverage, tiles``, one row per document and item.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Words are compared without
+    ``benchmark`` has ``item_id`` and ``text``; different texts are different
+    items, also where they share an id or have none.  Words are compared without
     case and punctuation.  Items of fewer than ``min_match`` words are too
     common to prove anything and never match; null and empty texts neither
     leak nor are leaked.  Repeated documents repeat their rows, and further

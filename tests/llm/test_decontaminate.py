@@ -59,6 +59,17 @@ def test_leaks(frame):
         (1, 0.5), (5, 0.5)]
 
 
+def test_texts_that_share_an_item_id_or_have_none(frame):
+    texts = [" ".join(f"{c}{i}" for i in range(10)) for c in "abcd"]
+    benchmark = frame([(0, texts[0]), (0, texts[1]), (None, texts[2]), (None, texts[3]), (0, texts[0])],
+                      "item_id long, text string")
+    docs = frame([*enumerate(texts), (4, " and ".join(texts)), (5, "none of them")], "doc_id long, text string")
+    for block_words in (1, 10**6):
+        got = [(r.doc_id, str(r.item_id)) for r in find_leaks(docs, benchmark, block_words=block_words).collect()]
+        assert sorted(got) == [(0, "0"), (1, "0"), (2, "None"), (3, "None"), (4, "0"), (4, "0"), (4, "None"), (4, "None")]
+        assert [r.doc_id for r in without_leaks(docs, benchmark, block_words=block_words).collect()] == [5]
+
+
 def test_empty_tables(frame):
     some = frame([(1, "a b c d e f g")], "doc_id long, text string")
     none = frame([], "item_id long, text string")

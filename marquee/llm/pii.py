@@ -3,7 +3,8 @@
 Every detected entity gets a surrogate of its own kind: an e-mail address
 keeps its separators and letter case, a phone or card number its length and
 punctuation (a card number its check-digit validity too), an IP address stays
-one, and a name after a title keeps its script and the title's gender.
+one, and a name after a title keeps its script and the title's gender.  Names
+that a title gave away are replaced wherever else the same text has them.
 
 Surrogates come from a secret key and the entity alone, so an entity has the
 same surrogate in all documents.  The table of all surrogates is checked:
@@ -29,7 +30,11 @@ TITLES = {
     "": ["Dr", "Prof"],
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
-_NAME = r"\p{Lu}[\p{L}'’]*\p{L}(?:-\p{Lu}\p{L}+)?"
+# An apostrophe belongs to a name unless it begins the ending of a genitive.
+_APOSTROPHE = r"['’](?!s(?!\p{L}))\p{L}+"
+_NAME = rf"\p{{Lu}}(?:\p{{L}}+|{_APOSTROPHE})(?:{_APOSTROPHE})*(?:-\p{{Lu}}\p{{L}}+)?"
+# A whole word that could be a name.
+WORD = rf"(?<![\p{{L}}\p{{N}}_]){_NAME}(?![\p{{L}}\p{{N}}_])"
 
 # What is detected, in order of precedence where several begin at one place.
 PATTERNS = {
@@ -63,6 +68,14 @@ def weave(gaps: Column, pieces: Column) -> Column:
     return F.array_join(joined, "")
 
 
+def rename(text: Column, names: Column, new: Column) -> Column:
+    """``text`` with each whole word that is among ``names`` replaced by the entry of ``new`` at the same place."""
+    # zip_with reads both arrays once; the last stretch between words has no word after it.
+    return F.array_join(F.zip_with(
+        F.split(text, WORD, -1), F.regexp_extract_all(text, F.lit(WORD), 0),
+        lambda gap, word: F.concat(gap, F.coalesce(F.get(new, F.array_position(names, word).cast("int") - 1), word, F.lit("")))), "")
+
+
 def kind_of(mention: Column) -> Column:
     """The first kind whose pattern matches the mention as a whole."""
     return F.coalesce(*[F.when(mention.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()])
@@ -160,7 +173,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replacements(mentions: DataFrame, key: str) -> DataFrame:
-    """``(mention, replacement)`` for distinct ``mention`` strings."""
+    """``(mention, replacement, names)`` for distinct ``mention`` strings.
+
+    ``names`` has each name of a person and its surrogate, as written and in capitals.
+    """
     parts = mentions.select("mention", kind_of(F.col("mention")).alias("of")).select(
         "mention", "of", F.posexplode(entities_in(F.col("mention"), F.col("of"))).alias("part", "e")).select(
         "mention", "of", "part", "e.*").checkpoint()
@@ -169,7 +185,11 @@ def replacements(mentions: DataFrame, key: str) -> DataFrame:
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("part", "surrogate"))), lambda p: p["surrogate"]), " ")
         .alias("new"))
     upper = (F.upper("mention") == F.col("mention")) & (F.lower("mention") != F.col("mention"))
-    return found.select("mention", (
+    pairs = F.arrays_zip(F.slice(F.split("mention", " "), 2, 2).alias("name"), F.split("new", " ").alias("new"))
+    capitals = F.transform(pairs, lambda p: F.struct(F.upper(p["name"]).alias("name"), F.upper(p["new"]).alias("new")))
+    names = F.when(F.col("of") == "person", F.concat(pairs, capitals)).otherwise(F.array().cast(
+        "array<struct<name:string,new:string>>"))
+    return found.select("mention", names.alias("names"), (
         F.when(F.col("of") == "person", F.concat_ws(" ", F.split("mention", " ")[0], "new"))
         .when(F.col("of").isin(DIGITS), weave(F.split("mention", "[0-9]", -1), F.regexp_extract_all("new", F.lit("[0-9]"), 0)))
         .when(upper, F.upper("new")).otherwise(F.col("new"))).alias("replacement"))
@@ -179,7 +199,8 @@ def replace_pii(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every detected entity in ``text_col`` replaced; rows and all other columns stay as they are.
 
     The same entity has the same surrogate in all rows, and different entities
-    have different ones.  Null and empty texts, and texts without entities,
+    have different ones.  A name that follows a title somewhere in a text is
+    replaced in all of that text, before and after, where it is a whole word.  Null and empty texts, and texts without entities,
     come back unchanged.  ``key`` is a secret: with it surrogates are
     repeatable, without it they can't be traced back.
     """
@@ -191,8 +212,12 @@ def replace_pii(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
 
     mentions = hits.select("row", F.posexplode("found").alias("place", "mention"))
     new = mentions.join(replacements(mentions.select("mention").distinct(), key), "mention").groupBy("row").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", "replacement"))), lambda p: p["replacement"]).alias("new"))
-    replaced = hits.join(new, "row").select("doc", weave(F.split("text", ANY, -1), F.col("new")).alias("text"))
+        F.sort_array(F.collect_list(F.struct("place", "replacement", "names"))).alias("all"))
+    new = new.select("row", F.col("all.replacement").alias("new"), F.flatten("all.names").alias("names"))
+    new = new.select("row", "new", F.col("names.name").alias("names"), F.col("names.new").alias("surrogates"))
+    gaps = F.split("text", ANY, -1)
+    gaps = F.when(F.size("names") > 0, F.transform(gaps, lambda gap: rename(gap, F.col("names"), F.col("surrogates")))).otherwise(gaps)
+    replaced = hits.join(new, "row").select("doc", weave(gaps, F.col("new")).alias("text"))
     return packed.where(~has_pii).union(replaced).select(
         *[F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
 

@@ -53,6 +53,18 @@ def test_surrogates(frame):
     assert len(set(names)) == 5 and not set(names) & {"Anna", "Smith", "Jones", "Анна", "Иванова"}
 
 
+def test_names_are_replaced_in_all_of_their_text(frame):
+    # Made-up people.
+    rows = [(1, "Smith wrote. Mr John Smith's car: Smith left, SMITH's son John too; Smithson and Jo stay. Mrs O'Neil, O'Neil."),
+            (2, "Smith and John have no title here, jo@b.co."), (3, "Г-н Иванов: Иванов ушёл.")]
+    new = {r.doc_id: r.text for r in replace_pii(frame(rows, "doc_id long, text string"), "k").collect()}
+    smith, given, neil = re.match(r"(\w+) wrote\. Mr (\w+) .* Mrs (\w+),", new[1]).group(1, 2, 3)
+    assert new[1] == (f"{smith} wrote. Mr {given} {smith}'s car: {smith} left, {smith.upper()}'s son {given} too; "
+                      f"Smithson and Jo stay. Mrs {neil}, {neil}.")
+    assert not {smith, given, neil} & {"Smith", "John", "O'Neil"} and new[2].startswith("Smith and John have")
+    assert re.fullmatch(r"Г-н (\w+): \1 ушёл\.", new[3]) and "Иванов" not in new[3]
+
+
 def test_many_entities_stay_distinct_and_repeatable(frame):
     rows = [(i, f"a{i % 10}@b.co Mr X{chr(97 + i % 26)}{chr(97 + i // 26)}", "") for i in range(600)]
     docs = frame(rows, "doc_id long, text string, value string")

@@ -4,12 +4,16 @@ Texts are normalised to words without case, punctuation and markup, and
 compared with templates by the Dice coefficient of their sets of word bigrams:
 ``2 * shared / (bigrams of the text + bigrams of the template)``.  A document
 is compared as a whole, by paragraph and by line, so that a licence file, a
-pasted licence and a one-line notice are all found.
+pasted licence and a one-line notice are all found.  Windows of each template's
+size run over the words as well, across line and paragraph breaks, so that a
+notice is found whatever stands around it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -89,6 +93,28 @@ TEMPLATES: dict[str, list[str]] = {
     ],
 }
 
+# What notices call a licence.
+NAMES: dict[str, list[str]] = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache Software License 2.0",
+                   "Apache 2.0", "Apache 2 License"],
+    "MIT": ["MIT License", "MIT Licence", "MIT/X11 License", "MIT Open Source License"],
+    "ISC": ["ISC License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GNU General Public License v3.0",
+                "GNU GPL version 3", "GNU GPL v3", "GNU GPLv3", "GPL v3", "GPLv3", "GPL-3.0", "GPL version 3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2", "GNU General Public License v2.0",
+                "GNU GPL version 2", "GNU GPL v2", "GNU GPLv2", "GPL v2", "GPLv2", "GPL-2.0", "GPL version 2"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "Unlicense": ["Unlicense"],
+}
+for _id, _names in NAMES.items():
+    TEMPLATES[_id] += [f"{_before} {_name}" for _name in _names for _before in (
+        "under the", "under the terms of the", "licensed under", "released under", "distributed under", "available under")]
+    TEMPLATES[_id].append(f"SPDX-License-Identifier: {_id}")
+
 MIN_DICE = 0.9
 
 _WORDS = re.compile(r"[^\W_]+")
@@ -110,6 +136,11 @@ class TemplateIndex:
             ((len(grams), license_id, grams) for license_id, variants in templates.items()
              for grams in map(bigrams, variants) if grams), key=lambda e: e[:2])
         self.known = set().union(*(e[2] for e in self.entries))
+        # Words of each template, repeats included, and the shared bigrams without which no window can match.
+        self.windows = sorted({(license_id, len(_WORDS.findall(text.lower())), frozenset(bigrams(text)))
+                               for license_id, variants in templates.items() for text in variants if bigrams(text)},
+                              key=lambda w: (w[0], w[1], sorted(w[2])))
+        self.rarest = {grams: self.bounds(len(grams))[0] for *_, grams in self.windows}
         self.largest = self.bounds(self.entries[-1][0])[1] if self.entries else 0
 
     def bounds(self, size: int) -> tuple[float, float]:
@@ -130,6 +161,53 @@ class TemplateIndex:
         return (license_id, dice) if dice >= self.min_dice else None
 
 
+def passages(text: str, grams: set[tuple[str, str]], index: TemplateIndex) -> list[tuple[str, float, str, int, int]]:
+    """Windows of the templates' sizes that match: (licence, coefficient, kind, start, length).
+
+    ``grams`` are the bigrams of the whole text.  Licences share wordings, so
+    a window counts only if a better match of another licence doesn't hold
+    most of its matching words.
+    """
+    shared = grams & index.known
+    fitting = [w for w in index.windows if len(shared & w[2]) >= index.rarest[w[2]]] if shared else []
+    if not fitting:
+        return []
+    spans = [m.span() for m in _WORDS.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    pairs = list(zip(words, words[1:]))
+    places = [i for i, pair in enumerate(pairs) if pair in shared]
+    found = []
+    for license_id, size, template in fitting:
+        hits = [i for i in places if pairs[i] in template]
+        least, best, free = index.rarest[template], None, 0
+        for k, start in enumerate(hits):
+            if best and start >= best[1] + size:
+                found.append(best)
+                best = None
+            if start < free:
+                continue
+            end = bisect_left(hits, start + size - 1, k)
+            if end - k < least:
+                continue
+            window = set(pairs[start:start + size - 1])
+            dice = 2 * len(window & template) / (len(window) + len(template))
+            if dice >= index.min_dice and (best is None or dice > best[0]):
+                best = (dice, start, size, license_id, hits[k:end])
+                # Nothing that overlaps a perfect match is better.
+                free = start + size - 1 if dice == 1 else 0
+        if best:
+            found.append(best)
+    owner: dict[int, str] = {}
+    kept = []
+    for dice, start, size, license_id, hits in sorted(found, key=lambda f: (-f[0], -f[2], f[1], f[3])):
+        holders = Counter(owner.get(i, license_id) for i in hits)
+        if 2 * holders[license_id] >= len(hits):
+            owner.update((i, license_id) for i in hits if i not in owner)
+            begin, stop = spans[start][0], spans[min(start + size, len(spans)) - 1][1]
+            kept.append((license_id, dice, "passage", begin, stop - begin))
+    return kept
+
+
 def segments(text: str) -> Iterator[tuple[str, int, str]]:
     """(kind, position in characters, text) of the document, its paragraphs and its lines; no repeats of one stretch."""
     yield "document", 0, text
@@ -149,14 +227,24 @@ def segments(text: str) -> Iterator[tuple[str, int, str]]:
 def scan_text(text: str, index: TemplateIndex) -> list[tuple[str, float, str, int, int]]:
     """Per licence found its best match: (licence, coefficient, kind, start, length)."""
     best: dict[str, tuple[str, float, str, int, int]] = {}
+    everything: set[tuple[str, str]] = set()
+
+    def keep(hit: tuple[str, float, str, int, int]) -> None:
+        if hit[0] not in best or hit[1] > best[hit[0]][1]:
+            best[hit[0]] = hit
+
     # Sizes count distinct bigrams: repeated lines don't hide a licence.
     for kind, start, part in segments(text):
         grams = bigrams(part)
+        if kind == "document":
+            everything = grams
         if not grams or len(grams) > index.largest:
             continue
         hit = index.best(grams)
-        if hit and (hit[0] not in best or hit[1] > best[hit[0]][1]):
-            best[hit[0]] = (*hit, kind, start, len(part))
+        if hit:
+            keep((*hit, kind, start, len(part)))
+    for passage in passages(text, everything, index):
+        keep(passage)
     return [best[k] for k in sorted(best)]
 
 
@@ -164,8 +252,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   templates: Mapping[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """Licences found: ``doc_id, license_id, dice, kind, start, length``, one row per document and licence.
 
-    ``kind`` says whether the whole document, a paragraph or a line matched
-    best, and ``start`` and ``length`` say where, in characters.  Documents
+    ``kind`` says whether the whole document, a paragraph, a line or a passage
+    between other words matched best, and ``start`` and ``length`` say where, in characters.  Documents
     without a licence, with a null or an empty text have no rows; a repeated
     document repeats its rows.  Only the id and the text are read, so extra
     columns don't matter.  One pass over the texts, no shuffle.

@@ -26,6 +26,24 @@ def test_finds_files_paragraphs_and_lines():
     assert scan_text("The license of a driver is not a software license.", index) == []
 
 
+def test_finds_notices_among_other_words():
+    index = TemplateIndex(TEMPLATES, 0.9)
+    for text, license_id in [
+            ("This project is licensed under the MIT License.", "MIT"), ("Distributed under the MIT License.", "MIT"),
+            ("Released under the Apache License, Version 2.0.", "Apache-2.0"), ("// SPDX-License-Identifier: MPL-2.0", "MPL-2.0"),
+            ("Our code, which we like, is\nreleased under the\n\nGNU GPL v3 or later, as you wish.", "GPL-3.0"),
+            ("All of it is available under CC BY-NC 4.0 from today on.", "CC-BY-NC-4.0")]:
+        assert [f[:2] for f in scan_text(text, index)] == [(license_id, 1.0)]
+    header = TEMPLATES["Apache-2.0"][1]
+    for stop in (" You may", " Unless", " See the"):
+        header = header.replace(stop, "\n\n" + stop.strip())
+    text = "import os and more words\n" + header + "\nclass A: more words " * 30
+    assert [f[:2] for f in scan_text(text, index)] == [("Apache-2.0", 1.0)]
+    for license_id in ("GPL-2.0", "GPL-3.0"):
+        found = scan_text("Words before. " + TEMPLATES[license_id][1].replace(", ", ",\n") + " Words after.", index)
+        assert [(f[0], f[1], f[2]) for f in found] == [(license_id, 1.0, "passage")]
+
+
 def test_odd_rows(frame):
     notice = "Released under the MIT License."
     rows = [(1, None, 1), (2, "", 1), (3, notice, 1), (3, notice, 1), (4, "word " * 200_000 + "\n" + notice, 1), (5, "!!", 1)]

@@ -33,7 +33,7 @@ from marquee.plans.feedback import feedback_events, v3_events, v4_events
 from marquee.plans.models import implicit_als
 from marquee.plans.posters import merge_fetches, resolve_rows
 from marquee.plans.ranking import (
-    FAST_TREES, ITEM4, PRESETS, USER4, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
+    ITEM4, PRESETS, USER4, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
     positive_probability, ranker_exists, sample_pairs, save_ranker,
 )
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
@@ -110,7 +110,7 @@ class Learned:
         """The session-aware ranking table, labelled with the validation split."""
         return self._stored("pointwise", lambda: pointwise_rows(self, val_truth(self), session=True))
 
-    def ranker(self, trees: int | None = FAST_TREES, preset: str = "v4_val"):
+    def ranker(self, trees: int | None = None, preset: str = "v4_val"):
         """The ranker fitted on :meth:`pointwise` without a fifth of the users, its metadata, and where it is stored."""
         spark = self.r.train.sparkSession
         path = f"{self.folder}/ranker_{preset}_{trees or PRESETS[preset]['trees']}"
@@ -168,13 +168,13 @@ def split_by_user(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parts.where("part = 'train'").drop("part"), parts.where("part = 'valid'").drop("part")
 
 
-def fit_preset(table: DataFrame, preset: str, trees: int | None = FAST_TREES):
+def fit_preset(table: DataFrame, preset: str, trees: int | None = None):
     cfg = PRESETS[preset]
     model = fit_ranker(table, cfg["features"], cfg["step"], trees or cfg["trees"], cfg["min_leaf"])
     return model, cfg["features"]
 
 
-def ranked_session_slate(L: Learned, k: int = 20, trees: int | None = FAST_TREES) -> DataFrame:
+def ranked_session_slate(L: Learned, k: int = 20, trees: int | None = None) -> DataFrame:
     """Ranker scores over the val-labelled table, session boost, best ``k`` per user."""
     scored = positive_probability(L.ranker(trees)[0], L.pointwise()).withColumn("score", F.col("ranker_score"))
     boosted = sl.session_boost(scored)
@@ -212,7 +212,7 @@ def fit_held_out(parts: DataFrame, preset: str, trees: int | None, path: str):
     return model
 
 
-def rank_hybrid(r: Retrievers, blend: DataFrame, trees: int | None = FAST_TREES) -> DataFrame:
+def rank_hybrid(r: Retrievers, blend: DataFrame, trees: int | None = None) -> DataFrame:
     """``blend`` ordered by the V2 ranker, with its features, ``ranker_score``, ``blend_rank`` and ``blend_score``."""
     parts = stratified_split(pair_table(r, labelled_pairs(r), pair_features_v2_rows)).checkpoint()
     model = fit_held_out(parts, "v2", trees, f"{checkpoint_dir(r.train.sparkSession)}/ranker-{uuid.uuid4().hex}")
@@ -259,7 +259,7 @@ def build_pointwise_table(spark: SparkSession, root: str, out: str | None = None
     return table
 
 
-def train_pointwise_ranker(spark: SparkSession, root: str, preset: str = "v4_val", trees: int | None = FAST_TREES,
+def train_pointwise_ranker(spark: SparkSession, root: str, preset: str = "v4_val", trees: int | None = None,
                            models: str | None = None) -> DataFrame:
     """Fit the ranker on the labelled pointwise table and store it; returns its metadata row."""
     _, meta, path = learned(spark, root, models).ranker(trees, preset)
@@ -344,7 +344,7 @@ def serve_stored_slates(spark: SparkSession, root: str, k: int = 20, models: str
 
 
 def serve_hybrid_slates(spark: SparkSession, root: str, k: int = 10, max_k: int = 50,
-                        trees: int | None = FAST_TREES) -> DataFrame:
+                        trees: int | None = None) -> DataFrame:
     """Four retrievers blended by reciprocal rank, reordered by the V2 ranker, with titles and reasons."""
     r = retrievers(spark, root)
     scored = rank_hybrid(r, reciprocal_rank(hybrid_sources(r, max_k), max_k).checkpoint(), trees)
@@ -355,7 +355,7 @@ def serve_hybrid_slates(spark: SparkSession, root: str, k: int = 10, max_k: int
         "user_idx", "rank", "item_idx", "movieId", "title", "ranker_score", "blend_score", "sources", "reasons")
 
 
-def hybrid_debug_trace(spark: SparkSession, root: str, k: int = 50, trees: int | None = FAST_TREES) -> DataFrame:
+def hybrid_debug_trace(spark: SparkSession, root: str, k: int = 50, trees: int | None = None) -> DataFrame:
     """Per candidate of the hybrid slate: its rank in each source, blend score, features, ranker score and reasons."""
     r = retrievers(spark, root)
     sources = hybrid_sources(r, k)
@@ -388,7 +388,7 @@ def serve_feedback_slates(spark: SparkSession, root: str, k: int = 20, models: s
 
 
 def train_and_evaluate_strict(spark: SparkSession, root: str, ks=(10, 20, 50, 100, 200),
-                              trees: int | None = FAST_TREES) -> DataFrame:
+                              trees: int | None = None) -> DataFrame:
     """Fit the ranker on val-labelled candidates, score the test-labelled ones, report metrics."""
     L = learned(spark, root)
     val_table = pointwise_rows(L, val_truth(L), session=False).checkpoint(eager=True)

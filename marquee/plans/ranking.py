@@ -198,12 +198,6 @@ def sample_training_pairs(spark: SparkSession, root: str, out: str | None = None
     return pairs
 
 
-# Trees fitted by the registered ranking jobs.  The presets' full counts
-# (200-250) are available with ``trees=None``; a fit of that size takes tens
-# of minutes on a single machine.
-FAST_TREES = 20
-
-
 PAIRS_CTE = EVAL_CTE + """,
 pairs AS (SELECT user_idx, item_idx FROM prior),
 pair_genre_aff AS (

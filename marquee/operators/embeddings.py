@@ -1,18 +1,16 @@
-"""Embedding tables trained by distributed gradient steps.
+"""Embedding tables trained block by block.
 
 A two-tower model here is two embedding tables (users and items) and no
 hidden layers: a pair's score is the dot product of its two vectors.  The
-tables and their Adam moments are DataFrames, one row per id, so they grow
-with the data and never pass through the driver.  A step
-
-1. joins the step's training rows (positives and sampled negatives) to the
-   current vectors,
-2. computes logistic-loss gradients with NumPy in ``mapInArrow`` and sums
-   them per id inside each partition (so a hot id contributes at most one
-   row per partition to the shuffle),
-3. sums the partial gradients per id and applies an Adam update to the
-   parameter rows with built-in array expressions, and
-4. checkpoints the new tables to cut lineage.
+tables are DataFrames, one row per id, so they grow with the data and never
+pass through the driver.
+
+Users and items are dealt into equally many blocks.  In each step every user
+block meets one item block, together with the pairs between the two, and one
+task per meeting takes many small gradient steps on them.  No two tasks touch
+the same vector, so nothing has to be averaged.  After as many steps as there
+are blocks, every user block has met every item block: that is a round.  The
+tables are checkpointed after each step.
 """
 
 from __future__ import annotations
@@ -20,174 +18,120 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import broadcast_if_small
-from marquee.operators.ordinal import dense_index
+from marquee.session import checkpoint_dir
 
-USER_SIDE = 0
-ITEM_SIDE = 1
-LOSS_SIDE = 2
+USER, ITEM, PAIR, LOSS = range(4)
+# One task holds about so many ids of either side, and pairs between them.
+BLOCK_IDS = 100_000
+BLOCK_PAIRS = 1_000_000
+MIN_BLOCKS = 4
 
-GRAD_SCHEMA = "side int, id int, grad array<double>"
+VECTORS = "side int, id int, block int, vec array<double>, scale double"
 
 
-def hashed_uniform(seed: int, side: int, id_col: str, dim: int, bound: float):
-    """Deterministic Xavier-uniform start: one hash per (seed, side, id, coordinate)."""
-    def coord(d):
-        h = F.pmod(F.xxhash64(F.lit(seed), F.lit(side), F.col(id_col), d), F.lit(1 << 30))
-        return (h.cast("double") / float(1 << 30) * 2.0 - 1.0) * F.lit(bound)
-    return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), coord)
+def starting_vectors(ids: DataFrame, side: int, dim: int, blocks: int, seed: int) -> DataFrame:
+    """``ids (id)`` with a small random vector each, drawn by hashing, and their block."""
+    def coordinate(d):
+        return (F.pmod(F.xxhash64(F.lit(seed), F.lit(side), "id", d), F.lit(1 << 30)) / float(1 << 29) - 1) * F.lit(0.17)
+    return ids.select(F.lit(side).alias("side"), "id", block_of("id", side, blocks, seed).alias("block"),
+                      F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), coordinate).alias("vec"), F.lit(0.0).alias("scale"))
 
 
-def init_params(users: DataFrame, items: DataFrame, n_users: int, n_items: int, dim: int,
-                seed: int) -> DataFrame:
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    parts = []
-    for side, df, col, n in ((USER_SIDE, users, "user_idx", n_users), (ITEM_SIDE, items, "item_idx", n_items)):
-        bound = math.sqrt(6.0 / (n + dim))
-        parts.append(df.select(F.lit(side).alias("side"), F.col(col).cast("int").alias("id"),
-                               hashed_uniform(seed, side, col, dim, bound).alias("vec"),
-                               zeros.alias("m"), zeros.alias("v")))
-    return parts[0].unionByName(parts[1])
+def block_of(column: str, side: int, blocks: int, seed: int):
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(side), F.col(column)), F.lit(blocks)).cast("int")
 
 
-def _log_sigmoid(x: np.ndarray) -> np.ndarray:
-    return -np.logaddexp(0.0, -x)
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _sum_by_id(ids: np.ndarray, grads: np.ndarray, acc: dict) -> None:
-    uniq, inv = np.unique(ids, return_inverse=True)
-    summed = np.zeros((len(uniq), grads.shape[1]))
-    np.add.at(summed, inv, grads)
-    for k, g in zip(uniq.tolist(), summed):
-        if k in acc:
-            acc[k] += g
-        else:
-            acc[k] = g
+def _move(vectors: np.ndarray, scale: np.ndarray, ids: np.ndarray, slopes: np.ndarray, lr: float) -> None:
+    """One AdaGrad step with a learning rate per row; ``scale`` sums the rows' squared slopes so far."""
+    moved, place = np.unique(ids, return_inverse=True)
+    total = np.zeros((len(moved), slopes.shape[1]))
+    np.add.at(total, place, slopes)
+    scale[moved] += (total ** 2).mean(axis=1)
+    vectors[moved] -= lr * total / np.sqrt(scale[moved] + 1e-8)[:, None]
 
 
-def _partition_gradients(dim: int):
-    """mapInArrow body: rows (user_idx, item_idx, label, weight, uvec, ivec) -> per-id gradient sums."""
-    def run(batches):
-        users: dict = {}
-        items: dict = {}
-        loss = 0.0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            u_ids = batch.column("user_idx").to_numpy(zero_copy_only=False)
-            i_ids = batch.column("item_idx").to_numpy(zero_copy_only=False)
-            label = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-            weight = batch.column("weight").to_numpy(zero_copy_only=False)
-            uv = np.asarray(batch.column("uvec").flatten(), dtype=np.float64).reshape(-1, dim)
-            iv = np.asarray(batch.column("ivec").flatten(), dtype=np.float64).reshape(-1, dim)
-            s = np.einsum("ij,ij->i", uv, iv)
-            sig = 1.0 / (1.0 + np.exp(-np.clip(s, -30, 30)))
-            g = (sig - label) * weight
-            loss += float(-(weight * (label * _log_sigmoid(s) + (1 - label) * _log_sigmoid(-s))).sum())
-            _sum_by_id(u_ids, g[:, None] * iv, users)
-            _sum_by_id(i_ids, g[:, None] * uv, items)
-        sides, ids, grads = [], [], []
-        for side, acc in ((USER_SIDE, users), (ITEM_SIDE, items)):
-            for k, v in acc.items():
-                sides.append(side)
-                ids.append(k)
-                grads.append(v.tolist())
-        sides.append(LOSS_SIDE)
-        ids.append(0)
-        grads.append([loss])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(sides, pa.int32()), pa.array(ids, pa.int32()), pa.array(grads, pa.list_(pa.float64()))],
-            names=["side", "id", "grad"])
-    return run
-
-
-def _sum_arrays(lists):
-    """Element-wise sum of a non-empty array of equal-length arrays."""
-    return F.aggregate(F.slice(lists, 2, F.size(lists)), F.element_at(lists, 1),
-                       lambda acc, g: F.zip_with(acc, g, lambda x, y: x + y))
-
-
-def gradient_step(params: DataFrame, rows: DataFrame, dim: int, lr: float, t: int,
-                  b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8) -> DataFrame:
-    """One Adam step over ``rows`` (user_idx, item_idx, label, weight); returns new params and a loss row.
-
-    Each id's gradient list holds at most one entry per partition (the
-    partial sums), so collecting it per id is bounded by the partition count.
-    Ids without a gradient still move by their moments, as in dense Adam.
+def descend(users: np.ndarray, items: np.ndarray, user_scale: np.ndarray, item_scale: np.ndarray, pairs: np.ndarray,
+            negatives: int, passes: int, batch: int, lr: float, decay: float, rng: np.random.Generator) -> float:
+    """Change the vectors in place so that ``pairs`` outscore items drawn at random; returns the sum of the last pass's losses.
+
+    The loss of a pair is ``-log sigmoid(u.i)`` minus the mean of ``log sigmoid(-u.n)``
+    over ``negatives`` items ``n`` that its batch shares.
     """
-    uvec = params.where(F.col("side") == USER_SIDE).select(F.col("id").alias("user_idx"), F.col("vec").alias("uvec"))
-    ivec = params.where(F.col("side") == ITEM_SIDE).select(F.col("id").alias("item_idx"), F.col("vec").alias("ivec"))
-    joined = rows.join(uvec, "user_idx").join(ivec, "item_idx").select(
-        "user_idx", "item_idx", "label", "weight", "uvec", "ivec")
-    grads = joined.mapInArrow(_partition_gradients(dim), GRAD_SCHEMA)
-    summed = grads.groupBy("side", "id").agg(_sum_arrays(F.collect_list("grad")).alias("g"))
-    both = params.join(summed, ["side", "id"], "full_outer")
-    g = F.coalesce(F.col("g"), F.array_repeat(F.lit(0.0), dim))
-    m = F.zip_with("m", g, lambda a, x: F.lit(b1) * a + F.lit(1 - b1) * x)
-    v = F.zip_with("v", g, lambda a, x: F.lit(b2) * a + F.lit(1 - b2) * x * x)
-    moved = both.select("side", "id", "vec", m.alias("m"), v.alias("v"), "g")
-    c1, c2 = 1 - b1 ** t, 1 - b2 ** t
-    step = F.transform(F.arrays_zip("vec", "m", "v"), lambda z: z["vec"] - F.lit(lr) * (z["m"] / F.lit(c1)) / (
-        F.sqrt(z["v"] / F.lit(c2)) + F.lit(eps)))
-    return moved.select("side", "id",
-                        F.when(F.col("side") == LOSS_SIDE, F.col("g")).otherwise(step).alias("vec"),
-                        F.when(F.col("side") == LOSS_SIDE, F.array().cast("array<double>")).otherwise(
-                            F.col("m")).alias("m"),
-                        F.when(F.col("side") == LOSS_SIDE, F.array().cast("array<double>")).otherwise(
-                            F.col("v")).alias("v"))
-
-
-def fit_embeddings(pairs: DataFrame, dim: int = 64, negatives: int = 10, epochs: int = 2, lr: float = 0.05,
-                   steps_per_epoch: int = 8, seed: int = 42):
+    loss = 0.0
+    for _ in range(passes):
+        loss = 0.0
+        for part in np.array_split(rng.permutation(len(pairs)), math.ceil(len(pairs) / batch)):
+            a, b = pairs[part].T
+            drawn = rng.integers(len(items), size=negatives)
+            u, i, n = users[a], items[b], items[drawn]
+            near, far = (u * i).sum(axis=1), u @ n.T
+            loss += np.logaddexp(0, -near).sum() + np.logaddexp(0, far).mean(axis=1).sum()
+            pull, push = -_sigmoid(-near)[:, None], _sigmoid(far) / negatives
+            _move(users, user_scale, a, pull * i + push @ n + decay * u, lr)
+            _move(items, item_scale, np.concatenate([b, drawn]), np.concatenate([pull * u + decay * i, push.T @ u]), lr)
+    return float(loss)
+
+
+def fit_embeddings(pairs: DataFrame, dim: int = 64, negatives: int = 64, rounds: int = 3, passes: int = 4, lr: float = 0.1,
+                   batch: int = 256, decay: float = 0.05, seed: int = 42, blocks: int | None = None):
     """Fit user and item tables so positive pairs outscore uniformly sampled negatives.
 
-    ``pairs`` is ``(user_idx, item_idx)``; the universe is the ids in it.  The
-    loss per step is ``-(mean log sigmoid(u.pos) + mean log sigmoid(-u.neg))``
-    over that step's share of the pairs.  Returns ``(users, items, losses)``:
-    ``(user_idx, vec)``, ``(item_idx, vec)`` and a list of mean loss per epoch.
+    ``pairs`` is ``(user_idx, item_idx)``; the universe is the ids in it.  In
+    each meeting of two blocks their pairs are gone through ``passes`` times.
+    Returns ``(users, items, losses)``: ``(user_idx, vec)``, ``(item_idx, vec)``
+    and a list of mean loss per round (about 1.39 if nothing is learned).
     """
-    pairs = pairs.select(F.col("user_idx").cast("int"), F.col("item_idx").cast("int"))
-    users = pairs.select("user_idx").distinct()
-    items = pairs.select("item_idx").distinct()
-    n_users, n_items = users.count(), items.count()
-    # Negatives are drawn uniformly from all items of the pairs.
-    slots = broadcast_if_small(dense_index(items, "item_idx", name="slot").checkpoint(eager=True))
-    params = init_params(users, items, n_users, n_items, dim, seed).checkpoint(eager=True)
-    losses, t = [], 0
-    for epoch in range(epochs):
-        step_of = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "user_idx", "item_idx"), F.lit(steps_per_epoch))
-        keyed = pairs.withColumn("step", step_of.cast("int"))
-        counts = {r["step"]: r["n"] for r in keyed.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()}
-        epoch_loss = 0.0
-        for step in range(steps_per_epoch):
-            n_pos = counts.get(step, 0)
-            if n_pos == 0:
-                continue
-            t += 1
-            pos = keyed.where(F.col("step") == step).select("user_idx", "item_idx")
-            neg = pos.select("user_idx", "item_idx", F.explode(F.sequence(F.lit(0), F.lit(negatives - 1))).alias("n"))
-            neg = neg.select("user_idx", F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "user_idx", "item_idx", "n"),
-                                                F.lit(n_items)).cast("int").alias("slot"))
-            neg = neg.join(slots, "slot").select("user_idx", "item_idx")
-            rows = pos.select("user_idx", "item_idx", F.lit(1).alias("label"),
-                              F.lit(1.0 / n_pos).alias("weight")).unionByName(
-                neg.select("user_idx", "item_idx", F.lit(0).alias("label"),
-                           F.lit(1.0 / (n_pos * negatives)).alias("weight")))
-            updated = gradient_step(params, rows, dim, lr, t).checkpoint(eager=True)
-            loss_row = updated.where(F.col("side") == LOSS_SIDE).select("vec").first()
-            epoch_loss += float(loss_row[0][0]) if loss_row else 0.0
-            params = updated.where(F.col("side") != LOSS_SIDE)
-        losses.append(epoch_loss / max(1, steps_per_epoch))
+    checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.select(F.col("user_idx").cast("int"), F.col("item_idx").cast("int")).distinct().checkpoint()
+    users, items = (pairs.select(F.col(c).alias("id")).distinct() for c in ("user_idx", "item_idx"))
+    n_pairs = pairs.count()
+    blocks = blocks or max(MIN_BLOCKS, math.ceil(max(users.count(), items.count()) / BLOCK_IDS),
+                           math.ceil(math.sqrt(n_pairs / BLOCK_PAIRS)))
+    vectors = starting_vectors(users, USER, dim, blocks, seed).union(starting_vectors(items, ITEM, dim, blocks, seed)).checkpoint()
+    # Where a pair's two blocks meet: the task is that of the user block, the step follows from the item block.
+    user_block = block_of("user_idx", USER, blocks, seed)
+    met = pairs.select("user_idx", "item_idx", user_block.alias("task"), F.pmod(
+        block_of("item_idx", ITEM, blocks, seed) - user_block, F.lit(blocks)).alias("step")).checkpoint()
+
+    def meeting(round_: int, step: int):
+        def run(rows: pd.DataFrame) -> pd.DataFrame:
+            sides = {side: part.sort_values(["id", "other"]) for side, part in rows.groupby("side")}
+            trained = PAIR in sides
+            loss = 0.0
+            if trained:
+                u, i, p = sides[USER], sides[ITEM], sides[PAIR]
+                tables = [np.stack(u["vec"]), np.stack(i["vec"]), u["scale"].to_numpy(copy=True), i["scale"].to_numpy(copy=True)]
+                places = np.stack([np.searchsorted(u["id"], p["id"]), np.searchsorted(i["id"], p["other"])], axis=1)
+                rng = np.random.default_rng([seed, round_, step, int(rows["task"].iloc[0])])
+                loss = descend(*tables, places, negatives, passes, batch, lr, decay, rng)
+                sides = {USER: u.assign(vec=list(tables[0]), scale=tables[2]), ITEM: i.assign(vec=list(tables[1]), scale=tables[3])}
+            done = pd.DataFrame({"side": [LOSS], "id": [0], "block": [0], "vec": [[]], "scale": [loss]})
+            return pd.concat([*(part[done.columns] for side, part in sides.items() if side != PAIR), done])
+        return run
+
+    losses = []
+    for round_ in range(rounds):
+        loss = 0.0
+        for step in range(blocks):
+            task = F.when(F.col("side") == USER, F.col("block")).otherwise(F.pmod(F.col("block") - step, F.lit(blocks)))
+            rows = vectors.select(task.alias("task"), "side", "id", F.lit(0).alias("other"), "block", "vec", "scale").union(
+                met.where(F.col("step") == step).select("task", F.lit(PAIR), "user_idx", "item_idx", F.lit(0),
+                                                         F.lit(None).cast("array<double>"), F.lit(0.0)))
+            moved = rows.repartition(blocks, "task").groupBy("task").applyInPandas(meeting(round_, step), VECTORS).checkpoint()
+            loss += moved.where(F.col("side") == LOSS).agg(F.sum("scale")).first()[0] or 0.0
+            vectors = moved.where(F.col("side") != LOSS)
+        losses.append(loss / n_pairs if n_pairs else float("nan"))
     # Fresh aliases give each table its own column identities.
-    user_vecs = params.where(F.col("side") == USER_SIDE).select(
-        F.col("id").alias("user_idx"), F.col("vec").alias("vec")).checkpoint(eager=True)
-    item_vecs = params.where(F.col("side") == ITEM_SIDE).select(
-        F.col("id").alias("item_idx"), F.col("vec").alias("vec")).checkpoint(eager=True)
-    return user_vecs, item_vecs, losses
+    return *(vectors.where(F.col("side") == side).select(F.col("id").alias(name), F.col("vec").alias("vec"))
+             for side, name in ((USER, "user_idx"), (ITEM, "item_idx"))), losses
 
 
 class MissingVectorError(ValueError):

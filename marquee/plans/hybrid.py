@@ -33,7 +33,7 @@ from marquee.plans.feedback import feedback_events, v3_events, v4_events
 from marquee.plans.models import implicit_als
 from marquee.plans.posters import merge_fetches, resolve_rows
 from marquee.plans.ranking import (
-    ITEM4, PRESETS, USER4, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
+    ITEM4, PRESETS, USER4, Ranker, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
     positive_probability, ranker_exists, sample_pairs, save_ranker,
 )
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
@@ -116,8 +116,8 @@ class Learned:
         path = f"{self.folder}/ranker_{preset}_{trees or PRESETS[preset]['trees']}"
         if not ranker_exists(spark, path):
             fitted, held_out = split_by_user(self.pointwise())
-            model, features = fit_preset(fitted, preset, trees)
-            save_ranker(model, features, fit_stats(fitted, held_out, model, features), path)
+            model = fit_preset(fitted, preset, trees)
+            save_ranker(spark, model, fit_stats(fitted, held_out, model), path)
         return *load_ranker(spark, path), path
 
 
@@ -168,10 +168,9 @@ def split_by_user(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parts.where("part = 'train'").drop("part"), parts.where("part = 'valid'").drop("part")
 
 
-def fit_preset(table: DataFrame, preset: str, trees: int | None = None):
+def fit_preset(table: DataFrame, preset: str, trees: int | None = None) -> Ranker:
     cfg = PRESETS[preset]
-    model = fit_ranker(table, cfg["features"], cfg["step"], trees or cfg["trees"], cfg["min_leaf"])
-    return model, cfg["features"]
+    return fit_ranker(table, cfg["features"], cfg["step"], trees or cfg["trees"], cfg["min_leaf"])
 
 
 def ranked_session_slate(L: Learned, k: int = 20, trees: int | None = None) -> DataFrame:
@@ -207,8 +206,8 @@ def pair_table(r: Retrievers, pairs: DataFrame, feature_rows) -> DataFrame:
 def fit_held_out(parts: DataFrame, preset: str, trees: int | None, path: str):
     """Fit on the rows whose ``part`` is 'train', measure on the others, store the ranker at ``path`` and return it."""
     fitted, held_out = (parts.where(F.col("part") == part) for part in ("train", "valid"))
-    model, features = fit_preset(fitted, preset, trees)
-    save_ranker(model, features, fit_stats(fitted, held_out, model, features), path)
+    model = fit_preset(fitted, preset, trees)
+    save_ranker(parts.sparkSession, model, fit_stats(fitted, held_out, model), path)
     return model
 
 
@@ -281,17 +280,16 @@ def save_ranker_round_trip(spark: SparkSession, root: str, path: str | None = No
     """Store a fitted ranker with its metadata, load it back and compare its scores."""
     table = learned(spark, root).pointwise()
     fitted, held_out = split_by_user(table)
-    model, features = fit_preset(fitted, "v4_val")
-    stats = fit_stats(fitted, held_out, model, features)
+    model = fit_preset(fitted, "v4_val")
     target = path or os.path.join(checkpoint_dir(spark), f"ranker-{uuid.uuid4().hex}")
-    save_ranker(model, features, stats, target)
+    save_ranker(spark, model, fit_stats(fitted, held_out, model), target)
     loaded, meta = load_ranker(spark, target)
     a = positive_probability(model, table).select("user_idx", "item_idx", F.col("ranker_score").alias("a"))
     b = positive_probability(loaded, table).select("user_idx", "item_idx", F.col("ranker_score").alias("b"))
     diff = a.join(b, ["user_idx", "item_idx"]).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
     return spark.createDataFrame(
         [(target, ",".join(meta["features"]), float(meta["auc"]), int(meta["rows"]), float(meta["positive_rate"]),
-          int(meta["seed"]), meta["features"] == features, float(diff or 0.0))],
+          int(meta["seed"]), meta["features"] == model.features, float(diff or 0.0))],
         "path string, features string, auc double, rows long, positive_rate double, seed int, "
         "same_feature_order boolean, max_score_diff double")
 
@@ -392,7 +390,7 @@ def train_and_evaluate_strict(spark: SparkSession, root: str, ks=(10, 20, 50, 10
     """Fit the ranker on val-labelled candidates, score the test-labelled ones, report metrics."""
     L = learned(spark, root)
     val_table = pointwise_rows(L, val_truth(L), session=False).checkpoint(eager=True)
-    model, _ = fit_preset(val_table, "v3_val", trees)
+    model = fit_preset(val_table, "v3_val", trees)
     truth = truth_rows(L.r.prepared.test)
     test_table = pointwise_rows(L, truth, session=False)
     scored = positive_probability(model, test_table)

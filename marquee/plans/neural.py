@@ -22,9 +22,8 @@ from marquee.plans.prep import Prepared, prepare
 from marquee.plans.sequences import MAX_LEN, active_universe_rows, holdout_sequence_rows, next_item_example_rows
 from marquee.session import checkpoint_dir
 
-# Two-tower defaults: embedding width, negatives per positive, epochs, Adam
-# rate and steps per epoch (few large steps suit a distributed fit).
-TT_DIM, TT_NEGATIVES, TT_EPOCHS, TT_LR, TT_STEPS = 64, 10, 2, 0.05, 8
+# Width of the two-tower vectors.
+TT_DIM = 64
 # Users and items of the bounded training set whose vectors are exported.
 TT_USERS, TT_ITEMS = 50000, 30000
 # Recurrent model defaults: embedding width, hidden width, epochs, Adam
@@ -48,14 +47,11 @@ def two_tower_pairs(prepared: Prepared, users: int = TT_USERS, items: int = TT_I
     return newest.select("user_idx", "item_idx")
 
 
-def fit_two_tower_model(prepared: Prepared, pairs: DataFrame | None = None, dim: int = TT_DIM, negatives: int = TT_NEGATIVES,
-                        epochs: int = TT_EPOCHS, lr: float = TT_LR, steps: int = TT_STEPS,
-                        seed: int = 42) -> TwoTower:
+def fit_two_tower_model(prepared: Prepared, pairs: DataFrame | None = None, dim: int = TT_DIM, seed: int = 42) -> TwoTower:
     """Vectors of all ids in ``pairs``; by default in the whole train split, so that every train user has one."""
     if pairs is None:
         pairs = prepared.train.select("user_idx", "item_idx").distinct()
-    users, items, losses = fit_embeddings(pairs, dim, negatives, epochs, lr, steps, seed)
-    return TwoTower(users, items, losses)
+    return TwoTower(*fit_embeddings(pairs, dim, seed=seed))
 
 
 def two_tower_topk(model: TwoTower, seen: DataFrame | None, k: int = 200) -> DataFrame:

@@ -1,8 +1,8 @@
 """Training tables and the learned ranker.
 
 Pair features join per-user and per-item feature tables to candidate pairs;
-missing values become 0.  The ranker is an MLlib pipeline (VectorAssembler +
-GBTClassifier) over a locked feature order, stored with its fit statistics.
+missing values become 0.  The ranker is a set of boosted trees over a locked
+feature order, stored with its fit statistics.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.boosting import BoostedTrees, fit_boosted_trees, from_frame, probability
 from marquee.operators.topk import topk
 from marquee.plans.blending import Retrievers, prior_candidates, retrievers
 from marquee.plans.evaluation import EVAL_CTE
@@ -33,12 +35,12 @@ FEATURES_V4 = (["blend_score", "has_tt", "has_seq", "has_v2", "short_term_boost"
 
 # Boosted-tree presets: learning rate, trees, minimum rows per leaf; depth 6, seed 42.
 PRESETS = {
-    "v1": {"features": FEATURES_V1, "step": 0.06, "trees": 200, "min_leaf": 1},
-    "v2": {"features": FEATURES_V2, "step": 0.05, "trees": 250, "min_leaf": 1},
-    "v3_val": {"features": FEATURES_V3, "step": 0.08, "trees": 250, "min_leaf": 1},
-    "v3_test": {"features": FEATURES_V3, "step": 0.08, "trees": 200, "min_leaf": 1},
+    "v1": {"features": FEATURES_V1, "step": 0.06, "trees": 200, "min_leaf": 20},
+    "v2": {"features": FEATURES_V2, "step": 0.05, "trees": 250, "min_leaf": 20},
+    "v3_val": {"features": FEATURES_V3, "step": 0.08, "trees": 250, "min_leaf": 20},
+    "v3_test": {"features": FEATURES_V3, "step": 0.08, "trees": 200, "min_leaf": 20},
     "v4_val": {"features": FEATURES_V4, "step": 0.08, "trees": 250, "min_leaf": 50},
-    "v4_test": {"features": FEATURES_V4, "step": 0.05, "trees": 200, "min_leaf": 1},
+    "v4_test": {"features": FEATURES_V4, "step": 0.05, "trees": 200, "min_leaf": 20},
 }
 
 
@@ -119,34 +121,29 @@ def sample_pairs(train: DataFrame, pop: DataFrame, negatives: int = 2, min_conf:
         "user_idx", "item_idx", "label", F.coalesce("pop_bucket", F.lit(4)).alias("pop_bucket"))
 
 
-def fit_ranker(df: DataFrame, features: list[str], step: float = 0.08, trees: int = 250,
-               min_leaf: int = 1, depth: int = 6, seed: int = 42, label: str = "label"):
-    """Pointwise boosted-tree classifier over ``features`` in the given order."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
+@dataclass(frozen=True)
+class Ranker:
+    """Fitted trees and the order of the features that they read."""
+
+    trees: BoostedTrees
+    features: list[str]
 
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, maxDepth=depth, stepSize=step, maxIter=trees,
-                        minInstancesPerNode=min_leaf, seed=seed)
-    data = df.select(*features, F.col(label).cast("double").alias(label))
-    return Pipeline(stages=[assembler, gbt]).fit(data)
 
+def fit_ranker(df: DataFrame, features: list[str], step: float = 0.08, trees: int = 250,
+               min_leaf: int = 20, depth: int = 6, seed: int = 42, label: str = "label") -> Ranker:
+    """Pointwise boosted-tree classifier over ``features`` in the given order."""
+    return Ranker(fit_boosted_trees(df, features, label, trees, step, min_leaf, depth, seed), list(features))
 
-def positive_probability(model, df: DataFrame, name: str = "ranker_score") -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(df)
-    return scored.withColumn(name, vector_to_array("probability")[1]).drop("features", "rawPrediction",
-                                                                           "probability", "prediction")
+def positive_probability(model: Ranker, df: DataFrame, name: str = "ranker_score") -> DataFrame:
+    return df.withColumn(name, probability(model.trees, model.features))
 
 
-def save_ranker(model, features: list[str], stats: dict, path: str) -> None:
-    """Store the pipeline and a JSON metadata file with the locked feature order."""
+def save_ranker(spark: SparkSession, model: Ranker, stats: dict, path: str) -> None:
+    """Store the trees and a JSON metadata file with the locked feature order."""
     folder = f"model-{uuid.uuid4().hex}"
-    model.write().save(os.path.join(path, folder))
-    meta = {"features": features, "folder": folder, **stats}
-    spark = SparkSession.getActiveSession()
+    model.trees.frame(spark).coalesce(1).write.parquet(os.path.join(path, folder))
+    meta = {"features": model.features, "folder": folder, **stats}
     meta_row = spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1)
     write_once(meta_row.write, os.path.join(path, "meta"), "text")
 
@@ -156,21 +153,19 @@ def ranker_exists(spark: SparkSession, path: str) -> bool:
     return read_stored(spark, os.path.join(path, "meta"), "text") is not None
 
 
-def load_ranker(spark: SparkSession, path: str):
-    from pyspark.ml import PipelineModel
-
+def load_ranker(spark: SparkSession, path: str) -> tuple[Ranker, dict]:
     meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
-    return PipelineModel.load(os.path.join(path, meta["folder"])), meta
+    return Ranker(from_frame(spark.read.parquet(os.path.join(path, meta["folder"]))), meta["features"]), meta
 
 
-def fit_stats(fitted: DataFrame, held_out: DataFrame, model, features: list[str], seed: int = 42) -> dict:
+def fit_stats(fitted: DataFrame, held_out: DataFrame, model: Ranker, seed: int = 42) -> dict:
     """AUC on held-out rows (NaN unless they have both labels), and size and positive rate of the fitted rows."""
     from marquee.operators.metrics import roc_auc
 
     auc = roc_auc(positive_probability(model, held_out), "ranker_score").first()
     counts = fitted.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("rate")).first()
     return {"auc": float("nan") if auc is None or auc.auc is None else float(auc.auc), "rows": int(counts.n),
-            "positive_rate": float(counts.rate or 0.0), "seed": seed, "feature_count": len(features)}
+            "positive_rate": float(counts.rate or 0.0), "seed": seed, "feature_count": len(model.features)}
 
 
 # Jobs over a root folder.

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.operators import recurrent
-from marquee.operators.embeddings import MissingVectorError, export_vectors, fit_embeddings
+from marquee.operators.embeddings import MissingVectorError, descend, export_vectors, fit_embeddings
+from marquee.plans import neural
+from marquee.plans.blending import retrievers
+from marquee.plans.evaluation import compare_models, truth_rows
 
 
 def test_recurrent_gradients_match_finite_differences():
@@ -61,7 +63,7 @@ def test_two_tower_separates_made_up_taste_groups(spark):
     # Made-up data: users 0-19 like items 0-4, users 20-39 like items 5-9.
     pairs = [(u, i) for u in range(40) for i in (range(5) if u < 20 else range(5, 10))]
     df = spark.createDataFrame(pairs, "user_idx int, item_idx int")
-    users, items, losses = fit_embeddings(df, dim=8, negatives=3, epochs=3, lr=0.1, steps_per_epoch=3, seed=1)
+    users, items, losses = fit_embeddings(df, dim=8, rounds=3, seed=1)
     assert losses[-1] < losses[0]
     u = {r.user_idx: np.array(r.vec) for r in users.collect()}
     it = {r.item_idx: np.array(r.vec) for r in items.collect()}
@@ -78,12 +80,36 @@ def test_export_fails_naming_ids_without_vectors(spark):
         export_vectors(vecs, spark.createDataFrame([(1,), (7,), (9,)], "user_idx int"), "user_idx", "user")
 
 
-def test_sum_of_partial_gradients_is_exact(spark):
-    from marquee.operators.embeddings import _sum_arrays
-
-    df = spark.createDataFrame([(1, [1.0, 2.0]), (1, [0.5, 0.5]), (2, [3.0, 4.0])], "id int, g array<double>")
-    out = {r.id: r.s for r in df.groupBy("id").agg(_sum_arrays(F.collect_list("g")).alias("s")).collect()}
-    assert out == {1: [1.5, 2.5], 2: [3.0, 4.0]}
+def test_block_gradients_match_finite_differences():
+    rng = np.random.default_rng(4)
+    start = rng.normal(size=(5, 3)), rng.normal(size=(1, 3))
+    pairs = np.array([[0, 0], [1, 0], [1, 0], [4, 0]])
+
+    def after(users, items, lr):
+        moved = [users.copy(), items.copy(), np.zeros(5), np.zeros(1)]
+        return descend(*moved, pairs, 1, 1, 10, lr, 0.0, np.random.default_rng(0)), moved
+
+    # The only item is both the liked and the drawn one.
+    for user in range(5):
+        slope = np.zeros(3)
+        for d in range(3):
+            up, down = (start[0].copy() for _ in range(2))
+            up[user, d] += 1e-6
+            down[user, d] -= 1e-6
+            slope[d] = (after(up, start[1], 0)[0] - after(down, start[1], 0)[0]) / 2e-6
+        step = start[0][user] - after(*start, 1e-3)[1][0][user]
+        # A first AdaGrad step has the gradient's direction and a length that doesn't depend on it.
+        expected = 1e-3 * slope / np.sqrt((slope ** 2).mean() + 1e-8)
+        np.testing.assert_allclose(step, expected, atol=1e-7)
+
+
+def test_two_tower_beats_popularity_where_users_have_a_taste(spark, data_dir):
+    r = retrievers(spark, f"{data_dir}/sf0.01", "taste_ratings")
+    model = neural.fit_two_tower_model(r.prepared)
+    assert model.losses == sorted(model.losses, reverse=True) and model.losses[-1] < 1.0
+    lists = [("two_tower", neural.two_tower_topk(model, r.train.select("user_idx", "item_idx"), 10)), ("popular", r.popular(10))]
+    recall = {x.model: x.recall for x in compare_models(lists, truth_rows(r.prepared.test), (10,)).collect()}
+    assert recall["two_tower"] > 2 * recall["popular"]
 
 
 def test_als_candidates_laws(spark, tiny_root):

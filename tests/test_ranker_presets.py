@@ -11,7 +11,7 @@ from marquee.plans.ranking import PRESETS
 @pytest.mark.parametrize("preset", PRESETS)
 def test_presets_state_the_number_of_trees(monkeypatch, preset):
     monkeypatch.setattr(hybrid, "fit_ranker", lambda table, features, step, trees, min_leaf: trees)
-    assert hybrid.fit_preset(None, preset)[0] == PRESETS[preset]["trees"] >= 200
+    assert hybrid.fit_preset(None, preset) == PRESETS[preset]["trees"] >= 200
 
 
 def test_no_job_sets_another_number():

@@ -4,14 +4,15 @@ Sources are long tables ``(user_idx, item_idx, rank, score)`` tagged with a
 name and an order.  Blends are a union, one aggregate per (user, item) and a
 per-user top-k; scores are added in source order so every engine gets the
 same bits, and ranking uses the score rounded to 1e-9 so that float noise
-never decides a tie.
+never decides a tie.  Candidates are partitioned by user once, which serves
+all of these steps; a user has at most a few lists of bounded length.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.topk import topk
@@ -39,6 +40,33 @@ def tag_sources(sources: list[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _by_source(n_sources: int, value) -> Column:
+    """``value(n)`` where ``n`` is the row's source."""
+    found = F.lit(None)
+    for n in range(n_sources):
+        found = F.when(F.col("source_order") == n, value(n)).otherwise(found)
+    return found
+
+
+def _sum_of_sources(contributions: DataFrame, names: list[str], k: int, users: DataFrame | None = None) -> DataFrame:
+    """Best ``k`` items per user by the sum of their sources' contributions ``_c``.
+
+    A source counts once per item, with its largest contribution.  Ties go to
+    the earliest source, then to its rank.
+    """
+    first = F.col("source_order").cast("long") * F.lit(1 << 32) + F.col("rank")
+    blended = contributions.groupBy("user_idx", "item_idx").agg(
+        *[F.max(F.when(F.col("source_order") == n, F.col("_c"))).alias(f"_c{n}") for n in range(len(names))],
+        F.min(first).alias("_first"))
+    if users is not None:
+        blended = blended.join(users.select("user_idx").distinct(), "user_idx", "left_semi")
+    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"_c{n}"), F.lit(0.0)) for n in range(len(names))])
+    tags = F.concat_ws(",", *[F.when(F.col(f"_c{n}").isNotNull(), F.lit(name)) for n, name in enumerate(names)])
+    ranked = topk(blended.withColumn("score", total), ["user_idx"],
+                  [quantised("score").desc(), F.col("_first").asc(), F.col("item_idx").asc()], k)
+    return ranked.select("user_idx", "item_idx", "rank", "score", tags.alias("sources"))
+
+
 def reciprocal_rank(sources: list[tuple[str, float, DataFrame]], k: int = 200) -> DataFrame:
     """``score = sum of weight / rank`` (rank from 1, no smoothing), best ``k`` per user.
 
@@ -46,24 +74,9 @@ def reciprocal_rank(sources: list[tuple[str, float, DataFrame]], k: int = 200) -
     appearance: earliest source, then its rank.  ``sources`` is the names of
     contributing sources joined by ',' in source order.
     """
-    tagged = tag_sources([(name, df) for name, _, df in sources])
-    weights = {name: w for name, w, _ in sources}
-    contrib = F.lit(0.0)
-    for n, (name, _, _) in enumerate(sources):
-        contrib = F.when(F.col("source_order") == n, F.lit(weights[name]) / F.col("rank")).otherwise(contrib)
-    tagged = tagged.withColumn("_c", contrib)
-    aggs = [F.max(F.when(F.col("source_order") == n, F.col("_c"))).alias(f"_c{n}") for n in range(len(sources))]
-    blended = tagged.groupBy("user_idx", "item_idx").agg(
-        *aggs,
-        F.min(F.struct("source_order", "rank")).alias("_first"),
-        F.sort_array(F.collect_list(F.struct("source_order", "source"))).alias("_srcs"),
-    )
-    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"_c{n}"), F.lit(0.0)) for n in range(len(sources))])
-    blended = blended.withColumn("score", total).withColumn(
-        "sources", F.array_join(F.transform("_srcs", lambda s: s["source"]), ","))
-    ranked = topk(blended, ["user_idx"],
-                  [quantised("score").desc(), F.col("_first.source_order").asc(), F.col("_first.rank").asc()], k)
-    return ranked.select("user_idx", "item_idx", "rank", "score", "sources")
+    names, weights = [name for name, _, _ in sources], [w for _, w, _ in sources]
+    tagged = tag_sources([(name, df) for name, _, df in sources]).repartition("user_idx")
+    return _sum_of_sources(tagged.withColumn("_c", _by_source(len(names), lambda n: F.lit(weights[n]) / F.col("rank"))), names, k)
 
 
 def priority_union(sources: list[tuple[str, DataFrame]], k: int = 200) -> DataFrame:
@@ -81,13 +94,12 @@ def minmax_normalize(cands: DataFrame, keys: tuple[str, ...] = ("user_idx", "sou
 
     A list repeating an item keeps its first (best-ranked) score.
     """
-    first = cands.groupBy(*keys, "item_idx").agg(F.min_by("score", "rank").alias("score"),
-                                                  F.min("rank").alias("rank"))
-    stats = first.groupBy(*keys).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    rng = F.col("_hi") - F.col("_lo")
-    return first.join(stats, list(keys)).withColumn(
-        "norm_score", F.when(rng < NORM_EPS, F.lit(0.0)).otherwise((F.col("score") - F.col("_lo")) / rng)
-    ).drop("_lo", "_hi")
+    first = cands.groupBy(*keys, "item_idx").agg(F.min_by("score", "rank").alias("score"), F.min("rank").alias("rank"))
+    each = Window.partitionBy(*keys)
+    low, range_ = F.min("score").over(each), F.max("score").over(each) - F.min("score").over(each)
+    return first.withColumns({"_low": low, "_range": range_}).withColumn(
+        "norm_score", F.when(F.col("_range") < NORM_EPS, F.lit(0.0)).otherwise((F.col("score") - F.col("_low")) / F.col("_range"))
+    ).drop("_low", "_range")
 
 
 def pack_lists(ranked: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -126,32 +138,14 @@ def weighted_normalized(sources: list[tuple[str, float, DataFrame]], k: int = 20
     (score column null) counts as membership, weight * 1.  ``tags`` lists the
     contributing tags in source order.
     """
-    tagged = tag_sources([(name, df) for name, _, df in sources])
-    normed = minmax_normalize(tagged.where(F.col("score").isNotNull()))
-    member = tagged.where(F.col("score").isNull()).groupBy("user_idx", "source", "item_idx").agg(
-        F.min("rank").alias("rank")).withColumn("norm_score", F.lit(1.0))
-    parts = normed.select("user_idx", "source", "item_idx", "rank", "norm_score").unionByName(member)
-    order = {name: n for n, (name, _, _) in enumerate(sources)}
-    w = F.lit(0.0)
-    so = F.lit(0)
-    for name, weight, _ in sources:
-        w = F.when(F.col("source") == name, F.lit(weight)).otherwise(w)
-        so = F.when(F.col("source") == name, F.lit(order[name])).otherwise(so)
-    parts = parts.withColumn("_contrib", w * F.col("norm_score")).withColumn("source_order", so)
-    aggs = [F.max(F.when(F.col("source_order") == n, F.col("_contrib"))).alias(f"_c{n}")
-            for n in range(len(sources))]
-    blended = parts.groupBy("user_idx", "item_idx").agg(
-        *aggs, F.min(F.struct("source_order", "rank")).alias("_first"),
-        F.sort_array(F.collect_set(F.struct("source_order", "source"))).alias("_srcs"))
-    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"_c{n}"), F.lit(0.0)) for n in range(len(sources))])
-    blended = blended.withColumn("score", total).withColumn(
-        "sources", F.array_join(F.transform("_srcs", lambda s: s["source"]), ","))
-    if users is not None:
-        blended = blended.join(users.select("user_idx").distinct(), "user_idx", "left_semi")
-    ranked = topk(blended, ["user_idx"],
-                  [quantised("score").desc(), F.col("_first.source_order").asc(), F.col("_first.rank").asc(),
-                   F.col("item_idx").asc()], k)
-    return ranked.select("user_idx", "item_idx", "rank", "score", "sources")
+    names, weights = [name for name, _, _ in sources], [w for _, w, _ in sources]
+    tagged = tag_sources([(name, df) for name, _, df in sources]).repartition("user_idx")
+    scored = minmax_normalize(tagged.where(F.col("score").isNotNull()), ("user_idx", "source_order"))
+    member = tagged.where(F.col("score").isNull()).withColumn("norm_score", F.lit(1.0))
+    columns = ["user_idx", "source_order", "item_idx", "rank", "norm_score"]
+    parts = scored.select(columns).union(member.select(columns)).repartition("user_idx")
+    return _sum_of_sources(parts.withColumn("_c", _by_source(len(names), lambda n: F.lit(weights[n]) * F.col("norm_score"))),
+                           names, k, users)
 
 
 def weighted_raw(sources: list[tuple[str, float, DataFrame]], k: int = 200,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from marquee.operators.candidates import popular_list
 from marquee.plans.features import FeatureStore, build_feature_store
 from marquee.plans.prep import Prepared, prepare
 from marquee.plans.retrieval import RETRIEVAL_CTE, genre_neighbors, item_knn, item_neighbor_table, popular_candidates
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_table
 
 # Reciprocal-rank weights of the deterministic sources, in source order.
@@ -94,10 +94,10 @@ def reciprocal_rank_blend(spark: SparkSession, root: str, k: int = 200) -> DataF
 
 
 def generate_prior_candidates(spark: SparkSession, root: str, k: int = 200, out: str | None = None) -> DataFrame:
-    cands = prior_candidates(retrievers(spark, root), k)
-    if out:
-        pack_lists(cands, {"candidates": "item_idx", "v2_scores": "score", "v2_sources": "source"}).write.parquet(
-            os.path.join(out, "prior_candidates"))
+    """The merged prior candidates; also stored as one row of ordered lists per user."""
+    cands = prior_candidates(retrievers(spark, root), k).checkpoint()
+    store(pack_lists(cands, {"candidates": "item_idx", "v2_scores": "score", "v2_sources": "source"}),
+          output_folder(spark, out, "candidates"), "prior_candidates")
     return cands
 
 
@@ -111,9 +111,7 @@ def minmax_normalize_scores(spark: SparkSession, root: str) -> DataFrame:
 def pack_candidate_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     lists = pack_lists(reciprocal_rank_blend(spark, root),
                        {"items": "item_idx", "scores": "score", "sources": "sources"})
-    if out:
-        lists.write.parquet(os.path.join(out, "candidate_lists"))
-    return lists
+    return store(lists, output_folder(spark, out, "candidates"), "candidate_lists")
 
 
 def unpack_candidate_lists(spark: SparkSession, root: str, max_k: int = 200) -> DataFrame:

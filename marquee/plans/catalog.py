@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import genre_tokens
 from marquee.plans.prep import INTERACTIONS_CTE, prepare
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_table
 
 
@@ -45,12 +44,10 @@ def item_genre_rows(items: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def attach_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Item dimension for every indexed item; written to ``out`` when given."""
+    """Item dimension for every indexed item, stored in ``out`` or a new folder."""
     prepared = prepare(spark, root)
     dim = attach_catalog_items(prepared.items, read_table(spark, root, "movies"))
-    if out:
-        dim.write.parquet(os.path.join(out, "dim_items"))
-    return dim
+    return store(dim, output_folder(spark, out, "catalog"), "dim_items")
 
 
 def normalize_titles(spark: SparkSession, root: str) -> DataFrame:

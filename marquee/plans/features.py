@@ -6,7 +6,6 @@ timestamp, a one-row aggregate joined to every row (a broadcast of one row).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +15,7 @@ from marquee.functions.columns import SECONDS_PER_DAY, decay_weight
 from marquee.operators.ordinal import with_ordinal
 from marquee.plans.catalog import CATALOG_CTE, item_genre_rows
 from marquee.plans.prep import prepare
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_table
 
 HALF_LIFE_DAYS = 30.0
@@ -147,19 +147,17 @@ def feature_store(spark: SparkSession, root: str) -> FeatureStore:
     return build_feature_store(prepared.train, prepared.items, read_table(spark, root, "movies"))
 
 
-def write_feature_store(store: FeatureStore, out: str) -> None:
-    for name in ("item_features", "user_features", "item_genres", "genre_priors", "genre_affinity"):
-        getattr(store, name).write.parquet(os.path.join(out, name))
+def write_feature_store(features: FeatureStore, folder: str) -> dict[str, DataFrame]:
+    """The stored tables by name."""
+    names = ("item_features", "user_features", "item_genres", "genre_priors", "genre_affinity")
+    return {name: store(getattr(features, name), folder, name) for name in names}
 
 
 # Jobs over a root folder.
 
 def refresh_feature_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the five feature tables (written to ``out`` when given); return user features."""
-    store = feature_store(spark, root)
-    if out:
-        write_feature_store(store, out)
-    return store.user_features
+    """Store the five feature tables in ``out`` or a new folder; return the stored user features."""
+    return write_feature_store(feature_store(spark, root), output_folder(spark, out, "features"))["user_features"]
 
 
 def time_decay_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -169,9 +167,7 @@ def time_decay_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def item_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = item_feature_table(time_decay(prepare(spark, root).train))
-    if out:
-        table.write.parquet(os.path.join(out, "item_features"))
-    return table
+    return store(table, output_folder(spark, out, "features"), "item_features")
 
 
 def undecayed_features(spark: SparkSession, root: str) -> DataFrame:
@@ -180,23 +176,17 @@ def undecayed_features(spark: SparkSession, root: str) -> DataFrame:
 
 def item_genres(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = item_genre_rows(prepare(spark, root).items, read_table(spark, root, "movies"))
-    if out:
-        table.write.parquet(os.path.join(out, "item_genres"))
-    return table
+    return store(table, output_folder(spark, out, "features"), "item_genres")
 
 
 def genre_priors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = feature_store(spark, root).genre_priors
-    if out:
-        table.write.parquet(os.path.join(out, "genre_priors"))
-    return table
+    return store(table, output_folder(spark, out, "features"), "genre_priors")
 
 
 def genre_affinity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table = feature_store(spark, root).genre_affinity
-    if out:
-        table.write.parquet(os.path.join(out, "genre_affinity"))
-    return table
+    return store(table, output_folder(spark, out, "features"), "genre_affinity")
 
 
 def genre_affinity_v1(spark: SparkSession, root: str) -> DataFrame:

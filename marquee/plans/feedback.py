@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +10,9 @@ from marquee.functions.columns import parse_decimal_long
 from marquee.operators import feedback as fb
 from marquee.operators.topk import topk
 from marquee.plans.prep import rating_rejection
-from marquee.session import checkpoint_dir
 from marquee.sources.applogs import parse_log_lines
 from marquee.sources.eventlog import append_events, read_events
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import SCHEMAS, read_table
 
 # Canonical interaction vocabulary and device list, exact spellings.
@@ -130,15 +128,15 @@ def liked_genres(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
 
 
 def validate_app_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per event: accepted flag and reason.  With ``out``, accepted rows and the
-    quarantined rejects are written as two tables."""
-    checked = validate_events(read_table(spark, root, "app_events"))
-    if out:
-        checked.where("accepted").drop("accepted", "reason").write.parquet(
-            os.path.join(out, "accepted_events"))
-        checked.where(~F.col("accepted")).drop("accepted").write.parquet(
-            os.path.join(out, "rejected_events"))
-    return checked.select("event_id", "accepted", "reason")
+    """Per event: accepted flag and reason.
+
+    Accepted rows and the quarantined rejects are stored as two tables in ``out`` or a new folder.
+    """
+    checked, folder = validate_events(read_table(spark, root, "app_events")), output_folder(spark, out, "events")
+    accepted = store(checked.where("accepted").drop("accepted", "reason"), folder, "accepted_events")
+    rejected = store(checked.where(~F.col("accepted")).drop("accepted"), folder, "rejected_events")
+    return accepted.select("event_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")).union(
+        rejected.select("event_id", F.lit(False), "reason"))
 
 
 def merge_event_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -162,17 +160,15 @@ def merge_event_ratings(spark: SparkSession, root: str, out: str | None = None)
     rows = history.withColumn("source", F.lit("ratings")).select(columns).union(given.where("reason is null").select(columns))
     # On a full tie the history wins, as its name is the greater one.
     best = rows.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating", "source")).alias("best"))
-    folder = out or os.path.join(checkpoint_dir(spark), f"ratings-{uuid.uuid4().hex}")
-    given.where("reason is not null").select("event_id", "user_id", "item_id", "rating", "timestamp", "reason").write.parquet(
-        os.path.join(folder, "rejected_event_ratings"))
-    merged = os.path.join(folder, "merged_ratings")
-    best.select("userId", "movieId", "best.rating", "best.timestamp", "best.source").write.parquet(merged)
-    return spark.read.parquet(merged)
+    folder = output_folder(spark, out, "ratings")
+    store(given.where("reason is not null").select("event_id", "user_id", "item_id", "rating", "timestamp", "reason"),
+          folder, "rejected_event_ratings")
+    return store(best.select("userId", "movieId", "best.rating", "best.timestamp", "best.source"), folder, "merged_ratings")
 
 
 def append_feedback_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Append the feedback table to a JSON-lines event folder and read the folder back."""
-    target = folder or os.path.join(checkpoint_dir(spark), f"feedback-log-{uuid.uuid4().hex}")
+    target = output_folder(spark, folder, "feedback-log")
     append_events(feedback_events(spark, root), target, batch_id=0)
     return read_events(spark, target, SCHEMAS["feedback_events"])
 

@@ -34,12 +34,13 @@ from marquee.plans.models import implicit_als
 from marquee.plans.posters import merge_fetches, resolve_rows
 from marquee.plans.ranking import (
     ITEM4, PRESETS, USER4, Ranker, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
-    positive_probability, ranker_exists, sample_pairs, save_ranker,
+    positive_probability, ranker_exists, sample_pairs, save_ranker, with_user_item_features,
 )
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
 from marquee.plans.slates import to_index
 from marquee.session import checkpoint_dir
 from marquee.sources.eventlog import write_once
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_optional, read_stored, table_path
 from marquee.streaming.slate_refresh import run_slate_refresh, served_slates
 
@@ -133,9 +134,7 @@ def val_truth(L: Learned) -> DataFrame:
 
 def with_features(L: Learned, rows: DataFrame) -> DataFrame:
     """Attach USER4 and ITEM4 (missing values 0)."""
-    user_f = L.r.store.user_features.select("user_idx", *USER4)
-    item_f = L.r.store.item_features.select("item_idx", *ITEM4)
-    out = rows.join(user_f, "user_idx", "left").join(item_f, "item_idx", "left")
+    out = with_user_item_features(L.r, rows)
     for c in USER4 + ITEM4:
         out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
     return out
@@ -237,10 +236,10 @@ def source_flag_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blend_retrieval_candidates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Blend the learned and prior lists; with ``out`` the per-user ordered lists are written there."""
+    """Blend the learned and prior lists; also stored as one row of ordered lists per user."""
     blend = learned(spark, root).normalized()
-    if out:
-        pack_lists(blend, {"candidates": "item_idx", "scores": "score", "sources": "sources"}).write.parquet(out)
+    store(pack_lists(blend, {"candidates": "item_idx", "scores": "score", "sources": "sources"}),
+          output_folder(spark, out, "candidates"), "blended_candidates")
     return blend
 
 
@@ -250,12 +249,8 @@ def pointwise_v3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_pointwise_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The sixteen session-aware features per labelled blended candidate (val truth)."""
-    L = learned(spark, root)
-    table = L.pointwise()
-    if out:
-        table.write.parquet(out)
-    return table
+    """The sixteen session-aware features per labelled blended candidate (val truth), stored in ``out`` or a new folder."""
+    return learned(spark, root, output_folder(spark, out, "ranking")).pointwise()
 
 
 def train_pointwise_ranker(spark: SparkSession, root: str, preset: str = "v4_val", trees: int | None = None,

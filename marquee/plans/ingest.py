@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.columns import parse_decimal_long
+from marquee.sources.outputs import output_folder
 from marquee.sources.tables import SCHEMAS, MissingColumnError, read_table
 
 RAW_TABLES = ("ratings", "movies", "tags", "links")
@@ -115,20 +116,16 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str, re
 
 
 def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None, reuse: bool = True) -> DataFrame:
-    """Typed ingest; with ``out`` the four tables are written there and the view reads them back."""
-    tables = typed_tables(spark, root)
-    if out:
-        paths = write_tables(spark, tables, out, reuse)
-        tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    """Typed ingest: the four tables are stored in ``out`` or a new folder, and the view reads them back."""
+    paths = write_tables(spark, typed_tables(spark, root), output_folder(spark, out, "raw"), reuse)
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     return enrich_ratings(tables["ratings"], tables["movies"])
 
 
 def ingest_csv(spark: SparkSession, root: str, out: str | None = None, reuse: bool = True) -> DataFrame:
     """As :func:`ingest_raw_tables`, for a folder of CSV exports (ratings.csv, movies.csv, ...)."""
-    tables = read_csv_tables(spark, root)
-    if out:
-        paths = write_tables(spark, tables, out, reuse)
-        tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    paths = write_tables(spark, read_csv_tables(spark, root), output_folder(spark, out, "raw"), reuse)
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     return enrich_ratings(tables["ratings"], tables["movies"])
 
 

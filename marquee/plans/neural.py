@@ -7,8 +7,6 @@ user in the common ``(user_idx, item_idx, rank, score)`` shape.
 
 from __future__ import annotations
 
-import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +18,7 @@ from marquee.operators.topk import topk
 from marquee.operators.vectors import inner_product_topk
 from marquee.plans.prep import Prepared, prepare
 from marquee.plans.sequences import MAX_LEN, active_universe_rows, holdout_sequence_rows, next_item_example_rows
-from marquee.session import checkpoint_dir
+from marquee.sources.outputs import output_folder, store
 
 # Width of the two-tower vectors.
 TT_DIM = 64
@@ -139,9 +137,7 @@ def export_embeddings(spark: SparkSession, root: str, out: str | None = None) ->
     items = export_vectors(model.items, pairs, "item_idx", "item")
     table = users.select(F.lit("user").alias("kind"), F.col("user_idx").alias("idx"), "vec").unionByName(
         items.select(F.lit("item").alias("kind"), F.col("item_idx").alias("idx"), "vec"))
-    if out:
-        table.write.parquet(out)
-    return table
+    return store(table, output_folder(spark, out, "embeddings"), "embeddings")
 
 
 def two_tower_candidates(spark: SparkSession, root: str, k: int = 200) -> DataFrame:
@@ -152,7 +148,7 @@ def two_tower_candidates(spark: SparkSession, root: str, k: int = 200) -> DataFr
 def fit_sequence_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Fit the recurrent model, store the last epoch's weights, report loss per epoch."""
     model = fit_sequence(prepare(spark, root))
-    target = path or os.path.join(checkpoint_dir(spark), f"sequence-model-{uuid.uuid4().hex}")
+    target = output_folder(spark, path, "sequence-model")
     save_sequence_model(spark, model, target)
     return spark.createDataFrame(
         [(e, tl, vl, tr, vr, target) for e, tl, vl, tr, vr in model.report],

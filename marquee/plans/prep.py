@@ -7,13 +7,13 @@ and a leave-last-out split by time.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ordinal import dense_index_by_kind, with_ordinal
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_table
 
 POSITIVE_THRESHOLD = 3.5
@@ -124,32 +124,27 @@ def prepare(spark: SparkSession, root: str, ratings: str = "ratings") -> Prepare
     return prepare_ratings(read_table(spark, root, ratings))
 
 
-def write_prepared(prepared: Prepared, out: str) -> None:
-    """Store the id maps, the three splits and the quarantined rows under ``out``."""
-    prepared.users.write.parquet(os.path.join(out, "users"))
-    prepared.items.write.parquet(os.path.join(out, "items"))
-    for split in ("train", "val", "test"):
-        getattr(prepared, split).write.parquet(os.path.join(out, split))
-    prepared.rejected.write.parquet(os.path.join(out, "rejected_ratings"))
+def write_prepared(prepared: Prepared, folder: str) -> dict[str, DataFrame]:
+    """Store the id maps, the three splits and the quarantined rows; returns the stored tables by name."""
+    tables = {name: getattr(prepared, name) for name in ("users", "items", "train", "val", "test")}
+    return {name: store(df, folder, name) for name, df in {**tables, "rejected_ratings": prepared.rejected}.items()}
 
 
 def prepare_interactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned, indexed and split interactions, one row per kept (user, movie).
 
-    With ``out``, the maps, splits and rejected rows are also written there.
+    The maps, splits and rejected rows are stored in ``out`` or a new folder.
     """
     prepared = prepare(spark, root)
-    if out:
-        write_prepared(prepared, out)
+    write_prepared(prepared, output_folder(spark, out, "prepared"))
     return prepared.interactions.select(*INTERACTION_COLUMNS)
 
 
 def dense_id_maps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """``(kind, raw_id, idx)`` for users and items of the kept ratings."""
-    prepared = prepare(spark, root)
-    if out:
-        prepared.users.write.parquet(os.path.join(out, "users"))
-        prepared.items.write.parquet(os.path.join(out, "items"))
+    prepared, folder = prepare(spark, root), output_folder(spark, out, "prepared")
+    store(prepared.users, folder, "users")
+    store(prepared.items, folder, "items")
     return prepared.id_maps
 
 

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.boosting import BoostedTrees, fit_boosted_trees, from_frame, probability
+from marquee.operators.joins import broadcast_if_small
 from marquee.operators.topk import topk
 from marquee.plans.blending import Retrievers, prior_candidates, retrievers
 from marquee.plans.evaluation import EVAL_CTE
 from marquee.plans.features import genre_affinity_v1_table, popularity_bucket_table
 from marquee.sources.eventlog import write_once
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_stored
 
 USER4 = ["user_interactions", "user_conf_sum", "user_conf_decay_sum", "user_days_since_last"]
@@ -44,20 +46,39 @@ PRESETS = {
 }
 
 
-def genre_mean(pairs: DataFrame, item_genres: DataFrame, affinity: DataFrame, cols: list[str]) -> DataFrame:
-    """Mean over the item's genres of the user's affinity columns; missing counts 0, no genres gives 0."""
-    keyed = pairs.select("user_idx", "item_idx").distinct()
-    per_genre = keyed.join(item_genres.select("item_idx", "genre"), "item_idx").join(
-        affinity.select("user_idx", "genre", *cols), ["user_idx", "genre"], "left")
-    means = per_genre.groupBy("user_idx", "item_idx").agg(
-        *[F.avg(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in cols])
-    return keyed.join(means, ["user_idx", "item_idx"], "left").fillna(0.0, subset=cols)
+def item_side(table: DataFrame) -> DataFrame:
+    """A table of one row per item for joins with candidate pairs.
+
+    Most users share the popular items, so pairs aren't shuffled by item
+    unless the catalogue is too large to be broadcast.
+    """
+    return broadcast_if_small(table.checkpoint())
+
+
+def with_genre_means(pairs: DataFrame, item_genres: DataFrame, affinity: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """Add the mean over the item's genres of the user's affinity columns; missing counts 0, no genres gives 0.
+
+    ``cols`` maps columns of ``affinity`` to the added ones.  A user's
+    affinities are one map and an item's genres one list, so pairs stay single rows.
+    """
+    genres = item_genres.groupBy("item_idx").agg(F.sort_array(F.collect_set("genre")).alias("_genres"))
+    users = affinity.groupBy("user_idx").agg(
+        F.map_from_entries(F.collect_list(F.struct("genre", F.struct(*cols)))).alias("_affinity"))
+    rows = pairs.join(item_side(genres), "item_idx", "left").join(users, "user_idx", "left")
+
+    def mean(column: str):
+        total = F.aggregate("_genres", F.lit(0.0), lambda sum_, genre: sum_ + F.coalesce(
+            F.try_element_at("_affinity", genre)[column], F.lit(0.0)))
+        return F.coalesce(total / F.size("_genres"), F.lit(0.0))
+
+    return rows.withColumns({name: mean(column) for column, name in cols.items()}).drop("_genres", "_affinity")
+
+
+AFFINITY_MEANS = {"user_genre_aff": "user_item_genre_aff", "user_genre_aff_decay": "user_item_genre_aff_decay"}
 
 
 def pair_genre_affinity_rows(r: Retrievers, pairs: DataFrame) -> DataFrame:
-    out = genre_mean(pairs, r.store.item_genres, r.store.genre_affinity, ["user_genre_aff", "user_genre_aff_decay"])
-    return out.select("user_idx", "item_idx", F.col("user_genre_aff").alias("user_item_genre_aff"),
-                      F.col("user_genre_aff_decay").alias("user_item_genre_aff_decay"))
+    return with_genre_means(pairs.select("user_idx", "item_idx"), r.store.item_genres, r.store.genre_affinity, AFFINITY_MEANS)
 
 
 def item_genre_counts(r: Retrievers) -> DataFrame:
@@ -66,27 +87,24 @@ def item_genre_counts(r: Retrievers) -> DataFrame:
 
 def pair_features_v1_rows(r: Retrievers, pairs: DataFrame) -> DataFrame:
     pop = popularity_bucket_table(r.train).select("item_idx", "pop_bucket", "item_pop_conf")
-    aff = genre_mean(pairs, r.store.item_genres, genre_affinity_v1_table(r.train, r.store.item_genres),
-                     ["user_genre_aff"])
-    out = (pairs.select("user_idx", "item_idx").join(pop, "item_idx", "left")
-           .join(aff, ["user_idx", "item_idx"], "left").join(item_genre_counts(r), "item_idx", "left"))
+    items = item_side(pop.join(item_genre_counts(r), "item_idx", "full"))
+    out = with_genre_means(pairs.select("user_idx", "item_idx"), r.store.item_genres, genre_affinity_v1_table(r.train, r.store.item_genres),
+                           {"user_genre_aff": "mean_aff"}).join(items, "item_idx", "left")
     return out.select("user_idx", "item_idx",
                       F.coalesce("pop_bucket", F.lit(0)).cast("int").alias("pop_bucket"),
-                      F.coalesce("user_genre_aff", F.lit(0.0)).alias("user_genre_aff"),
+                      F.col("mean_aff").alias("user_genre_aff"),
                       F.coalesce("item_pop_conf", F.lit(0.0)).alias("item_pop_conf"),
                       F.coalesce("item_genre_count", F.lit(0)).cast("double").alias("item_genre_count"))
 
 
 def with_user_item_features(r: Retrievers, pairs: DataFrame) -> DataFrame:
-    user_f = r.store.user_features.select("user_idx", *USER4)
-    item_f = r.store.item_features.select("item_idx", *ITEM4)
-    return pairs.join(user_f, "user_idx", "left").join(item_f, "item_idx", "left")
+    """Attach USER4 and ITEM4, null where there are none."""
+    return pairs.join(item_side(r.store.item_features.select("item_idx", *ITEM4)), "item_idx", "left").join(
+        r.store.user_features.select("user_idx", *USER4), "user_idx", "left")
 
 
 def pair_features_v2_rows(r: Retrievers, pairs: DataFrame) -> DataFrame:
-    base = with_user_item_features(r, pairs.select("user_idx", "item_idx"))
-    out = base.join(item_genre_counts(r), "item_idx", "left").join(
-        pair_genre_affinity_rows(r, pairs), ["user_idx", "item_idx"], "left")
+    out = with_user_item_features(r, pair_genre_affinity_rows(r, pairs)).join(item_side(item_genre_counts(r)), "item_idx", "left")
     return out.select("user_idx", "item_idx",
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES_V2])
 
@@ -187,10 +205,7 @@ def pair_features_v2(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_training_pairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     r = retrievers(spark, root)
-    pairs = sample_pairs(r.train, popularity_bucket_table(r.train))
-    if out:
-        pairs.write.parquet(os.path.join(out, "training_pairs"))
-    return pairs
+    return store(sample_pairs(r.train, popularity_bucket_table(r.train)), output_folder(spark, out, "ranking"), "training_pairs")
 
 
 PAIRS_CTE = EVAL_CTE + """,

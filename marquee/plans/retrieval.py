@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +16,8 @@ from marquee.operators.vectors import (
 )
 from marquee.plans.features import FEATURES_CTE, build_feature_store
 from marquee.plans.prep import prepare
-from marquee.session import checkpoint_dir
 from marquee.sources.eventlog import write_once
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_stored, read_table
 
 NEIGHBORS_K = 100
@@ -110,9 +108,7 @@ def seen_filter_with_fallback(spark: SparkSession, root: str, k: int = 10) -> Da
 
 def item_neighbors(spark: SparkSession, root: str, k: int = NEIGHBORS_K, out: str | None = None) -> DataFrame:
     table = item_neighbor_table(prepare(spark, root).train, k)
-    if out:
-        table.write.parquet(os.path.join(out, "item_neighbors"))
-    return table
+    return store(table, output_folder(spark, out, "retrieval"), "item_neighbors")
 
 
 def item_knn_candidates(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
@@ -135,7 +131,7 @@ def approx_inner_product_topk(spark: SparkSession, root: str, k: int = 200,
                               index_path: str | None = None) -> DataFrame:
     """Retrieval through a stored item index; the index is built once per ``index_path``."""
     users, items = embedding_vectors(spark, root)
-    return indexed_topk(users, items, k, index_path or os.path.join(checkpoint_dir(spark), f"ivf-index-{uuid.uuid4().hex}"))
+    return indexed_topk(users, items, k, output_folder(spark, index_path, "item-index"))
 
 
 def indexed_topk(users: DataFrame, items: DataFrame, k: int, index_path: str) -> DataFrame:

@@ -8,13 +8,12 @@ by user, so a very heavy user never sends its whole history to one task.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.catalog import CATALOG_CTE, attach_catalog_items
 from marquee.plans.prep import prepare
+from marquee.sources.outputs import output_folder, store
 from marquee.sources.tables import read_table
 
 MAX_LEN = 50
@@ -142,10 +141,7 @@ def active_universe(spark: SparkSession, root: str, users: int = 50000, items: i
 
 
 def session_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    table = session_table(spark, root)[3]
-    if out:
-        table.write.parquet(os.path.join(out, "session_features"))
-    return table
+    return store(session_table(spark, root)[3], output_folder(spark, out, "features"), "session_features")
 
 
 SEQUENCES_CTE = CATALOG_CTE + """,

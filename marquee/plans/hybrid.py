@@ -33,7 +33,7 @@ from marquee.plans.feedback import feedback_events, v3_events, v4_events
 from marquee.plans.models import implicit_als
 from marquee.plans.posters import merge_fetches, resolve_rows
 from marquee.plans.ranking import (
-    ITEM4, PRESETS, USER4, Ranker, fit_ranker, fit_stats, load_ranker, pair_features_v2_rows,
+    ITEM4, PRESETS, USER4, Ranker, fit_ranker, fit_stats, item_side, load_ranker, pair_features_v2_rows,
     positive_probability, ranker_exists, sample_pairs, save_ranker, with_user_item_features,
 )
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
@@ -51,6 +51,16 @@ HYBRID_RRF_WEIGHTS = [("pop", 0.4), ("item_item", 1.0), ("als", 1.0), ("genre_nb
 SESSION_FEATURES = ["short_term_boost", "sess_hot", "sess_warm", "sess_cold"]
 
 
+def stored_table(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    """Table ``name`` of ``folder``, which is built and stored if it isn't there yet."""
+    path = f"{folder}/{name}"
+    found = read_stored(spark, path)
+    if found is None:
+        write_once(build().write, path)
+        found = spark.read.parquet(path)
+    return found
+
+
 @dataclass
 class Learned:
     """The learned candidate lists, their blend and the fitted ranker, each made once and stored in ``folder``.
@@ -65,13 +75,7 @@ class Learned:
     _models: dict = field(default_factory=dict)
 
     def _stored(self, name: str, build) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        spark = self.r.train.sparkSession
-        found = read_stored(spark, path)
-        if found is None:
-            write_once(build().write, path)
-            found = spark.read.parquet(path)
-        return found
+        return stored_table(self.r.train.sparkSession, self.folder, name, build)
 
     def _model(self, name: str, fit):
         if name not in self._models:
@@ -185,13 +189,6 @@ def explained(L: Learned, slate: DataFrame, v3: bool = False) -> DataFrame:
                       untitled_sequence=not v3)
 
 
-def hybrid_sources(r: Retrievers, k: int) -> list[tuple[str, float, DataFrame]]:
-    """Name, blend weight and list of each of the hybrid slate's retrievers."""
-    als = implicit_als(r.train, "confidence", alpha=20.0, k=k).checkpoint()
-    lists = {"pop": r.popular(k), "item_item": r.item_item(k), "als": als, "genre_nb": r.genre(k)}
-    return [(name, w, lists[name]) for name, w in HYBRID_RRF_WEIGHTS]
-
-
 def labelled_pairs(r: Retrievers) -> DataFrame:
     """Pairs sampled from the train split, so that val and test stay unseen."""
     return sample_pairs(r.train, popularity_bucket_table(r.train)).select("user_idx", "item_idx", "label").checkpoint()
@@ -210,13 +207,46 @@ def fit_held_out(parts: DataFrame, preset: str, trees: int | None, path: str):
     return model
 
 
-def rank_hybrid(r: Retrievers, blend: DataFrame, trees: int | None = None) -> DataFrame:
-    """``blend`` ordered by the V2 ranker, with its features, ``ranker_score``, ``blend_rank`` and ``blend_score``."""
-    parts = stratified_split(pair_table(r, labelled_pairs(r), pair_features_v2_rows)).checkpoint()
-    model = fit_held_out(parts, "v2", trees, f"{checkpoint_dir(r.train.sparkSession)}/ranker-{uuid.uuid4().hex}")
-    rows = blend.withColumnsRenamed({"rank": "blend_rank", "score": "blend_score"})
-    scored = positive_probability(model, pair_table(r, rows, pair_features_v2_rows))
-    return topk(scored, ["user_idx"], [F.col("ranker_score").desc(), F.col("blend_rank").asc()], None)
+@dataclass
+class Hybrid:
+    """The hybrid slate's four retrieved lists and its ranker, each made once and stored in ``folder``."""
+
+    r: Retrievers
+    folder: str
+
+    def sources(self, k: int) -> list[tuple[str, float, DataFrame]]:
+        """Name, blend weight and list of each retriever."""
+        r = self.r
+        build = {"pop": lambda: r.popular(k), "item_item": lambda: r.item_item(k), "genre_nb": lambda: r.genre(k),
+                 "als": lambda: implicit_als(r.train, "confidence", alpha=20.0, k=k)}
+        return [(name, w, stored_table(r.train.sparkSession, self.folder, f"{name}_{k}", build[name])) for name, w in HYBRID_RRF_WEIGHTS]
+
+    def ranker(self, trees: int | None = None) -> Ranker:
+        """The V2 ranker; fails if it was fitted without a positive row, as it would then rank by nothing."""
+        spark, path = self.r.train.sparkSession, f"{self.folder}/ranker_v2_{trees or PRESETS['v2']['trees']}"
+        if not ranker_exists(spark, path):
+            fit_held_out(stratified_split(pair_table(self.r, labelled_pairs(self.r), pair_features_v2_rows)).checkpoint(), "v2", trees, path)
+        model, meta = load_ranker(spark, path)
+        if not meta["positive_rate"]:
+            raise ValueError(f"The ranker stored at {path} was fitted without positive rows")
+        return model
+
+    def ranked(self, blend: DataFrame, trees: int | None = None) -> DataFrame:
+        """``blend`` ordered by the ranker, with its features, ``ranker_score``, ``blend_rank`` and ``blend_score``."""
+        rows = blend.withColumnsRenamed({"rank": "blend_rank", "score": "blend_score"})
+        scored = positive_probability(self.ranker(trees), pair_table(self.r, rows, pair_features_v2_rows))
+        return topk(scored, ["user_idx"], [F.col("ranker_score").desc(), F.col("blend_rank").asc()], None)
+
+
+def hybrid(spark: SparkSession, root: str, models: str | None = None, ratings: str = "ratings") -> Hybrid:
+    return Hybrid(retrievers(spark, root, ratings), output_folder(spark, models, "hybrid"))
+
+
+def newcomer_slate(h: Hybrid, k: int, trees: int | None = None, shortlist: int = 50) -> DataFrame:
+    """The popular items as the ranker orders them for someone without history: ``item_idx, rank, ranker_score``."""
+    # No user has a negative index, so this one has no features.
+    popular = h.r.popular(shortlist).select("item_idx", "rank", F.lit(-1).alias("user_idx"), F.lit(0.0).alias("score")).distinct()
+    return h.ranked(popular, trees).where(F.col("rank") <= k).select("item_idx", "rank", "ranker_score")
 
 
 # Jobs over a root folder.
@@ -337,22 +367,28 @@ def serve_stored_slates(spark: SparkSession, root: str, k: int = 20, models: str
 
 
 def serve_hybrid_slates(spark: SparkSession, root: str, k: int = 10, max_k: int = 50,
-                        trees: int | None = None) -> DataFrame:
+                        trees: int | None = None, models: str | None = None) -> DataFrame:
     """Four retrievers blended by reciprocal rank, reordered by the V2 ranker, with titles and reasons."""
-    r = retrievers(spark, root)
-    scored = rank_hybrid(r, reciprocal_rank(hybrid_sources(r, max_k), max_k).checkpoint(), trees)
-    top = scored.where(F.col("rank") <= k)
+    h = hybrid(spark, root, models)
+    r = h.r
+    top = h.ranked(reciprocal_rank(h.sources(max_k), max_k), trees).where(F.col("rank") <= k)
     reasons = sl.reason_tags(top.select("user_idx", "item_idx", "sources"), r.store.item_genres, r.store.genre_affinity)
     catalog = attach_catalog_items(r.prepared.items, r.movies).select("item_idx", "movieId", "title")
     return top.join(reasons, ["user_idx", "item_idx"], "left").join(catalog, "item_idx", "left").select(
         "user_idx", "rank", "item_idx", "movieId", "title", "ranker_score", "blend_score", "sources", "reasons")
 
 
-def hybrid_debug_trace(spark: SparkSession, root: str, k: int = 50, trees: int | None = None) -> DataFrame:
+def hybrid_candidates(h: Hybrid, k: int, trees: int | None = None) -> DataFrame:
+    """Every item that one of the retrievers lists for a user, ordered by the ranker."""
+    sources = h.sources(k)
+    return h.ranked(reciprocal_rank(sources, k * len(sources)), trees)
+
+
+def hybrid_debug_trace(spark: SparkSession, root: str, k: int = 50, trees: int | None = None, models: str | None = None) -> DataFrame:
     """Per candidate of the hybrid slate: its rank in each source, blend score, features, ranker score and reasons."""
-    r = retrievers(spark, root)
-    sources = hybrid_sources(r, k)
-    scored = rank_hybrid(r, reciprocal_rank(sources, k * len(sources)).checkpoint(), trees).checkpoint()
+    h = hybrid(spark, root, models)
+    r, sources = h.r, h.sources(k)
+    scored = hybrid_candidates(h, k, trees).checkpoint()
     places = reduce(DataFrame.union, [rows.select("user_idx", "item_idx", F.lit(name).alias("source"), "rank")
                                       for name, _, rows in sources])
     places = places.groupBy("user_idx", "item_idx").agg(
@@ -366,6 +402,25 @@ def hybrid_debug_trace(spark: SparkSession, root: str, k: int = 50, trees: int |
         *[f"{name}_rank" for name, *_ in sources], features.alias("features"), "title", "genres", "reasons")
 
 
+def serve_stored_hybrid(spark: SparkSession, root: str, k: int = 10, trees: int | None = None, models: str | None = None) -> DataFrame:
+    """Hybrid slates for every known user from the lists and the ranker in ``models``; newcomers get the popular items.
+
+    Only the first call with a folder fits anything.
+    """
+    h = hybrid(spark, root, models)
+    r = h.r
+    top = hybrid_candidates(h, 50, trees).where(F.col("rank") <= k).select("user_idx", "item_idx", "rank", "ranker_score", "sources").checkpoint()
+    reasons = sl.reason_tags(top.select("user_idx", "item_idx", "sources"), r.store.item_genres, r.store.genre_affinity)
+    known = top.join(reasons, ["user_idx", "item_idx"], "left")
+    newcomers = r.prepared.users.select("user_idx").join(r.train.select("user_idx").distinct(), "user_idx", "left_anti")
+    # At most k rows, the same for every newcomer.
+    fresh = newcomers.crossJoin(F.broadcast(newcomer_slate(h, k, trees))).withColumn("reasons", F.array(F.lit("Trending now")))
+    columns = ["user_idx", "item_idx", "rank", "ranker_score", "reasons"]
+    catalog = item_side(attach_catalog_items(r.prepared.items, r.movies).select("item_idx", "movieId", "title", "genres"))
+    return known.select(columns).union(fresh.select(columns)).join(catalog, "item_idx", "left").select(
+        "user_idx", "rank", "item_idx", "movieId", "title", "genres", F.col("ranker_score").alias("score"), "reasons")
+
+
 def serve_feedback_slates(spark: SparkSession, root: str, k: int = 20, models: str | None = None) -> DataFrame:
     """Blended candidates reranked by position and the latest v3 feedback, with titles and reasons."""
     L = learned(spark, root, models)

@@ -7,6 +7,10 @@ events that are late in ``ts`` change nothing (order is by arrival,
 appends the keys it changed to a state log, one folder per batch id,
 so a batch replayed after a restart is not stored twice.  The current state
 is the newest version of each key.
+
+Every so many batches the log is folded into a snapshot with one row per key.
+Readers take the newest snapshot and the batches after it, so what they read
+follows the number of keys, however long the stream has been running.
 """
 
 from __future__ import annotations
@@ -21,10 +25,12 @@ from marquee.operators import feedback as fb
 from marquee.operators.feedback import any_event, latest_is
 from marquee.session import checkpoint_dir
 from marquee.sources.eventlog import stream_source, write_once
-from marquee.sources.tables import SCHEMAS, table_path
+from marquee.sources.tables import SCHEMAS, read_stored, table_path
 
 STATE_COLUMNS = ["userId", "movieId", "liked", "watch_later", "watched", "skipped"]
 NEWEST_COLUMNS = ["app_version", "userId", "movieId", "event", "event_seq", "newest"]
+# Batches between two snapshots of the state.
+SNAPSHOT_EVERY = 20
 PROFILE_EVENTS = sorted({*fb.V3_EVENTS, *fb.V4_EVENTS, "remove_start"})
 
 
@@ -41,9 +47,27 @@ def v4_state_aggregate(events: DataFrame) -> DataFrame:
     )
 
 
-def _append_versions(state_log: str, columns: list[str] = STATE_COLUMNS):
+def newest_versions(log: DataFrame) -> DataFrame:
+    """The newest version of each key's v4 state."""
+    latest = log.groupBy("userId", "movieId").agg(F.max_by(F.struct(*STATE_COLUMNS[2:]), "batch").alias("s"))
+    return latest.select("userId", "movieId", "s.*")
+
+
+def state_log(spark: SparkSession, work: str) -> DataFrame:
+    """All versions since the newest snapshot, and that snapshot, with the ``batch`` that each row is from."""
+    log = spark.read.parquet(os.path.join(work, "state_log"))
+    snapshots = read_stored(spark, os.path.join(work, "snapshots"))
+    if snapshots is None:
+        return log
+    newest = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == newest).unionByName(log.where(F.col("batch") > newest))
+
+
+def _append_versions(work: str, columns: list[str], fold, snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.select(*columns).write, f"{state_log.rstrip('/')}/batch={batch_id}")
+        write_once(batch.select(*columns).write, os.path.join(work, "state_log", f"batch={batch_id}"))
+        if (batch_id + 1) % snapshot_every == 0:
+            write_once(fold(state_log(batch.sparkSession, work)).write, os.path.join(work, "snapshots", f"batch={batch_id}"))
     return write
 
 
@@ -59,15 +83,23 @@ def newest_events(events: DataFrame) -> DataFrame:
         F.max("event_seq").alias("event_seq"), F.max(F.struct("ts", "event_seq")).alias("newest"))
 
 
+def newest_of_log(log: DataFrame) -> DataFrame:
+    """What :func:`newest_events` gives for all events of the batches in ``log``."""
+    return log.groupBy("app_version", "userId", "movieId", "event").agg(
+        F.max("event_seq").alias("event_seq"), F.max("newest").alias("newest"))
+
+
 def run_state_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
-                     aggregate=v4_state_aggregate, columns: list[str] = STATE_COLUMNS):
+                     aggregate=v4_state_aggregate, columns: list[str] = STATE_COLUMNS, fold=newest_versions,
+                     snapshot_every: int = SNAPSHOT_EVERY):
     """Process every file that has arrived under ``source`` and stop (availableNow).
 
     ``source`` is a folder that Parquet files of the feedback log arrive in, or
     one such file.
 
     ``work`` holds the query checkpoint and the state log; running again with
-    the same ``work`` resumes from the last committed batch.
+    the same ``work`` resumes from the last committed batch.  ``fold`` makes one
+    row per key of the log, for the snapshot after each ``snapshot_every`` batches.
     """
     reader = spark.readStream.schema(SCHEMAS["feedback_events"])
     if max_files_per_trigger:
@@ -79,7 +111,7 @@ def run_state_stream(spark: SparkSession, source: str, work: str, max_files_per_
     query = (
         aggregate(events).writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .foreachBatch(_append_versions(os.path.join(work, "state_log"), columns))
+        .foreachBatch(_append_versions(work, columns, fold, snapshot_every))
         .trigger(availableNow=True)
         .start()
     )
@@ -89,11 +121,7 @@ def run_state_stream(spark: SparkSession, source: str, work: str, max_files_per_
 
 def current_state(spark: SparkSession, work: str) -> DataFrame:
     """Newest version of each key in the state log, keys with a true flag only."""
-    log = spark.read.parquet(os.path.join(work, "state_log"))
-    latest = log.groupBy("userId", "movieId").agg(
-        F.max_by(F.struct(*STATE_COLUMNS[2:]), "batch").alias("s"))
-    flat = latest.select("userId", "movieId", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[2:]])
-    return flat.where(F.col("liked") | F.col("watch_later") | F.col("watched") | F.col("skipped"))
+    return newest_versions(state_log(spark, work)).where(F.col("liked") | F.col("watch_later") | F.col("watched") | F.col("skipped"))
 
 
 def stream_feedback_state(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -105,8 +133,7 @@ def stream_feedback_state(spark: SparkSession, root: str, work: str | None = Non
 
 def current_profiles(spark: SparkSession, work: str) -> DataFrame:
     """State under the v3 and the resettable rules, with ``rules`` naming them; keys with a true flag only."""
-    log = spark.read.parquet(os.path.join(work, "state_log")).groupBy("app_version", "userId", "movieId", "event").agg(
-        F.max("event_seq").alias("event_seq"), F.max("newest").alias("newest"))
+    log = newest_of_log(state_log(spark, work))
     v3 = log.where((F.col("app_version") == "v3") & F.col("movieId").isNotNull()).select(
         "userId", "movieId", "event", "newest.*")
     flags = ["userId", "movieId", "liked", "watched", "watch_later", "started"]
@@ -117,5 +144,6 @@ def current_profiles(spark: SparkSession, work: str) -> DataFrame:
 def stream_feedback_profiles(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the stored feedback log and return the state under both sets of rules; ``work`` resumes a stopped run."""
     work = work or os.path.join(checkpoint_dir(spark), f"feedback-profiles-{uuid.uuid4().hex}")
-    run_state_stream(spark, table_path(root, "feedback_events"), work, aggregate=newest_events, columns=NEWEST_COLUMNS)
+    run_state_stream(spark, table_path(root, "feedback_events"), work, aggregate=newest_events, columns=NEWEST_COLUMNS,
+                     fold=newest_of_log)
     return current_profiles(spark, work)

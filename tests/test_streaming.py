@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from marquee.operators import feedback as fb
 from marquee.operators import slates as sl
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.feedback_stream import NEWEST_COLUMNS, current_profiles, newest_events, run_state_stream
+from marquee.streaming.feedback_stream import (
+    NEWEST_COLUMNS, current_profiles, current_state, newest_events, run_state_stream, state_log,
+)
 from marquee.streaming.slate_refresh import SLATE_COLUMNS, run_slate_refresh, served_slates
 
 
@@ -58,3 +60,33 @@ def test_profiles_do_not_depend_on_arrival_order_or_restarts(spark, tmp_path):
     got = {tuple(r) for r in current_profiles(spark, work).collect()}
     assert got == {("v3", 10, 100, False, True, False, False), ("v3", 11, 100, True, False, False, False),
                    ("resettable", 10, 100, False, False, False, True), ("resettable", 12, 101, False, False, True, False)}
+
+
+def test_snapshots_stand_for_older_batches(spark, tmp_path):
+    # Made-up events, one file per micro-batch.
+    names = ["like", "remove_like", "watch_later", "watched", "skip", "remove_watch_later"]
+    rows = [(i, i, i % 3, i % 5, names[i * i % 6]) for i in range(35)]
+    src, work = str(tmp_path / "events"), str(tmp_path / "work")
+    for i in range(7):
+        _events(spark, rows[i::7]).coalesce(1).write.mode("append").parquet(src)
+    run_state_stream(spark, src, work, max_files_per_trigger=1, snapshot_every=3)
+    assert sorted(p.name for p in (tmp_path / "work" / "snapshots").glob("batch=*")) == ["batch=2", "batch=5"]
+    log = state_log(spark, work)
+    assert {r.batch for r in log.select("batch").distinct().collect()} == {5, 6}
+    assert sorted(current_state(spark, work).collect()) == sorted(fb.state_v4(_events(spark, rows)).collect())
+
+
+def test_a_refresh_reads_only_its_own_batch(spark, tmp_path):
+    # Made-up events of two users in two batches; the second one concerns the first user only.
+    slate = spark.createDataFrame([(u, i, i + 1, 1.0 - i / 10, "More picks", "r") for u in range(2) for i in range(4)],
+                                  "user_idx int, item_idx int, rank int, score double, bucket string, reason string")
+    users = spark.createDataFrame([(10, 0), (11, 1)], "userId long, user_idx int")
+    items = spark.createDataFrame([(100 + i, i) for i in range(4)], "movieId long, item_idx int")
+    src, work = tmp_path / "events", tmp_path / "work"
+    _events(spark, [(1, 0, 10, 100, "watched"), (2, 0, 11, 101, "skip")]).coalesce(1).write.parquet(str(src))
+    run_slate_refresh(spark, str(src), slate, users, items, str(work))
+    (work / "states").rename(tmp_path / "moved")
+    _events(spark, [(3, 1, 10, 102, "like")]).coalesce(1).write.mode("append").parquet(str(src))
+    run_slate_refresh(spark, str(src), slate, users, items, str(work))
+    second = spark.read.parquet(str(work / "slates")).where("batch = 1").collect()
+    assert {(r.user_idx, r.item_idx) for r in second} == {(0, 1), (0, 3)}

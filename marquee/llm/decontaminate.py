@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from heapq import heapify, heappop, heappush
 from itertools import repeat
 
 import numpy as np
@@ -51,42 +52,63 @@ def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def common_runs(pattern: np.ndarray, text: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """``(-length, start in pattern, start in text)`` of all common runs of ``size`` words or more that can't be made longer.
+
+    Both arrays end in a 0, and word id 0 matches nothing.  Running Karp-Rabin:
+    equal hashes of ``size`` words find the places where runs may begin.
+    """
+    hashes = window_hashes(text, size)
+    order = np.argsort(hashes, kind="stable")
+    wanted = window_hashes(pattern, size)
+    first, last = (np.searchsorted(hashes[order], wanted, side) for side in ("left", "right"))
+    begins_p, begins_t = [], []
+    for i in np.flatnonzero(first < last).tolist():
+        j = order[first[i]:last[i]]
+        # A run that could begin one word earlier is found there.
+        j = j[(text[j - 1] != pattern[i - 1]) | (pattern[i - 1] == 0) | (j == 0)]
+        begins_p.append(np.full(len(j), i))
+        begins_t.append(j)
+    if not begins_p:
+        return []
+    i, j = np.concatenate(begins_p), np.concatenate(begins_t)
+    length, growing = np.zeros(len(i), np.int64), np.arange(len(i))
+    while len(growing):
+        word = pattern[i[growing] + length[growing]]
+        growing = growing[(word > 0) & (word == text[j[growing] + length[growing]])]
+        length[growing] += 1
+    return [run for run in zip((-length).tolist(), i.tolist(), j.tolist()) if -run[0] >= size]
+
+
 def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """Tiles ``(start in pattern, start in text, length)``: longest common runs first, without overlaps.
 
-    Running Karp-Rabin matching: hashes of runs find where matches begin, the
-    length of the runs starts high and halves until it reaches ``min_match``.
+    The length of the runs that are looked for starts high and halves until it
+    reaches ``min_match``.  Each pass finds its runs once and marks them from
+    the longest down; of a run that a tile has cut, the free pieces go on.
     Ties go to the earliest place.  Word id 0 matches nothing.
     """
-    free_p, free_t = pattern > 0, text > 0
+    pattern, text = np.append(pattern, 0), np.append(text, 0)
     tiles: list[tuple[int, int, int]] = []
     size = max(min_match, len(pattern) // 2)
-    while True:
-        while True:
-            free = defaultdict(list)
-            for i, h in enumerate(window_hashes(pattern, size).tolist()):
-                if free_p[i:i + size].all():
-                    free[h].append(i)
-            best = (0, 0, 0)
-            hashes = window_hashes(text, size)
-            for j in np.flatnonzero(np.isin(hashes, np.fromiter(free, np.uint64, len(free)))).tolist() if free else ():
-                if not free_t[j:j + size].all():
-                    continue
-                for i in free[int(hashes[j])]:
-                    n = 0
-                    while (i + n < len(pattern) and j + n < len(text) and pattern[i + n] == text[j + n]
-                           and free_p[i + n] and free_t[j + n]):
-                        n += 1
-                    best = max(best, (n, -i, -j))
-            length, i, j = best[0], -best[1], -best[2]
-            if length < size:
-                break
-            tiles.append((i, j, length))
-            free_p[i:i + length] = False
-            free_t[j:j + length] = False
+    while np.count_nonzero(pattern) >= min_match:
+        runs = common_runs(pattern, text, size)
+        heapify(runs)
+        while runs:
+            length, i, j = heappop(runs)
+            free = (pattern[i:i - length] > 0) & (text[j:j - length] > 0)
+            if free.all():
+                tiles.append((i, j, -length))
+                pattern[i:i - length] = text[j:j - length] = 0
+                continue
+            edges = np.flatnonzero(np.diff(free, prepend=False, append=False)).tolist()
+            for start, stop in zip(edges[::2], edges[1::2]):
+                if stop - start >= size:
+                    heappush(runs, (start - stop, i + start, j + start))
         if size == min_match:
-            return tiles
+            break
         size = max(min_match, size // 2)
+    return tiles
 
 
 class SeedIndex:

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 
@@ -32,6 +33,18 @@ def test_tiles_equal_comparing_all_places():
         assert greedy_tiles(np.array(p), np.array(t, np.int64), 3) == slow_tiles(p, t, 3)
 
 
+def test_long_texts_that_repeat_a_few_words():
+    rng = random.Random(2)
+    phrase = np.tile([1, 2], 5000)
+    few = np.array([rng.randint(1, 3) for _ in range(10000)])
+    begun = time.monotonic()
+    assert greedy_tiles(phrase, phrase[1:], 5) == [(1, 0, 9999)]
+    assert sum(n for *_, n in greedy_tiles(few, few[::-1].copy(), 5)) > 8000
+    text = "ha ho " * 5000
+    assert SeedIndex([(1, text)], 5).coverage(text, 0.6) == [(1, 1.0, 1)]
+    assert time.monotonic() - begun < 60
+
+
 def test_words_are_runs_of_letters_digits_and_underscores():
     for text in ["", "A b_c, d-e\x0bf.", "«Été» à l’eau… 25°C — 漢字、かな Ⅷ ½", "İstanbul\u00a0x\u2003y\x85z"]:
         assert words_of(text) == [w.encode() for w in re.findall(r"\w+", text.lower())]

@@ -85,7 +85,7 @@ def entities_in(mention: Column, kind: Column) -> Column:
     """The entities of a mention as (kind, value, gender), without case or punctuation.
 
     Names are split into given name and surname, so that a surname alone gets
-    the same surrogate as inside a full name.
+    the same surrogate as inside a full name.  Their capitals don't matter.
     """
     def entity(kind: Column | str, value: Column, gender: str | Column = "") -> Column:
         lit = [F.lit(x) if isinstance(x, str) else x for x in (kind, gender)]
@@ -94,9 +94,9 @@ def entities_in(mention: Column, kind: Column) -> Column:
     words = F.split(mention, " ")
     title = F.regexp_replace(words[0], r"\.$", "")
     gender = F.when(title.isin(TITLES["f"]), "f").when(title.isin(TITLES["m"]), "m").otherwise("")
-    surname = entity("surname", F.element_at(words, -1))
+    surname = entity("surname", F.lower(F.element_at(words, -1)))
     return (
-        F.when((kind == "person") & (F.size(words) > 2), F.array(entity("given", words[1], gender), surname))
+        F.when((kind == "person") & (F.size(words) > 2), F.array(entity("given", F.lower(words[1]), gender), surname))
         .when(kind == "person", F.array(surname))
         .when(kind.isin(DIGITS), F.array(entity(kind, F.regexp_replace(mention, "[^0-9+]", ""))))
         .otherwise(F.array(entity(kind, F.lower(mention)))))
@@ -143,7 +143,7 @@ def draw_surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         ending = F.when(F.col("kind") == "surname", "")
         for (s, gender), letters in ENDINGS.items():
             ending = ending.when(F.col("gender") == gender, letters) if s == script else ending
-        return F.initcap(F.concat(F.array_join(drawn, ""), ending))
+        return F.concat(F.array_join(drawn, ""), ending)
 
     kind = F.col("kind")
     return same.withColumn("surrogate", (
@@ -175,7 +175,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 def replacements(mentions: DataFrame, key: str) -> DataFrame:
     """``(mention, replacement, names)`` for distinct ``mention`` strings.
 
-    ``names`` has each name of a person and its surrogate, as written and in capitals.
+    ``names`` has each name of a person and its surrogate, as written, in capitals and with one capital.
     """
     parts = mentions.select("mention", kind_of(F.col("mention")).alias("of")).select(
         "mention", "of", F.posexplode(entities_in(F.col("mention"), F.col("of"))).alias("part", "e")).select(
@@ -186,11 +186,16 @@ def replacements(mentions: DataFrame, key: str) -> DataFrame:
         .alias("new"))
     upper = (F.upper("mention") == F.col("mention")) & (F.lower("mention") != F.col("mention"))
     pairs = F.arrays_zip(F.slice(F.split("mention", " "), 2, 2).alias("name"), F.split("new", " ").alias("new"))
-    capitals = F.transform(pairs, lambda p: F.struct(F.upper(p["name"]).alias("name"), F.upper(p["new"]).alias("new")))
-    names = F.when(F.col("of") == "person", F.concat(pairs, capitals)).otherwise(F.array().cast(
+
+    def spelled(case) -> Column:
+        return F.transform(pairs, lambda p: F.struct(case(p["name"]).alias("name"), case(p["new"]).alias("new")))
+
+    written = F.transform(pairs, lambda p: F.struct(p["name"].alias("name"), F.when(
+        F.upper(p["name"]) == p["name"], F.upper(p["new"])).otherwise(F.initcap(p["new"])).alias("new")))
+    names = F.when(F.col("of") == "person", F.concat(written, spelled(F.upper), spelled(F.initcap))).otherwise(F.array().cast(
         "array<struct<name:string,new:string>>"))
     return found.select("mention", names.alias("names"), (
-        F.when(F.col("of") == "person", F.concat_ws(" ", F.split("mention", " ")[0], "new"))
+        F.when(F.col("of") == "person", F.concat_ws(" ", F.split("mention", " ")[0], written["new"]))
         .when(F.col("of").isin(DIGITS), weave(F.split("mention", "[0-9]", -1), F.regexp_extract_all("new", F.lit("[0-9]"), 0)))
         .when(upper, F.upper("new")).otherwise(F.col("new"))).alias("replacement"))
 

@@ -65,6 +65,16 @@ def test_names_are_replaced_in_all_of_their_text(frame):
     assert re.fullmatch(r"Г-н (\w+): \1 ушёл\.", new[3]) and "Иванов" not in new[3]
 
 
+def test_one_person_in_capitals_and_not(frame):
+    # Made-up people.
+    rows = [(1, "Mr Smith"), (2, "Mr SMITH, Smith"), (3, "MR. is no title, Dr ANNA Smith"), (4, "Mrs Anna SMITH")]
+    new = {r.doc_id: r.text for r in replace_pii(frame(rows, "doc_id long, text string"), "k").collect()}
+    smith, anna = new[1].split()[1], new[4].split()[1]
+    assert smith.istitle() and anna.istitle() and not {smith, anna} & {"Smith", "Anna"}
+    assert [new[i] for i in (2, 3, 4)] == [f"Mr {smith.upper()}, {smith}", f"MR. is no title, Dr {anna.upper()} {smith}",
+                                           f"Mrs {anna} {smith.upper()}"]
+
+
 def test_many_entities_stay_distinct_and_repeatable(frame):
     rows = [(i, f"a{i % 10}@b.co Mr X{chr(97 + i % 26)}{chr(97 + i // 26)}", "") for i in range(600)]
     docs = frame(rows, "doc_id long, text string, value string")

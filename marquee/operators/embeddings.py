@@ -80,7 +80,7 @@ def descend(users: np.ndarray, items: np.ndarray, user_scale: np.ndarray, item_s
     return float(loss)
 
 
-def fit_embeddings(pairs: DataFrame, dim: int = 64, negatives: int = 64, rounds: int = 3, passes: int = 4, lr: float = 0.1,
+def fit_embeddings(pairs: DataFrame, dim: int = 64, negatives: int = 64, rounds: int = 2, passes: int = 8, lr: float = 0.1,
                    batch: int = 256, decay: float = 0.05, seed: int = 42, blocks: int | None = None):
     """Fit user and item tables so positive pairs outscore uniformly sampled negatives.
 

@@ -198,7 +198,9 @@ def find_edits(marked: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     small = marked.select("conv_id", "position", "initial", "fault")
-    return small.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(run, EDITS)
+    # A stated number of partitions, as Spark would merge these small rows into a few long tasks.
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return small.repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(run, EDITS)
 
 
 def apply_edits(marked: DataFrame, edits: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _move(vectors: np.ndarray, scale: np.ndarray, ids: np.ndarray, slopes: np.ndarray, lr: float) -> None:
+def move_rows(vectors: np.ndarray, scale: np.ndarray, ids: np.ndarray, slopes: np.ndarray, lr: float) -> None:
     """One AdaGrad step with a learning rate per row; ``scale`` sums the rows' squared slopes so far."""
     moved, place = np.unique(ids, return_inverse=True)
     total = np.zeros((len(moved), slopes.shape[1]))
@@ -75,8 +75,8 @@ def descend(users: np.ndarray, items: np.ndarray, user_scale: np.ndarray, item_s
             near, far = (u * i).sum(axis=1), u @ n.T
             loss += np.logaddexp(0, -near).sum() + np.logaddexp(0, far).mean(axis=1).sum()
             pull, push = -_sigmoid(-near)[:, None], _sigmoid(far) / negatives
-            _move(users, user_scale, a, pull * i + push @ n + decay * u, lr)
-            _move(items, item_scale, np.concatenate([b, drawn]), np.concatenate([pull * u + decay * i, push.T @ u]), lr)
+            move_rows(users, user_scale, a, pull * i + push @ n + decay * u, lr)
+            move_rows(items, item_scale, np.concatenate([b, drawn]), np.concatenate([pull * u + decay * i, push.T @ u]), lr)
     return float(loss)
 
 

@@ -107,13 +107,15 @@ def centroid_matrix(centroids: DataFrame) -> np.ndarray:
 
 
 def cells_to_probe(users: DataFrame, items: DataFrame, centroids: DataFrame, assignments: DataFrame, k: int,
-                   sample: int = RECALL_SAMPLE, recall: float = INDEX_RECALL) -> int:
+                   sample: int = RECALL_SAMPLE, recall: float = INDEX_RECALL, exclude: DataFrame | None = None) -> int:
     """How many cells a user has to probe to find the share ``recall`` of the exact top ``k``.
 
     Measured on ``sample`` users, chosen by a hash of their ids, against the whole catalogue.
     """
     asked = users.orderBy(F.xxhash64("user_idx"), "user_idx").limit(sample).select("user_idx", "vec").checkpoint()
-    true = inner_product_topk(asked, items, k).join(assignments, "item_idx").groupBy("user_idx", "cell").count().toPandas()
+    if exclude is not None:
+        exclude = exclude.join(F.broadcast(asked.select("user_idx")), "user_idx", "left_semi")
+    true = inner_product_topk(asked, items, k, exclude).join(assignments, "item_idx").groupBy("user_idx", "cell").count().toPandas()
     if true.empty:
         return 1
     vectors = {r.user_idx: r.vec for r in asked.collect()}
@@ -123,11 +125,13 @@ def cells_to_probe(users: DataFrame, items: DataFrame, centroids: DataFrame, ass
 
 
 def approx_inner_product_topk(users: DataFrame, items: DataFrame, centroids: DataFrame, assignments: DataFrame,
-                              probes: int, k: int = 200, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                              probes: int, k: int = 200, block_rows: int = BLOCK_ROWS,
+                              exclude: DataFrame | None = None) -> DataFrame:
     """Top ``k`` items per user among those of the ``probes`` cells whose centroids score best, with exact scores.
 
     Users meet the items of a cell in blocks of about ``block_rows`` vectors on
     either side, so neither a crowded nor a popular cell ends up in one task.
+    ``exclude`` (``user_idx, item_idx``) pairs are masked where they meet.
     """
     matrix = centroid_matrix(centroids)
     probes = min(probes, len(matrix))
@@ -154,6 +158,9 @@ def approx_inner_product_topk(users: DataFrame, items: DataFrame, centroids: Dat
 
     key = ["cell", "user_block", "item_block"]
     left = dealt(asked, "user", "item", "user_idx")
+    if exclude is not None:
+        seen = exclude.join(assignments, "item_idx").groupBy("user_idx", "cell").agg(F.collect_list("item_idx").alias("seen"))
+        left = left.join(seen, ["user_idx", "cell"], "left")
     right = dealt(items.join(assignments, "item_idx"), "item", "user", "item_idx")
     local = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_local_topk(k), _LOCAL_SCHEMA)
     return topk(local, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k)

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import recurrent
 from marquee.operators.embeddings import export_vectors, fit_embeddings
+from marquee.operators.recurrent import Recurrent
 from marquee.operators.topk import topk
 from marquee.operators.vectors import inner_product_topk
 from marquee.plans.prep import Prepared, prepare
+from marquee.plans.retrieval import indexed_topk
 from marquee.plans.sequences import MAX_LEN, active_universe_rows, holdout_sequence_rows, next_item_example_rows
 from marquee.sources.outputs import output_folder, store
 
@@ -24,9 +26,9 @@ from marquee.sources.outputs import output_folder, store
 TT_DIM = 64
 # Users and items of the bounded training set whose vectors are exported.
 TT_USERS, TT_ITEMS = 50000, 30000
-# Recurrent model defaults: embedding width, hidden width, epochs, Adam
-# rate, mini-batch rows and synchronisation rounds per epoch.
-SEQ_DIM, SEQ_HIDDEN, SEQ_EPOCHS, SEQ_LR, SEQ_BATCH, SEQ_SYNCS = 64, 128, 2, 0.005, 512, 2
+# Recurrent model defaults: embedding width, hidden width, epochs, passes that a
+# block makes in each, mini-batch rows, and the rates of the GRU and of the items.
+SEQ_DIM, SEQ_HIDDEN, SEQ_EPOCHS, SEQ_PASSES, SEQ_BATCH, SEQ_LR, SEQ_ITEM_LR = 64, 128, 2, 2, 256, 0.003, 0.03
 
 
 @dataclass
@@ -65,59 +67,51 @@ def embedding_table(model: TwoTower) -> DataFrame:
 
 # Recurrent model.
 
-def token_histories(rows: DataFrame, width: int = MAX_LEN) -> DataFrame:
-    """``seq`` (item indices, oldest first) -> ``tokens``: the newest ``width`` as item + 1, left-padded with 0."""
-    newest = F.when(F.size("seq") > width, F.slice("seq", -width, width)).otherwise(F.col("seq"))
-    shifted = F.transform(newest, lambda x: x + 1)
-    return rows.withColumn("tokens", F.concat(F.array_repeat(F.lit(0), F.lit(width) - F.size(shifted)), shifted))
-
-
 @dataclass
 class SequenceModel:
-    weights: dict
+    weights: Recurrent
     width: int
     report: list   # (epoch, train_loss, val_loss, train_rows, val_rows)
 
 
 def fit_sequence(prepared: Prepared, dim: int = SEQ_DIM, hidden: int = SEQ_HIDDEN, epochs: int = SEQ_EPOCHS,
-                 lr: float = SEQ_LR, batch: int = SEQ_BATCH, syncs: int = SEQ_SYNCS, seed: int = 42,
-                 width: int = MAX_LEN) -> SequenceModel:
+                 passes: int = SEQ_PASSES, batch: int = SEQ_BATCH, lr: float = SEQ_LR, item_lr: float = SEQ_ITEM_LR,
+                 seed: int = 42, width: int = MAX_LEN) -> SequenceModel:
     """Fit on next-item examples of the train split; validation loss per epoch on the val targets.
 
     The weights after the last epoch are kept, whatever the validation loss.
     """
-    vocab = int(prepared.items.agg(F.max("item_idx")).first()[0]) + 2
-    train = token_histories(next_item_example_rows(prepared.train, width), width).select(
-        "user_idx", "tokens", (F.col("target") + 1).alias("target_token")).checkpoint(eager=True)
-    val = token_histories(holdout_sequence_rows(prepared.train, prepared.val, width), width).select(
-        "tokens", (F.col("target") + 1).alias("target_token")).checkpoint(eager=True)
-    weights = recurrent.init_weights(vocab, dim, hidden, seed)
-    report = []
+    train = next_item_example_rows(prepared.train, width).checkpoint()
+    val = holdout_sequence_rows(prepared.train, prepared.val, width).checkpoint()
+    model = recurrent.starting_model(prepared.items.select("item_idx"), dim, hidden, seed)
+    rows, report = train.count(), []
     for epoch in range(epochs):
-        shard = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "user_idx"), F.lit(syncs))
-        keyed = train.withColumn("_shard", shard)
-        losses, rows = 0.0, 0
-        for s in range(syncs):
-            part = keyed.where(F.col("_shard") == s)
-            weights, loss, n = recurrent.averaged_update(part, weights, width, lr, batch)
-            if n:
-                losses += loss * n
-                rows += n
-        val_loss, val_rows = recurrent.mean_loss(val, weights, width, batch)
-        report.append((epoch + 1, losses / rows if rows else float("nan"), val_loss, rows, val_rows))
-    return SequenceModel(weights, width, report)
-
+        model, loss = recurrent.averaged_round(model, train, passes, batch, lr, item_lr, seed + epoch)
+        report.append((epoch + 1, loss, *recurrent.mean_loss(model, val), rows))
+    return SequenceModel(model, width, [(epoch, loss, val_loss, rows, n) for epoch, loss, val_loss, n, rows in report])
 
-def sequence_topk(model: SequenceModel, prepared: Prepared, k: int = 200) -> DataFrame:
-    """Top ``k`` next items per user after their newest train items; all train items masked, then backfilled."""
-    seqs = holdout_sequence_rows(prepared.train, prepared.val, model.width)
-    hist = token_histories(seqs, model.width)
-    seen = prepared.train.groupBy("user_idx").agg(F.collect_set(F.col("item_idx") + 1).alias("seen_tokens"))
-    return recurrent.top_next_items(hist.join(seen, "user_idx", "left"), model.weights, model.width, k)
 
+def sequence_topk(model: SequenceModel, prepared: Prepared, k: int = 200, index_path: str | None = None) -> DataFrame:
+    """Top ``k`` next items per user after their newest train items, found through an index of the items.
 
-def save_sequence_model(spark: SparkSession, model: SequenceModel, path: str) -> None:
-    recurrent.weights_frame(spark, model.weights).write.parquet(path)
+    Train items come after all others and only fill up lists that would be
+    shorter than ``k``.  ``score`` is the softmax over the list.
+    """
+    spark = prepared.train.sparkSession
+    seen = prepared.train.select("user_idx", "item_idx").distinct()
+    users = recurrent.query_vectors(model.weights, holdout_sequence_rows(prepared.train, prepared.val, model.width)).checkpoint()
+    items = recurrent.item_heads(model.weights)
+    fresh = indexed_topk(users, items, k, output_folder(spark, index_path, "sequence-index"), exclude=seen).select(
+        "user_idx", "item_idx", "score", F.lit(0).alias("old")).checkpoint()
+    full = fresh.groupBy("user_idx").count().where(F.col("count") >= k)
+    short = users.join(full, "user_idx", "left_anti").withColumnRenamed("vec", "state")
+    old = seen.join(short, "user_idx").join(items, "item_idx").select(
+        "user_idx", "item_idx", recurrent.dot("state", "vec").alias("score"), F.lit(1).alias("old"))
+    best = topk(fresh.union(old), ["user_idx"], [F.col("old"), F.col("score").desc(), F.col("item_idx")], k)
+    user = Window.partitionBy("user_idx")
+    share = F.exp(F.col("score") - F.max("score").over(user))
+    return best.withColumn("score", share).withColumn("score", F.col("score") / F.sum("score").over(user)).select(
+        "user_idx", "item_idx", "rank", "score")
 
 
 # Jobs over a root folder.
@@ -149,7 +143,7 @@ def fit_sequence_model(spark: SparkSession, root: str, path: str | None = None)
     """Fit the recurrent model, store the last epoch's weights, report loss per epoch."""
     model = fit_sequence(prepare(spark, root))
     target = output_folder(spark, path, "sequence-model")
-    save_sequence_model(spark, model, target)
+    recurrent.save_model(model.weights, target)
     return spark.createDataFrame(
         [(e, tl, vl, tr, vr, target) for e, tl, vl, tr, vr in model.report],
         "epoch int, train_loss double, val_loss double, train_rows long, val_rows long, model_path string")

@@ -134,8 +134,8 @@ def approx_inner_product_topk(spark: SparkSession, root: str, k: int = 200,
     return indexed_topk(users, items, k, output_folder(spark, index_path, "item-index"))
 
 
-def indexed_topk(users: DataFrame, items: DataFrame, k: int, index_path: str) -> DataFrame:
-    """Top ``k`` items per user through the index at ``index_path``, which is built if there is none.
+def indexed_topk(users: DataFrame, items: DataFrame, k: int, index_path: str, exclude: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` items per user, without the pairs ``exclude``, through the index at ``index_path``, which is built if there is none.
 
     The index has a row per cell (``cell, centroid, probes``) and a row per item (``cell, item_idx``).
     """
@@ -143,13 +143,14 @@ def indexed_topk(users: DataFrame, items: DataFrame, k: int, index_path: str) ->
     if read_stored(spark, index_path) is None:
         centroids, cells = build_ivf_index(items)
         cells = cells.checkpoint()
-        probes = cells_to_probe(users, items, centroids, cells, k)
+        probes = cells_to_probe(users, items, centroids, cells, k, exclude=exclude)
         write_once(centroids.withColumn("probes", F.lit(probes)).unionByName(cells, allowMissingColumns=True).write,
                    index_path)
     index = spark.read.parquet(index_path)
     centroids = index.where("item_idx is null")
     probes = centroids.agg(F.max("probes")).first()[0]
-    return approx_topk(users, items, centroids, index.where("item_idx is not null").select("item_idx", "cell"), probes, k)
+    cells = index.where("item_idx is not null").select("item_idx", "cell")
+    return approx_topk(users, items, centroids, cells, probes, k, exclude=exclude)
 
 
 RETRIEVAL_CTE = FEATURES_CTE + """,

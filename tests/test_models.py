@@ -1,62 +1,107 @@
 """Learned retrievers: gradients, laws of their outputs, and fitting on made-up taste groups."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marquee.operators import recurrent
 from marquee.operators.embeddings import MissingVectorError, descend, export_vectors, fit_embeddings
+from marquee.operators.vectors import inner_product_topk
 from marquee.plans import neural
 from marquee.plans.blending import retrievers
 from marquee.plans.evaluation import compare_models, truth_rows
+from marquee.plans.prep import prepare
+from marquee.plans.sequences import holdout_sequence_rows
+
+
+def loss_of(w, emb, head, tokens, targets):
+    """Mean cross-entropy of a plain softmax over all items."""
+    h, _ = recurrent.forward(w, emb, tokens)
+    logits = h @ head[:, :-1].T + head[:, -1]
+    return np.mean(np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(targets)), targets])
 
 
 def test_recurrent_gradients_match_finite_differences():
     rng = np.random.default_rng(3)
-    w = recurrent.init_weights(7, 3, 4, 1)
-    for k in w:
-        w[k] = w[k] + rng.normal(0, 0.3, w[k].shape)
-    w["E"][0] = 0.0
-    tokens = np.array([[0, 0, 2, 3, 1], [0, 4, 5, 6, 2], [0, 0, 0, 0, 3]])
-    targets = np.array([1, 4, 6])
-    _, grads = recurrent.loss_and_grads(w, tokens, targets)
-    worst = 0.0
-    for k in ("W", "U", "Un", "b", "Wo", "bo", "E"):
-        it = np.nditer(w[k], flags=["multi_index"])
-        for _ in it:
-            i = it.multi_index
-            if k == "E" and i[0] == 0:
-                continue
-            old = w[k][i]
-            w[k][i] = old + 1e-6
-            up, _ = recurrent.cross_entropy(recurrent.forward(w, tokens)[0], targets)
-            w[k][i] = old - 1e-6
-            down, _ = recurrent.cross_entropy(recurrent.forward(w, tokens)[0], targets)
-            w[k][i] = old
-            worst = max(worst, abs((up - down) / 2e-6 / len(targets) - grads[k][i]))
-    assert worst < 1e-6
-
-
-def test_padding_does_not_change_the_prediction():
-    w = recurrent.init_weights(9, 4, 5, 2)
-    short = np.array([[3, 4, 5]])
-    padded = np.array([[0, 0, 0, 3, 4, 5]])
-    np.testing.assert_allclose(recurrent.forward(w, short)[0], recurrent.forward(w, padded)[0])
-
-
-def test_next_item_top_k_laws(spark):
-    w = recurrent.init_weights(12, 4, 6, 5)
-    rows = [(0, [0, 0, 3, 4], [3, 4, 7]), (1, [0, 0, 0, 2], [2]), (2, [0, 0, 0, 0], None)]
-    hist = spark.createDataFrame(rows, "user_idx int, tokens array<int>, seen_tokens array<int>")
-    out = recurrent.top_next_items(hist, w, 4, k=11).toPandas()
-    for user, g in out.groupby("user_idx"):
-        assert list(g.sort_values("rank")["rank"]) == list(range(1, 12))
-        assert g["item_idx"].is_unique and (g["item_idx"] >= 0).all()
-        seen = {t - 1 for t in (dict((u, s) for u, _, s in rows)[user] or [])}
-        ordered = g.sort_values("rank")["item_idx"].tolist()
-        # Unseen items come first; seen ones only backfill the list.
-        assert all(i in seen for i in ordered[len(ordered) - len(seen):])
-        unseen = g[~g["item_idx"].isin(seen)].sort_values("rank")
-        assert unseen["score"].is_monotonic_decreasing
+    w = {k: v + rng.normal(0, 0.3, v.shape) for k, v in recurrent.starting_gru(3, 4, 1).items()}
+    emb, head = rng.normal(size=(7, 3)), rng.normal(size=(6, 5))
+    tokens, targets = np.array([[0, 0, 2, 3, 1], [0, 4, 5, 6, 2], [0, 0, 0, 0, 3]]), np.array([1, 4, 1])
+    h, steps = recurrent.forward(w, emb, tokens)
+    loss, dh, own, others = recurrent.sampled_softmax(h, head, targets, np.arange(6), 6)
+    assert loss / 3 == pytest.approx(loss_of(w, emb, head, tokens, targets))
+    slopes, moved, emb_slopes = recurrent.backward(w, steps, dh)
+    slopes["emb"], slopes["head"] = np.zeros_like(emb), others.copy()
+    np.add.at(slopes["emb"], moved, emb_slopes)
+    np.add.at(slopes["head"], targets, own)
+    for name, table in [*w.items(), ("emb", emb), ("head", head)]:
+        for i in np.ndindex(table.shape):
+            old = table[i]
+            table[i] = old + 1e-6
+            up = loss_of(w, emb, head, tokens, targets)
+            table[i] = old - 1e-6
+            down = loss_of(w, emb, head, tokens, targets)
+            table[i] = old
+            assert slopes[name][i] == pytest.approx((up - down) / 2e-6, abs=1e-7)
+
+
+def test_sampled_softmax_estimates_the_full_one():
+    rng = np.random.default_rng(8)
+    h, head, targets = rng.normal(size=(5, 4)), rng.normal(0, 0.5, (2000, 5)), np.arange(5)
+    full = recurrent.sampled_softmax(h, head, targets, np.arange(2000), 2000)[0]
+    sampled = [recurrent.sampled_softmax(h, head, targets, rng.choice(2000, 500, replace=False), 2000)[0] for _ in range(50)]
+    assert np.mean(sampled) == pytest.approx(full, rel=0.01)
+
+
+def test_padding_does_not_change_the_state():
+    w, emb = recurrent.starting_gru(4, 5, 2), np.random.default_rng(2).normal(size=(9, 4))
+    tokens = recurrent.padded(pd.Series([[30, 40, 50], [50]]), np.array([10, 30, 40, 50]))
+    assert tokens.tolist() == [[2, 3, 4], [0, 0, 4]]
+    np.testing.assert_allclose(recurrent.forward(w, emb, tokens)[0][1], recurrent.forward(w, emb, tokens[1:, 2:])[0][0])
+
+
+def test_item_pools_are_even_samples(spark, monkeypatch):
+    monkeypatch.setattr(recurrent, "POOL_ITEMS", 10)
+    for items, size in ((7, 7), (10, 10), (95, 10)):
+        pools = {}
+        for r in recurrent.item_pool(spark, 3, items, 1).collect():
+            pools.setdefault(r.task, []).append(r.item_idx)
+        assert len(pools) == 3
+        assert all(len(set(pool)) == len(pool) == size and set(pool) <= set(range(items)) for pool in pools.values())
+
+
+def test_sequence_model_learns_what_follows_and_is_stored(spark, tmp_path, monkeypatch):
+    # Made-up histories in which item n is always followed by n + 1; blocks and pools hold a part of them.
+    monkeypatch.setattr(recurrent, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(recurrent, "POOL_ITEMS", 15)
+    rows = [(u, [(u + d) % 30 for d in range(u % 4 + 1)], (u + u % 4 + 1) % 30) for u in range(600)]
+    examples = spark.createDataFrame(rows, "user_idx int, seq array<int>, target int")
+    model = recurrent.starting_model(spark.range(30).withColumnRenamed("id", "item_idx"), 8, 16, 1)
+    for seed in range(3):
+        model, _ = recurrent.averaged_round(model, examples, 10, 32, 0.01, 0.1, seed)
+    loss, n = recurrent.mean_loss(model, examples)
+    assert n == 600 and loss < 1.0 < np.log(30)
+
+    recurrent.save_model(model, str(tmp_path / "model"))
+    again = recurrent.load_model(spark, str(tmp_path / "model"))
+    assert recurrent.mean_loss(again, examples)[0] == pytest.approx(loss)
+
+
+def test_next_item_lists(spark, tiny_root):
+    prepared = prepare(spark, tiny_root)
+    model = neural.fit_sequence(prepared, dim=8, hidden=8, epochs=1)
+    seen = {(r.user_idx, r.item_idx) for r in prepared.train.select("user_idx", "item_idx").collect()}
+    users = recurrent.query_vectors(model.weights, holdout_sequence_rows(prepared.train, prepared.val))
+    exact = inner_product_topk(users, recurrent.item_heads(model.weights), 10, prepared.train.select("user_idx", "item_idx"))
+    exact = {(r.user_idx, r.item_idx) for r in exact.collect()}
+    found = neural.sequence_topk(model, prepared, 10).toPandas()
+    assert len(exact & set(zip(found.user_idx, found.item_idx))) >= 0.9 * len(exact)
+    for user, rows in found.sort_values("rank").groupby("user_idx"):
+        assert list(rows["rank"]) == list(range(1, len(rows) + 1)) and rows["item_idx"].is_unique
+        assert rows["score"].sum() == pytest.approx(1)
+        # Items of the history only fill up the end of a list.
+        old = [(user, item) in seen for item in rows["item_idx"]]
+        assert old == sorted(old)
+        assert rows["score"][[not o for o in old]].is_monotonic_decreasing
 
 
 def test_two_tower_separates_made_up_taste_groups(spark):

@@ -18,9 +18,29 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_batches
 
+# The two-clause and the three-clause BSD licence share all but one clause.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+BSD_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
 # Licence notices and short licence texts by SPDX identifier.
 TEMPLATES: dict[str, list[str]] = {
     "Apache-2.0": [
@@ -57,8 +77,12 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission.",
+        BSD_NO_ENDORSEMENT,
+        f"{BSD_CONDITIONS} 3. {BSD_NO_ENDORSEMENT} {BSD_DISCLAIMER}",
+    ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
+        f"{BSD_CONDITIONS} {BSD_DISCLAIMER}",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -72,6 +96,21 @@ TEMPLATES: dict[str, list[str]] = {
         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
         "option) any later version.",
     ],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
@@ -88,6 +127,22 @@ TEMPLATES: dict[str, list[str]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
     "Unlicense": [
         "This is free and unencumbered software released into the public domain.",
     ],
@@ -108,6 +163,17 @@ NAMES: dict[str, list[str]] = {
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3", "GNU AGPL v3",
+                 "GNU AGPLv3", "AGPL v3", "AGPLv3", "AGPL-3.0"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3", "GNU LGPL v3",
+                 "GNU LGPLv3", "LGPL v3", "LGPLv3", "LGPL-3.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "GNU LGPL v2.1",
+                 "GNU LGPLv2.1", "LGPL v2.1", "LGPLv2.1", "LGPL-2.1"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
     "Unlicense": ["Unlicense"],
 }
 for _id, _names in NAMES.items():
@@ -116,8 +182,12 @@ for _id, _names in NAMES.items():
     TEMPLATES[_id].append(f"SPDX-License-Identifier: {_id}")
 
 MIN_DICE = 0.9
+# Templates are compared in every task, so a table of them may hold this many characters at most.
+MAX_TEMPLATE_CHARS = 16 << 20
 
 _WORDS = re.compile(r"[^\W_]+")
+# A denial up to two words before a notice: "not released under the ...".
+_DENIED = re.compile(r"(?:\b(?:not|never|nor|no longer)|n['\u2019]t)\b(?![^\w.!?]+(?:only|just)\b)(?:[^\w.!?]+\w+){0,2}[^\w.!?]*$", re.I)
 _PARAGRAPHS = re.compile(r"\n[^\S\n]*\n\s*")
 
 
@@ -225,12 +295,15 @@ def segments(text: str) -> Iterator[tuple[str, int, str]]:
 
 
 def scan_text(text: str, index: TemplateIndex) -> list[tuple[str, float, str, int, int]]:
-    """Per licence found its best match: (licence, coefficient, kind, start, length)."""
+    """Per licence found its best match: (licence, coefficient, kind, start, length).
+
+    A match right after a denial ("not released under the ...") doesn't count.
+    """
     best: dict[str, tuple[str, float, str, int, int]] = {}
     everything: set[tuple[str, str]] = set()
 
     def keep(hit: tuple[str, float, str, int, int]) -> None:
-        if hit[0] not in best or hit[1] > best[hit[0]][1]:
+        if (hit[0] not in best or hit[1] > best[hit[0]][1]) and not _DENIED.search(text, max(0, hit[3] - 60), hit[3]):
             best[hit[0]] = hit
 
     # Sizes count distinct bigrams: repeated lines don't hide a licence.
@@ -248,13 +321,29 @@ def scan_text(text: str, index: TemplateIndex) -> list[tuple[str, float, str, in
     return [best[k] for k in sorted(best)]
 
 
+def templates_from(table: DataFrame) -> dict[str, list[str]]:
+    """Templates from a table ``license_id, text``, for instance full licence texts; rows with a null don't count.
+
+    Fails if the texts exceed ``MAX_TEMPLATE_CHARS``.
+    """
+    texts = table.select("license_id", "text").dropna().distinct()
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    if size > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"The licence templates have {size} characters, more than {MAX_TEMPLATE_CHARS}")
+    found: dict[str, list[str]] = {}
+    for row in texts.orderBy("license_id", "text").collect():
+        found.setdefault(row.license_id, []).append(row.text)
+    return found
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   templates: Mapping[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """Licences found: ``doc_id, license_id, dice, kind, start, length``, one row per document and licence.
 
     ``kind`` says whether the whole document, a paragraph, a line or a passage
-    between other words matched best, and ``start`` and ``length`` say where, in characters.  Documents
-    without a licence, with a null or an empty text have no rows; a repeated
+    between other words matched best, and ``start`` and ``length`` say where, in characters.
+    ``templates`` replaces the built-in ones; :func:`templates_from` reads them from a table.
+    Documents without a licence, with a null or an empty text have no rows; a repeated
     document repeats its rows.  Only the id and the text are read, so extra
     columns don't matter.  One pass over the texts, no shuffle.
     """

@@ -1,4 +1,7 @@
-from marquee.llm.licenses import TEMPLATES, TemplateIndex, bigrams, scan_licenses, scan_text
+import pytest
+
+from marquee.llm import licenses
+from marquee.llm.licenses import TEMPLATES, TemplateIndex, bigrams, scan_licenses, scan_text, templates_from
 
 
 def slow_dice(a, b):
@@ -50,3 +53,42 @@ def test_odd_rows(frame):
     got = scan_licenses(frame(rows, "doc_id long, text string, dice int")).collect()
     assert sorted((r.doc_id, r.license_id, r.start) for r in got) == [(3, "MIT", 0), (3, "MIT", 0), (4, "MIT", 1_000_001)]
     assert scan_licenses(frame([], "doc_id long, text string")).collect() == []
+
+
+def test_every_template_is_its_own_licence_alone():
+    index = TemplateIndex(TEMPLATES, 0.9)
+    for license_id, variants in TEMPLATES.items():
+        for text in variants:
+            for around in ("{}", "Words of a page before it.\n{}\nWords of a page after it.", "Read this: {} Thank you for it."):
+                found = scan_text(around.format(text), index)
+                assert [f[0] for f in found] == [license_id], (text, found)
+
+
+def test_neighbouring_licences_are_told_apart():
+    index = TemplateIndex(TEMPLATES, 0.9)
+    for text, license_id in [
+            ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+             "License as published by the Free Software Foundation, either version 3 of the License, or any later version.", "LGPL-3.0"),
+            ("It is available under the GNU AGPLv3 and nothing else.", "AGPL-3.0"),
+            ("Photographs are licensed under CC BY-ND 4.0 unless marked.", "CC-BY-ND-4.0")]:
+        assert [f[0] for f in scan_text(text, index)] == [license_id]
+
+
+def test_denied_notices_do_not_count():
+    index = TemplateIndex(TEMPLATES, 0.9)
+    for text in ("Not released under the MIT License.", "This isn't licensed under the MIT License.", "It is not\nreleased under the MIT License.",
+                 "No longer available under the MIT License"):
+        assert scan_text(text, index) == []
+    for text in ("It is not only released under the MIT License.", "Do not worry. Released under the MIT License.",
+                 "Not released under the MIT License until May. Now released under the MIT License."):
+        assert [f[0] for f in scan_text(text, index)] == ["MIT"]
+
+
+def test_templates_from_a_table(frame, monkeypatch):
+    table = frame([("House-1", "You may read this at home but not on a train", 1), ("House-1", None, 1), (None, "x", 1)],
+                  "license_id string, text string, dice int")
+    docs = frame([(1, "Note: you may read this at home, but not on a train!"), (2, "Released under the MIT License.")], "doc_id long, text string")
+    assert [(r.doc_id, r.license_id) for r in scan_licenses(docs, templates=templates_from(table)).collect()] == [(1, "House-1")]
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_CHARS", 10)
+    with pytest.raises(ValueError, match="characters"):
+        templates_from(table)

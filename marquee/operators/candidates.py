@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import is_small
 from marquee.operators.topk import global_topk, topk
 
 # Rows per user chunk in the item-item self-join.  A user with more rows is
@@ -61,48 +62,50 @@ def exclude_seen_backfill(cands: DataFrame, seen: DataFrame, k: int) -> DataFram
 
 
 def cooccurrence(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """``sim(i, j) = sum_u c_ui * c_uj`` over rows ``(user_idx, item_idx, c, pos, n)``.
+    """``sim(i, j) = sum_u c_ui * c_uj`` over rows ``(user_idx, item_idx, c, pos, n)``, an item once per user.
 
     ``pos`` (0-based) and ``n`` number each user's rows; they split heavy users
-    into chunks of ``chunk_rows``.  Each row is repeated once per chunk of the
-    same user on the other side, and the self-join runs on
-    (user, left chunk, right chunk), so the pairs of a heavy user are spread
-    over many join keys and tasks.  Products are summed per (i, j) with a
-    map-side partial aggregate before the shuffle.
+    into chunks of ``chunk_rows``.  The self-join runs on (user, chunk, same or
+    later chunk), so the pairs of a heavy user are spread over many join keys
+    and tasks.  As ``sim`` is symmetric, only one of (i, j) and (j, i) is joined,
+    summed (map-side first) and shuffled; the other is added to the sums.
     """
     chunk = F.floor(F.col("pos") / chunk_rows).cast("int")
-    nchunks = F.ceil(F.col("n") / F.lit(chunk_rows)).cast("int")
-    base = rows.select("user_idx", "item_idx", "c", chunk.alias("chunk"), nchunks.alias("nchunks"))
-    left = base.select(
-        "user_idx", F.col("chunk").alias("ca"),
-        F.explode(F.sequence(F.lit(0), F.col("nchunks") - 1)).alias("cb"),
-        F.col("item_idx").alias("i"), F.col("c").alias("ci"))
-    right = base.select(
-        "user_idx", F.explode(F.sequence(F.lit(0), F.col("nchunks") - 1)).alias("ca"),
-        F.col("chunk").alias("cb"), F.col("item_idx").alias("j"), F.col("c").alias("cj"))
-    pairs = left.join(right, ["user_idx", "ca", "cb"])
-    return pairs.groupBy("i", "j").agg(F.sum(F.col("ci") * F.col("cj")).alias("sim")).select(
-        F.col("i").alias("item_idx"), F.col("j").alias("neighbor_idx"), "sim")
+    last = F.ceil(F.col("n") / F.lit(chunk_rows)).cast("int") - 1
+    left = rows.select("user_idx", chunk.alias("ca"), F.explode(F.sequence(chunk, last)).alias("cb"),
+                       F.col("item_idx").alias("i"), F.col("c").alias("ci"))
+    right = rows.select("user_idx", F.explode(F.sequence(F.lit(0), chunk)).alias("ca"), chunk.alias("cb"),
+                        F.col("item_idx").alias("j"), F.col("c").alias("cj"))
+    pairs = left.join(right, ["user_idx", "ca", "cb"]).where((F.col("ca") < F.col("cb")) | (F.col("i") <= F.col("j")))
+    sums = pairs.groupBy(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).agg(
+        F.sum(F.col("ci") * F.col("cj")).alias("sim"))
+
+    def way(a: str, b: str):
+        return F.struct(F.col(a).alias("item_idx"), F.col(b).alias("neighbor_idx"))
+
+    both = F.when(F.col("i") == F.col("j"), F.array(way("i", "j"))).otherwise(F.array(way("i", "j"), way("j", "i")))
+    return sums.select(F.explode(both).alias("way"), "sim").select("way.item_idx", "way.neighbor_idx", "sim")
 
 
 def neighbor_scores(history: DataFrame, neighbors: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """``score(u, j) = sum_i c_ui * sim(i, j)`` through a neighbour table.
 
-    ``history`` is ``(user_idx, item_idx, c)``; the join on item is skewed
-    towards popular items, which AQE's skew-join handling splits.  The
-    aggregate shuffles on (user, item), so a heavy user's scores spread over
-    many tasks after a map-side partial sum.
+    ``history`` is ``(user_idx, item_idx, c)``.  With ``seen`` (``user_idx,
+    item_idx``), those pairs are dropped: they travel through the same join and
+    aggregate as markers, which replaces an anti-join over every scored pair.
 
-    With ``seen`` (``user_idx, item_idx``), those pairs are dropped.  They
-    travel through the same aggregate as markers, which replaces a separate
-    anti-join (and its sort of every scored pair).
+    A neighbour table small enough to broadcast meets a history that is already
+    partitioned by user, so the many scored pairs are summed, and can be ranked
+    per user, where they arise.  With a larger one the join is by item and the
+    sums are shuffled by (user, item).
     """
-    joined = history.join(neighbors.select("item_idx", "neighbor_idx", "sim"), "item_idx")
-    products = joined.select("user_idx", F.col("neighbor_idx").alias("item_idx"),
-                             (F.col("c") * F.col("sim")).alias("p"), F.lit(False).alias("seen"))
+    rows = history.select("user_idx", "item_idx", "c", F.col("item_idx").alias("through"))
     if seen is not None:
-        products = products.unionByName(seen.select(
-            "user_idx", "item_idx", F.lit(None).cast("double").alias("p"), F.lit(True).alias("seen")))
-    scores = products.groupBy("user_idx", "item_idx").agg(
-        F.sum("p").alias("score"), F.max("seen").alias("_seen"))
+        rows = rows.union(seen.select("user_idx", "item_idx", F.lit(None).cast("double"), F.lit(None).cast("int")))
+    near = neighbors.select(F.col("item_idx").alias("through"), "neighbor_idx", "sim")
+    if is_small(near):
+        rows, near = rows.repartition("user_idx"), F.broadcast(near)
+    scores = rows.join(near, "through", "left").groupBy(
+        "user_idx", F.when(F.col("through").isNull(), F.col("item_idx")).otherwise(F.col("neighbor_idx")).alias("item_idx")).agg(
+        F.sum(F.col("c") * F.col("sim")).alias("score"), F.max(F.col("through").isNull()).alias("_seen"))
     return scores.where(~F.col("_seen") & F.col("score").isNotNull()).drop("_seen")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from marquee.operators.candidates import (
     cooccurrence, exclude_seen, exclude_seen_or_all, neighbor_scores, popular_list, same_list_for_all,
 )
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.topk import topk
 from marquee.operators.vectors import (
     approx_inner_product_topk as approx_topk, build_ivf_index, cells_to_probe, inner_product_topk as exact_topk,
@@ -53,9 +52,8 @@ def item_neighbor_table(train: DataFrame, k: int = NEIGHBORS_K) -> DataFrame:
 def item_knn(train: DataFrame, neighbors: DataFrame, k: int = 50) -> DataFrame:
     """Unseen items scored through the neighbour table, best ``k`` per user."""
     history = train.where(F.col("confidence") > 0).select("user_idx", "item_idx", F.col("confidence").alias("c"))
-    # The neighbour table (materialised by the caller, as its rows are counted
-    # here) has at most K rows per item; broadcasting it (when the catalogue is small enough) keeps hot items from skewing the join.
-    unseen = neighbor_scores(history, broadcast_if_small(neighbors), seen=train.select("user_idx", "item_idx"))
+    # The caller materialises the neighbour table, as its rows are counted before they are joined.
+    unseen = neighbor_scores(history, neighbors, seen=train.select("user_idx", "item_idx"))
     return topk(unseen, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k).select(
         "user_idx", "item_idx", "rank", "score")
 

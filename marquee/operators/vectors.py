@@ -1,10 +1,11 @@
 """Maximum-inner-product retrieval over embedding tables.
 
-Exact top-k is a blocked similarity join: users and items are hashed into
-blocks of about ``block_rows`` vectors, every (user block, item block) pair is
-one cogroup, and each cogroup multiplies its two small matrices in NumPy and
-emits only its local top k per user.  The user x item score matrix is never
-materialised as rows.  A final per-user top k merges the blocks.
+Exact top-k is a blocked similarity join: users are hashed into blocks of about
+``block_rows`` vectors, items are cut into such blocks by length, and each pair
+of blocks that meets is one cogroup, which multiplies its two small matrices in
+NumPy and emits only its local top k per user.  The user x item score matrix is
+never materialised as rows.  A final per-user top k merges the blocks.  Blocks
+of vectors too short to reach a user's list don't meet that user.
 
 Approximate top-k uses an inverted-file index: k-means cells over the item
 vectors, stored as a table.  A user probes the cells whose centroids score
@@ -21,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import broadcast_if_small
+from marquee.operators.ordinal import with_ordinal
 from marquee.operators.topk import topk
 
 BLOCK_ROWS = 2048
@@ -56,33 +59,69 @@ def _local_topk(k: int):
     return run
 
 
+def blocks_by_length(items: DataFrame, block_rows: int) -> DataFrame:
+    """``items`` with ``ib``, their block: block 0 holds the ``block_rows`` longest vectors, block 1 the next ones, and so on."""
+    if items.limit(block_rows + 1).count() <= block_rows:
+        return items.select("item_idx", "vec", length("vec").alias("norm"), F.lit(0).alias("ib"))
+    longest_first = with_ordinal(items.select("item_idx", "vec", length("vec").alias("norm")), [F.col("norm").desc(), "item_idx"])
+    return longest_first.withColumn("ib", F.floor(F.col("ordinal") / block_rows).cast("int")).drop("ordinal")
+
+
+def length(vec: str) -> Column:
+    return F.sqrt(F.aggregate(vec, F.lit(0.0), lambda total, x: total + x * x))
+
+
+def blocks_in_reach(users: DataFrame, blocks: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """One row per user and block ``ib`` after block 0 that may hold one of the user's top ``k`` items.
+
+    ``found`` are the user's best items of block 0.  No dot product exceeds the
+    product of the two lengths, so once that of a block's longest vector is
+    below the user's ``k``-th best score, neither this block nor a later one counts.
+    """
+    # One number per block, for all blocks in one row.
+    longest = blocks.where("ib > 0").groupBy("ib").agg(F.max("norm").alias("norm")).agg(
+        F.sort_array(F.collect_list("norm"), asc=False).alias("longest"))
+    bar = found.groupBy("user_idx").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("bar"))
+    # The margin covers rounding in the dot products.
+    reach = F.size(F.filter("longest", lambda n: F.col("bar").isNull() | (n * F.col("norm") * (1 + 1e-9) >= F.col("bar"))))
+    asked = users.withColumn("norm", length("vec")).join(bar, "user_idx", "left").crossJoin(F.broadcast(longest)).withColumn("reach", reach)
+    return asked.where("reach > 0").select(*users.columns, F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("ib"))
+
+
 def inner_product_topk(users: DataFrame, items: DataFrame, k: int = 200,
                        exclude: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top ``k`` items per user by dot product: ``(user_idx, item_idx, rank, score)``.
 
     ``users`` is ``(user_idx, vec array<double>)``, ``items`` ``(item_idx, vec)``.
     ``exclude`` (``user_idx, item_idx``) pairs are masked inside each block, so
-    a user still gets k items when enough unexcluded ones exist.
+    a user still gets k items when enough unexcluded ones exist.  Every user
+    meets the longest vectors first, and then only the blocks that can still
+    change the list (see :func:`blocks_in_reach`).
     """
-    n_users = users.count()
-    n_items = items.count()
-    nu = max(1, math.ceil(n_users / block_rows))
-    ni = max(1, math.ceil(n_items / block_rows))
+    blocks = blocks_by_length(items, block_rows)
+    nu = max(1, math.ceil(users.count() / block_rows))
     u = users.select("user_idx", "vec", F.pmod(F.xxhash64("user_idx"), F.lit(nu)).cast("int").alias("ub"))
-    it = items.select("item_idx", "vec", F.pmod(F.xxhash64("item_idx"), F.lit(ni)).cast("int").alias("ib"))
-    u_rep = u.select("*", F.explode(F.sequence(F.lit(0), F.lit(ni - 1))).alias("ib"))
+    seen = None
     if exclude is not None:
-        blocks = exclude.select(
-            "user_idx", "item_idx", F.pmod(F.xxhash64("item_idx"), F.lit(ni)).cast("int").alias("ib"))
-        seen = blocks.groupBy("user_idx", "ib").agg(F.collect_list("item_idx").alias("seen"))
-        u_rep = u_rep.join(seen, ["user_idx", "ib"], "left")
-    it_rep = it.select("*", F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("ub"))
-    local = (
-        u_rep.groupBy("ub", "ib")
-        .cogroup(it_rep.groupBy("ub", "ib"))
-        .applyInPandas(_local_topk(k), _LOCAL_SCHEMA)
-    )
-    return topk(local, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k)
+        places = broadcast_if_small(blocks.select("item_idx", "ib"))
+        seen = exclude.join(places, "item_idx").groupBy("user_idx", "ib").agg(F.collect_list("item_idx").alias("seen"))
+
+    # Spread by id, as all user blocks may want the same few item blocks.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = blocks.repartition(tasks, "item_idx").select("*", F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("ub"))
+
+    def meet(asked: DataFrame, met: DataFrame) -> DataFrame:
+        if seen is not None:
+            asked = asked.join(seen, ["user_idx", "ib"], "left")
+        return asked.groupBy("ub", "ib").cogroup(met.groupBy("ub", "ib")).applyInPandas(_local_topk(k), _LOCAL_SCHEMA)
+
+    found = meet(u.withColumn("ib", F.lit(0)), copies.where("ib = 0"))
+    if not blocks.where("ib > 0").isEmpty():
+        found = found.checkpoint()
+        asked = blocks_in_reach(u, blocks, found, k).checkpoint()
+        furthest = broadcast_if_small(asked.groupBy("ub").agg(F.max("ib").alias("furthest")))
+        found = found.union(meet(asked, copies.join(furthest, "ub").where("ib between 1 and furthest").drop("furthest")))
+    return topk(found, ["user_idx"], [F.col("score").desc(), F.col("item_idx").asc()], k)
 
 
 def build_ivf_index(items: DataFrame, cells: int | None = None, seed: int = 42,

@@ -1,9 +1,9 @@
-"""The approximate index keeps its recall on a large catalogue without clusters, and is built once."""
+"""Exact search skips blocks of short vectors; the approximate index keeps its recall without clusters, and is built once."""
 
 import numpy as np
 import pandas as pd
 
-from marquee.operators.vectors import inner_product_topk
+from marquee.operators.vectors import blocks_by_length, blocks_in_reach, inner_product_topk
 from marquee.plans import retrieval
 
 
@@ -23,3 +23,35 @@ def test_index_finds_nearly_all_of_the_exact_lists(spark, tmp_path, monkeypatch)
 
     monkeypatch.setattr(retrieval, "build_ivf_index", None)
     assert sorted(retrieval.indexed_topk(users, items, 50, path).collect()) == sorted(found)
+
+
+def test_exact_lists_meet_only_blocks_in_reach(spark):
+    rng = np.random.default_rng(3)
+    users, vectors = rng.normal(size=(50, 8)), rng.normal(size=(1000, 8))
+    vectors[rng.permutation(1000)[:900]] *= 0.05
+    vectors[::10] = vectors[0]                          # ties
+    users[7] = 0                                        # scores 0 everywhere, so no block is out of reach
+    seen = [(n, int(i)) for n in range(50) for i in np.argsort(-vectors @ users[n], kind="stable")[:n]]
+
+    def frame(name, rows):
+        return spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], f"{name} int, vec array<double>")
+
+    asked, items = frame("user_idx", users), frame("item_idx", vectors)
+    hidden = spark.createDataFrame(seen, "user_idx int, item_idx int")
+    got = inner_product_topk(asked, items, 5, exclude=hidden, block_rows=20).orderBy("user_idx", "rank").collect()
+    scores = users @ vectors.T
+    for user, item in seen:
+        scores[user, item] = -np.inf
+    want = np.sort(scores, axis=1)[:, ::-1][:, :5]
+    assert np.allclose(np.array([r.score for r in got]).reshape(50, 5), want)
+    assert all(np.isclose(scores[r.user_idx, r.item_idx], r.score) for r in got)
+    assert len({(r.user_idx, r.item_idx) for r in got}) == 250
+
+    blocks = blocks_by_length(items, 20)
+    first = frame("user_idx", users).join(blocks.where("ib = 0").drop("vec", "norm"))
+    best = spark.createDataFrame([(r.user_idx, r.item_idx, float(users[r.user_idx] @ vectors[r.item_idx])) for r in first.collect()],
+                                 "user_idx int, item_idx int, score double")
+    top = best.toPandas().sort_values("score", ascending=False).groupby("user_idx").head(5)
+    reach = blocks_in_reach(asked, blocks, spark.createDataFrame(top), 5).groupBy("user_idx").count().toPandas()
+    reach = dict(zip(reach["user_idx"], reach["count"]))
+    assert reach[7] == 49 and np.median([reach.get(n, 0) for n in range(50)]) < 15

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import first_genre, genre_tokens
 from marquee.operators import slates as sl
-from marquee.operators.candidates import exclude_seen
+from marquee.operators.candidates import popular_list, with_unseen
 from marquee.operators.topk import global_topk, topk
 from marquee.plans.blending import BLEND_CTE, prior_candidates, retrievers, rrf_blend
 from marquee.plans.catalog import attach_catalog_items
@@ -17,7 +17,7 @@ from marquee.plans.feedback import (
 from marquee.operators import feedback as fb
 from marquee.plans.features import item_feature_table, time_decay
 from marquee.plans.prep import Prepared, prepare
-from marquee.plans.retrieval import popular_candidates
+from marquee.plans.retrieval import train_users
 from marquee.plans.sequences import holdout_sequence_rows, session_feature_rows
 from marquee.sources.tables import read_table
 
@@ -128,11 +128,15 @@ def because_you_watched_row(spark: SparkSession, root: str, limit: int = 10) ->
         "user_idx", "item_idx", "rank")
 
 
-def slate_diff(spark: SparkSession, root: str) -> DataFrame:
+def slate_diff(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The popular slate before and after the user's seen items are taken out."""
     train = prepare(spark, root).train
-    before = popular_candidates(train, 200)
-    after = exclude_seen(before, train).where(F.col("rank") <= 20)
-    return sl.slate_diff(before.where(F.col("rank") <= 20), after)
+    lists = with_unseen(train_users(train), popular_list(train, 200), train)
+
+    def first(column: str):
+        return F.transform(F.slice(column, 1, k), lambda c: c["item_idx"])
+
+    return sl.slate_diff(lists.select("user_idx", first("listed").alias("before"), first("unseen").alias("after")))
 
 
 SLATES_CTE = BLEND_CTE + """,

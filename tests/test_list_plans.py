@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.plans import slates
+from marquee.plans import retrieval, slates
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +19,7 @@ def many_items(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     slates.slate_diff,
+    retrieval.exclude_seen_items,
 ])
 def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()

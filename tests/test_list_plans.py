@@ -20,6 +20,7 @@ def many_items(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     slates.slate_diff,
     retrieval.exclude_seen_items,
+    retrieval.top_unseen_titles,
 ])
 def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()

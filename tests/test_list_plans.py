@@ -21,6 +21,7 @@ def many_items(spark, tmp_path_factory):
     slates.slate_diff,
     retrieval.exclude_seen_items,
     retrieval.top_unseen_titles,
+    retrieval.seen_filter_with_fallback,
 ])
 def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import metrics, splits
+from marquee.operators.joins import user_side
 from marquee.plans.blending import BLEND_CTE, prior_candidates, retrievers
 from marquee.plans.prep import prepare
 from marquee.plans.sequences import holdout_sequence_rows
@@ -21,9 +22,9 @@ def truth_rows(test: DataFrame) -> DataFrame:
 
 def label_rows(cands: DataFrame, truth: DataFrame) -> DataFrame:
     """``label`` 1 when (user, item) is in the truth, else 0; truth not retrieved adds no row."""
-    marked = truth.select("user_idx", "item_idx", F.lit(1).alias("label"))
-    return cands.join(marked, ["user_idx", "item_idx"], "left").withColumn(
-        "label", F.coalesce("label", F.lit(0)))
+    relevant = truth.groupBy("user_idx").agg(F.collect_set("item_idx").alias("_relevant"))
+    return cands.join(user_side(relevant), "user_idx", "left").withColumn(
+        "label", F.coalesce(F.array_contains("_relevant", F.col("item_idx")), F.lit(False)).cast("int")).drop("_relevant")
 
 
 def labelled_prior_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.plans import retrieval, slates
+from marquee.plans import evaluation, retrieval, slates
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,7 @@ def many_items(spark, tmp_path_factory):
     retrieval.exclude_seen_items,
     retrieval.top_unseen_titles,
     retrieval.seen_filter_with_fallback,
+    evaluation.label_candidates,
 ])
 def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()

@@ -23,6 +23,7 @@ def many_items(spark, tmp_path_factory):
     retrieval.top_unseen_titles,
     retrieval.seen_filter_with_fallback,
     evaluation.label_candidates,
+    evaluation.user_hash_split,
 ])
 def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from marquee.operators import splits
 from marquee.plans import evaluation, retrieval, slates
 
 
@@ -29,3 +30,14 @@ def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()
     above = plan[:next(n for n, line in enumerate(plan) if "Generate " in line)]
     assert not [line for line in above if "Exchange" in line or "Sort" in line]
+
+
+def test_only_the_edge_of_a_split_is_sorted(spark):
+    """Rows that come twice count twice."""
+    rows = spark.range(1000).selectExpr("cast(id div 20 as int) user_idx", "cast(id % 10 as int) item_idx", "id rank", "cast(id % 4 = 0 as int) label")
+    for split, shares in ((splits.prefix_split(rows, ["user_idx", "rank"], 0.805), {("valid", 0): 146, ("valid", 1): 49}),
+                          (splits.stratified_split(rows, 0.2), {("valid", 0): 150, ("valid", 1): 50})):
+        parts = {(r.part, r.label): r["count"] for r in split.groupBy("part", "label").count().collect()}
+        assert sum(parts.values()) == 1000 and {k: parts[k] for k in shares} == shares
+    numbered = splits.prefix_split(rows, ["user_idx", "rank"], 0.805).groupBy("part").agg({"rank": "max"}).collect()
+    assert {r.part: r["max(rank)"] for r in numbered} == {"train": 804, "valid": 999}

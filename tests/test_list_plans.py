@@ -3,7 +3,7 @@
 import pytest
 
 from marquee.operators import splits
-from marquee.plans import evaluation, retrieval, slates
+from marquee.plans import evaluation, ranking, retrieval, slates
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +25,7 @@ def many_items(spark, tmp_path_factory):
     retrieval.seen_filter_with_fallback,
     evaluation.label_candidates,
     evaluation.user_hash_split,
+    ranking.pair_features_v2,
 ])
 def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()

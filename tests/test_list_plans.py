@@ -27,6 +27,7 @@ def many_items(spark, tmp_path_factory):
     evaluation.user_hash_split,
     ranking.pair_features_v2,
     ranking.pair_features_v1,
+    ranking.pair_genre_affinity,
 ])
 def test_lists_stay_where_they_arise(spark, many_items, job):
     plan = job(spark, many_items)._jdf.queryExecution().executedPlan().toString().splitlines()

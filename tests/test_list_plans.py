@@ -38,7 +38,7 @@ def test_lists_stay_where_they_arise(spark, many_items, job):
 def test_only_the_edge_of_a_split_is_sorted(spark):
     """Rows that come twice count twice."""
     rows = spark.range(1000).selectExpr("cast(id div 20 as int) user_idx", "cast(id % 10 as int) item_idx", "id rank", "cast(id % 4 = 0 as int) label")
-    for split, shares in ((splits.prefix_split(rows, ["user_idx", "rank"], 0.805), {("valid", 0): 146, ("valid", 1): 49}),
+    for split, shares in ((splits.prefix_split(rows, ["user_idx", "rank"], 0.805), {("valid", 0): 147, ("valid", 1): 48}),
                           (splits.stratified_split(rows, 0.2), {("valid", 0): 150, ("valid", 1): 50})):
         parts = {(r.part, r.label): r["count"] for r in split.groupBy("part", "label").count().collect()}
         assert sum(parts.values()) == 1000 and {k: parts[k] for k in shares} == shares

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.operators import splits
+from marquee.operators import slates as operators, splits
 from marquee.plans import evaluation, ranking, retrieval, slates
 
 
@@ -44,3 +44,11 @@ def test_only_the_edge_of_a_split_is_sorted(spark):
         assert sum(parts.values()) == 1000 and {k: parts[k] for k in shares} == shares
     numbered = splits.prefix_split(rows, ["user_idx", "rank"], 0.805).groupBy("part").agg({"rank": "max"}).collect()
     assert {r.part: r["max(rank)"] for r in numbered} == {"train": 804, "valid": 999}
+
+
+def test_rerank_reaches_past_watched_items(spark):
+    """Watched items make room for as many later ones, and a liked one may come from the end."""
+    cands = spark.range(1, 31).selectExpr("0 user_idx", "cast(id as int) item_idx", "cast(id as int) rank")
+    state = spark.createDataFrame([(0, i, i == 30, i < 6) for i in (1, 2, 3, 4, 5, 30)], "user_idx int, item_idx int, liked boolean, watched boolean")
+    best = operators.positional_rerank(cands, state, boost=9.0, k=4).orderBy("rank").collect()
+    assert [r.item_idx for r in best] == [30, 6, 7, 8]

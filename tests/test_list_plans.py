@@ -3,7 +3,7 @@
 import pytest
 
 from marquee.operators import slates as operators, splits
-from marquee.plans import evaluation, ranking, retrieval, slates
+from marquee.plans import blending, evaluation, ranking, retrieval, slates
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,16 @@ def test_rerank_reaches_past_watched_items(spark):
     state = spark.createDataFrame([(0, i, i == 30, i < 6) for i in (1, 2, 3, 4, 5, 30)], "user_idx int, item_idx int, liked boolean, watched boolean")
     best = operators.positional_rerank(cands, state, boost=9.0, k=4).orderBy("rank").collect()
     assert [r.item_idx for r in best] == [30, 6, 7, 8]
+
+
+@pytest.mark.parametrize("job", [
+    blending.minmax_normalize_scores,
+    blending.reciprocal_rank_blend,
+])
+def test_blends_leave_lists_where_they_arise(spark, tiny_root, job):
+    plan = job(spark, tiny_root)._jdf.queryExecution().executedPlan().toString().splitlines()
+    union = next(n for n, line in enumerate(plan) if "Union" in line)
+    # What stands above the union, without the sides that are joined to it.
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    path = [line for n, line in enumerate(plan[:union]) if all(depth[m] > depth[n] for m in range(n + 1, union + 1))]
+    assert path and not [line for line in path if "Exchange" in line]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.operators import slates as operators, splits
+from marquee.operators import metrics, slates as operators, splits
 from marquee.plans import blending, evaluation, ranking, retrieval, slates
 
 
@@ -65,3 +65,14 @@ def test_blends_leave_lists_where_they_arise(spark, tiny_root, job):
     depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
     path = [line for n, line in enumerate(plan[:union]) if all(depth[m] > depth[n] for m in range(n + 1, union + 1))]
     assert path and not [line for line in path if "Exchange" in line]
+
+
+def test_hits_are_found_where_recommendations_arise(spark):
+    recs = spark.range(100).selectExpr("cast(id % 10 as int) user_idx", "cast(id div 10 as int) item_idx", "cast(id div 10 + 1 as int) rank").repartition(3, "user_idx")
+    truth = spark.createDataFrame([(1, 0), (1, 77), (2, 9)], "user_idx int, item_idx int")
+    found = metrics.user_metrics(recs, truth, ks=[3])
+    assert {(r.user_idx, r.hits, r.recall) for r in found.collect()} == {(1, 1, 0.5), (2, 0, 0.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = next(n for n, line in enumerate(plan) if "REPARTITION_BY_NUM" in line)
+    above = next(n for n in range(dealt - 1, 0, -1) if "Join" in plan[n])
+    assert not [line for line in plan[above:dealt] if "Exchange" in line]

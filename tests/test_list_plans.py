@@ -57,6 +57,7 @@ def test_rerank_reaches_past_watched_items(spark):
 @pytest.mark.parametrize("job", [
     blending.minmax_normalize_scores,
     blending.reciprocal_rank_blend,
+    slates.boost_liked_genres,
 ])
 def test_blends_leave_lists_where_they_arise(spark, tiny_root, job):
     plan = job(spark, tiny_root)._jdf.queryExecution().executedPlan().toString().splitlines()

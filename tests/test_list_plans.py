@@ -58,6 +58,7 @@ def test_rerank_reaches_past_watched_items(spark):
     blending.minmax_normalize_scores,
     blending.reciprocal_rank_blend,
     slates.boost_liked_genres,
+    slates.because_you_watched_row,
 ])
 def test_blends_leave_lists_where_they_arise(spark, tiny_root, job):
     plan = job(spark, tiny_root)._jdf.queryExecution().executedPlan().toString().splitlines()

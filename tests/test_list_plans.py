@@ -78,3 +78,13 @@ def test_hits_are_found_where_recommendations_arise(spark):
     dealt = next(n for n, line in enumerate(plan) if "REPARTITION_BY_NUM" in line)
     above = next(n for n in range(dealt - 1, 0, -1) if "Join" in plan[n])
     assert not [line for line in plan[above:dealt] if "Exchange" in line]
+
+
+def test_flagged_items_are_dropped_where_slates_arise(spark):
+    slate = spark.range(40).selectExpr("cast(id % 10 as int) user_idx", "cast(id div 10 as int) item_idx", "cast(id div 10 + 1 as int) rank").repartition(3, "user_idx")
+    state = spark.createDataFrame([(1, 0, True), (1, 2, False), (2, None, True)], "user_idx int, item_idx int, liked boolean")
+    kept = operators.drop_flagged(slate, state, ["liked"])
+    assert {u: [(r.item_idx, r["rank"]) for r in kept.where(f"user_idx = {u}").orderBy("rank").collect()] for u in (1, 2)} == {
+        1: [(1, 1), (2, 2), (3, 3)], 2: [(0, 1), (1, 2), (2, 3), (3, 4)]}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("REPARTITION_BY_NUM")].rpartition("\n")[0]

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+from marquee.operators import vectors as search
 from marquee.operators.vectors import blocks_by_length, blocks_in_reach, inner_product_topk
 from marquee.plans import retrieval
 
@@ -55,3 +56,36 @@ def test_exact_lists_meet_only_blocks_in_reach(spark):
     reach = blocks_in_reach(asked, blocks, spark.createDataFrame(top), 5).groupBy("user_idx").count().toPandas()
     reach = dict(zip(reach["user_idx"], reach["count"]))
     assert reach[7] == 49 and np.median([reach.get(n, 0) for n in range(50)]) < 15
+
+
+def test_index_makes_few_rows_per_user(spark, monkeypatch):
+    """Users who probe many cells get their best items per block, not all items of each cell; the lists are those of the probed cells."""
+    rng = np.random.default_rng(4)
+    users, vectors, cell = rng.normal(size=(30, 8)), rng.normal(size=(600, 8)), rng.integers(0, 20, 600)
+    cell[:200] = 7                                      # a crowded cell, larger than a block
+    centroids = np.array([vectors[cell == c].mean(axis=0) for c in range(20)])
+
+    def frame(rows, schema):
+        return spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], schema)
+
+    made = []
+    monkeypatch.setattr(search, "topk", lambda rows, *_: made.append(rows) or rows)
+    search.approx_inner_product_topk(
+        frame(users, "user_idx int, vec array<double>"), frame(vectors, "item_idx int, vec array<double>"),
+        frame(centroids, "cell int, centroid array<double>"), frame(cell[:, None], "item_idx int, cell array<int>").selectExpr("item_idx", "cell[0] cell"),
+        15, 5, block_rows=150)
+    rows = made[0].toPandas()
+    assert len(rows) <= 30 * 5 * 6
+    scores = users @ vectors.T
+    for n, user in enumerate(users):
+        probed = np.argsort(-(centroids @ user))[:15]
+        want = np.sort(scores[n][np.isin(cell, probed)])[::-1][:5]
+        assert np.allclose(np.sort(rows[rows["user_idx"] == n]["score"])[::-1][:5], want)
+
+
+def test_users_and_items_of_one_table(spark, tmp_path):
+    """More items than one block of the exact search holds, from the table that the users come from."""
+    table = spark.range(3000).selectExpr("cast(id as int) n", "array(sin(id), cos(id * 3), sin(id * 7)) vec")
+    users, items = table.where("n % 5 = 0").selectExpr("n user_idx", "vec"), table.where("n % 5 > 0").selectExpr("n item_idx", "vec")
+    found = retrieval.indexed_topk(users, items, 5, str(tmp_path / "index")).groupBy("user_idx").count().collect()
+    assert len(found) == 600 and {r["count"] for r in found} == {5}

@@ -88,3 +88,11 @@ def test_flagged_items_are_dropped_where_slates_arise(spark):
         1: [(1, 1), (2, 2), (3, 3)], 2: [(0, 1), (1, 2), (2, 3), (3, 4)]}
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("REPARTITION_BY_NUM")].rpartition("\n")[0]
+
+
+@pytest.mark.parametrize("job", [retrieval.genre_candidates])
+def test_ratings_meet_genres_without_a_shuffle(spark, tiny_root, job):
+    """Only a user's sums per genre are shuffled, neither ratings by item nor candidates by genre."""
+    plan = job(spark, tiny_root)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "(item_idx" in line or "(genre" in line or "item_idx#" in line.partition("), ")[0]]

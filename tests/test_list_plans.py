@@ -90,7 +90,7 @@ def test_flagged_items_are_dropped_where_slates_arise(spark):
     assert "Exchange" not in plan[:plan.index("REPARTITION_BY_NUM")].rpartition("\n")[0]
 
 
-@pytest.mark.parametrize("job", [retrieval.genre_candidates, lambda spark, root: features.feature_store(spark, root).genre_affinity])
+@pytest.mark.parametrize("job", [retrieval.genre_candidates, features.genre_affinity_v1, lambda spark, root: features.feature_store(spark, root).genre_affinity])
 def test_ratings_meet_genres_without_a_shuffle(spark, tiny_root, job):
     """Only a user's sums per genre are shuffled, neither ratings by item nor candidates by genre."""
     plan = job(spark, tiny_root)._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,6 @@
 """The prepared interactions are stored by column, and in one pass by user."""
 
-from marquee.plans.prep import prepare_ratings
+from marquee.plans.prep import dedupe_ratings, prepare_ratings
 
 
 def test_jobs_read_only_the_columns_they_use(spark):
@@ -9,3 +9,11 @@ def test_jobs_read_only_the_columns_they_use(spark):
     confidence = prepare_ratings(ratings).interactions.select("confidence")
     assert "ReadSchema: struct<confidence:double>" in confidence._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.confidence for r in confidence.collect()) == [0.5, 1.5]
+
+
+def test_latest_rating_is_kept_in_one_pass(spark):
+    """The newest version of a rating counts, at equal times the higher one."""
+    rows = [(1, 7, 2.0, 10), (1, 7, 4.0, 30), (1, 7, 3.0, 30), (1, 7, 5.0, None), (1, 8, 1.0, 5), (2, 7, 3.5, 9), (2, 7, 3.5, 9)]
+    best = dedupe_ratings(spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long"))
+    assert sorted(map(tuple, best.collect())) == [(1, 7, 4.0, 30), (1, 8, 1.0, 5), (2, 7, 3.5, 9)]
+    assert "Aggregate" not in best._jdf.queryExecution().executedPlan().toString()

@@ -96,3 +96,9 @@ def test_ratings_meet_genres_without_a_shuffle(spark, tiny_root, job):
     plan = job(spark, tiny_root)._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert dealt and not [line for line in dealt if "(item_idx" in line or "(genre" in line or "item_idx#" in line.partition("), ")[0]]
+
+
+def test_genre_sums_are_not_shuffled(spark, tiny_root):
+    """Ratings are dealt by user once; their sums per genre and the user's shares arise there."""
+    plan = features.feature_store(spark, tiny_root).genre_affinity._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan.partition("hashpartitioning")[0] and plan.count("Exchange hashpartitioning") == 1

@@ -2,6 +2,8 @@
 
 from marquee.plans.prep import dedupe_ratings, prepare_ratings
 
+RATINGS = "userId long, movieId long, rating double, timestamp long"
+
 
 def test_jobs_read_only_the_columns_they_use(spark):
     ratings = spark.createDataFrame([(1, 10, 4.0, 5), (1, 11, 3.0, 5), (1, 10, 5.0, 4), (2, None, 4.0, 1)],
@@ -17,3 +19,10 @@ def test_latest_rating_is_kept_in_one_pass(spark):
     best = dedupe_ratings(spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long"))
     assert sorted(map(tuple, best.collect())) == [(1, 7, 4.0, 30), (1, 8, 1.0, 5), (2, 7, 3.5, 9)]
     assert "Aggregate" not in best._jdf.queryExecution().executedPlan().toString()
+
+
+def test_id_maps_are_stored_by_column(spark):
+    """Ids are numbered in order from 0, once for all jobs that read them."""
+    prepared = prepare_ratings(spark.createDataFrame([(9, 10, 4.0, 5), (3, 11, 3.0, 5), (9, 11, 5.0, 4), (4, 12, 0.1, 1)], RATINGS))
+    assert sorted(map(tuple, prepared.id_maps.collect())) == [("item", 10, 0), ("item", 11, 1), ("user", 3, 0), ("user", 9, 1)]
+    assert "ReadSchema: struct<userId:bigint" in prepared.users._jdf.queryExecution().executedPlan().toString()

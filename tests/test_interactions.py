@@ -1,5 +1,6 @@
 """The prepared interactions are stored by column, and in one pass by user."""
 
+from marquee.plans import prep
 from marquee.plans.prep import dedupe_ratings, prepare_ratings
 
 RATINGS = "userId long, movieId long, rating double, timestamp long"
@@ -26,3 +27,11 @@ def test_id_maps_are_stored_by_column(spark):
     prepared = prepare_ratings(spark.createDataFrame([(9, 10, 4.0, 5), (3, 11, 3.0, 5), (9, 11, 5.0, 4), (4, 12, 0.1, 1)], RATINGS))
     assert sorted(map(tuple, prepared.id_maps.collect())) == [("item", 10, 0), ("item", 11, 1), ("user", 3, 0), ("user", 9, 1)]
     assert "ReadSchema: struct<userId:bigint" in prepared.users._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_on_items_do_not_number_users(spark, monkeypatch):
+    numbered, index = [], prep.dense_index
+    monkeypatch.setattr(prep, "dense_index", lambda df, key, name: numbered.append(key) or index(df, key, name))
+    prepared = prepare_ratings(spark.createDataFrame([(1, 10, 4.0, 5), (2, 7, 3.0, 5)], RATINGS))
+    assert sorted(map(tuple, prepared.items.collect())) == [(7, 0), (10, 1)]
+    assert numbered == ["movieId"]

@@ -1,6 +1,6 @@
 """The prepared interactions are stored by column, and in one pass by user."""
 
-from marquee.plans import prep
+from marquee.plans import posters, prep
 from marquee.plans.prep import dedupe_ratings, prepare_ratings
 
 RATINGS = "userId long, movieId long, rating double, timestamp long"
@@ -35,3 +35,16 @@ def test_jobs_on_items_do_not_number_users(spark, monkeypatch):
     prepared = prepare_ratings(spark.createDataFrame([(1, 10, 4.0, 5), (2, 7, 3.0, 5)], RATINGS))
     assert sorted(map(tuple, prepared.items.collect())) == [(7, 0), (10, 1)]
     assert numbered == ["movieId"]
+
+
+def test_poster_backlog_does_not_number_users(spark, tmp_path, monkeypatch):
+    """Only linked items without a look-up are listed, and only items are numbered for it."""
+    tables = {"ratings": ([(1, 10, 4.0, 5), (2, 7, 3.0, 5)], RATINGS),
+              "links": ([(7, "1", "70"), (10, "2", "100")], "movieId long, imdbId string, tmdbId string"),
+              "poster_fetches": ([(7, 70, None, None)], "movieId long, tmdbId long, fetched_at timestamp, poster_path string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    numbered, index = [], prep.dense_index
+    monkeypatch.setattr(prep, "dense_index", lambda df, key, name: numbered.append(key) or index(df, key, name))
+    assert [tuple(r) for r in posters.poster_backlog(spark, str(tmp_path)).collect()] == [(1, 10, 100)]
+    assert numbered == ["movieId"]

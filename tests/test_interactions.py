@@ -1,7 +1,7 @@
 """The prepared interactions are stored by column, and in one pass by user."""
 
 from marquee.plans import posters, prep
-from marquee.plans.prep import dedupe_ratings, prepare_ratings
+from marquee.plans.prep import dealt_by_user, dedupe_ratings, prepare_ratings
 
 RATINGS = "userId long, movieId long, rating double, timestamp long"
 
@@ -48,3 +48,12 @@ def test_poster_backlog_does_not_number_users(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(prep, "dense_index", lambda df, key, name: numbered.append(key) or index(df, key, name))
     assert [tuple(r) for r in posters.poster_backlog(spark, str(tmp_path)).collect()] == [(1, 10, 100)]
     assert numbered == ["movieId"]
+
+
+def test_tasks_follow_the_ratings(spark, monkeypatch):
+    """However many ratings there are, a task sorts a bounded number of them."""
+    monkeypatch.setattr(prep, "RATINGS_PER_TASK", 2)
+    ratings = spark.range(100).selectExpr("id % 50 userId", "id movieId", "4.0D rating", "id timestamp")
+    assert "hashpartitioning(userId" in (plan := dealt_by_user(ratings)._jdf.queryExecution().executedPlan().toString())
+    assert ", 50), REPARTITION_BY_NUM" in plan
+    assert {(r.split, r["count"]) for r in prepare_ratings(ratings).interactions.groupBy("split").count().collect()} == {("test", 50), ("val", 50)}
